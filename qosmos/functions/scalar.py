@@ -8,13 +8,16 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from qosmos.schema import TELEMETRY_COLUMNS
 
-NULL_DOUBLE = F.lit(None).cast("double")
+
+
+def null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; other values pass unchanged."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.nanvl(col, NULL_DOUBLE)
+    return F.nanvl(col, null_double())
 
 
 def nans_to_nulls(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -65,7 +68,7 @@ def qos_score(
     score = F.lit(w_fps) * nf + F.lit(w_latency) * (F.lit(1.0) - nl)
     outside = (f < min_fps) | (f > max_fps) | (lat < min_latency) | (lat > max_latency)
     return (
-        F.when(f.isNull() | lat.isNull(), NULL_DOUBLE)
+        F.when(f.isNull() | lat.isNull(), null_double())
         .when(outside, F.lit(0.0))
         .otherwise(score)
     )

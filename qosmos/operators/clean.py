@@ -129,14 +129,14 @@ def interpolate_series(
     """
     order = order if order is not None else telemetry_order(df)
     block = block if block is not None else hour_block()
-    d = seq.with_position(df, keys, order, block)
-    d = seq.interpolate_columns(d, keys, cols, backfill=backfill)
+    d = seq.scan(df, keys, order, block, fill=cols)
+    d = d.withColumns({c: seq.interpolated(c, backfill=backfill) for c in cols})
     if drop_incomplete and not backfill:
         cond = F.lit(True)
         for c in cols:
             cond = cond & F.col(c).isNotNull()
         d = d.filter(cond)
-    return d.drop(seq.BLOCK, seq.RN)
+    return seq.drop_scan_columns(d)
 
 
 def interpolate_forward(df: DataFrame) -> DataFrame:
@@ -161,8 +161,7 @@ def frame_rate(df: DataFrame, keys: Sequence[str] = (CLUSTER, PIPELINE_ID)) -> D
     """
     rows = df.filter(F.col(PIPELINE_ID).isNotNull() & F.col(CLUSTER).isNotNull())
     rows = nans_to_nulls(rows, [FRAMES, ELAPSED])
-    d = seq.with_position(rows, keys, telemetry_order(rows), hour_block())
-    d = seq.with_previous(d, keys, [FRAMES, ELAPSED])
+    d = seq.scan(rows, keys, telemetry_order(rows), hour_block(), lag=[FRAMES, ELAPSED])
     df_ = F.col(FRAMES) - F.col(f"_prev_{FRAMES}")
     de = F.col(ELAPSED) - F.col(f"_prev_{ELAPSED}")
     fps = F.coalesce(F.when(de != 0, df_ / de), F.lit(0.0))

@@ -47,10 +47,8 @@ def migrate_flag(site_type, qos):
 def migration_plan(sites: DataFrame, block_positions: int = 1024) -> DataFrame:
     """For every worker site, the next worker site by position, the last wrapping to the first."""
     ws = worker_sites(sites).select("site_id", "display_name", F.col("position"))
-    d = ws.withColumn(seq.RN, F.col("position").cast("long")).withColumn(
-        seq.BLOCK, F.floor(F.col("position") / block_positions)
-    )
-    d = seq.with_next(d, [], ["site_id", "display_name"])
+    d = seq.scan(ws, [], [F.col("position").asc()], F.floor(F.col("position") / block_positions),
+                 lead=["site_id", "display_name"])
     first = ws.groupBy().agg(F.min(F.struct("position", "site_id", "display_name")).alias("_f"))
     d = d.crossJoin(F.broadcast(first))  # one row
     return d.select(

@@ -34,8 +34,112 @@ def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str =
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def with_block(df: DataFrame, block: Column) -> DataFrame:
-    return df.withColumn(BLOCK, block)
+def scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    block: Column,
+    fill: Sequence[str] = (),
+    lag: Sequence[str] = (),
+    lead: Sequence[str] = (),
+    length: bool = False,
+) -> DataFrame:
+    """One pass over each series in order, parallel over ``(keys, block)`` partitions.
+
+    ``block`` must be monotone in ``order``. Adds:
+
+    * ``_rn``: 0-based position of the row within its key;
+    * for each column c of ``fill``: ``_pv_c``/``_pr_c`` (nearest non-NULL value at or
+      before the row, and its position), ``_nv_c``/``_nr_c`` (at or after), and
+      ``_first_c`` (position of the key's first non-NULL value);
+    * for ``lag`` columns: ``_prev_exists`` and ``_prev_c`` (the previous row's values);
+    * for ``lead`` columns: ``_next_exists`` and ``_next_c`` (the next row's values);
+    * with ``length``: ``_n``, the number of rows of the key.
+
+    Rows see their own block through window functions; other blocks reach them through
+    a per-block summary (one row per key and block), whose windows run over blocks only.
+    The input is read by one window pass and one aggregation, joined once.
+    """
+    keys = list(keys)
+    part = [*keys, BLOCK]
+    d = df.withColumn(BLOCK, block)
+    w = Window.partitionBy(*part).orderBy(*order)
+    d = d.withColumn("_lr", F.row_number().over(w) - F.lit(1))
+    w_up = Window.partitionBy(*part).orderBy(F.col("_lr").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    w_dn = Window.partitionBy(*part).orderBy(F.col("_lr").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    w_lr = Window.partitionBy(*part).orderBy("_lr")
+    cols = {}
+    aggs = [F.count(F.lit(1)).alias("_cnt")]
+    for c in fill:
+        tagged = F.when(F.col(c).isNotNull(), F.struct(F.col("_lr").alias("r"), F.col(c).alias("v")))
+        cols[f"_ip_{c}"] = F.last(tagged, ignorenulls=True).over(w_up)
+        cols[f"_in_{c}"] = F.last(tagged, ignorenulls=True).over(w_dn)
+        aggs.append(F.max(tagged).alias(f"_bl_{c}"))
+        aggs.append(F.min(tagged).alias(f"_bf_{c}"))
+    if lag:
+        row = F.struct(*[F.col(c).alias(c) for c in lag])
+        cols["_ilag"] = F.lag(row).over(w_lr)
+        cols["_ihas_prev"] = F.lag(F.lit(True)).over(w_lr)
+        aggs.append(F.max(F.struct(F.col("_lr").alias("r"), row.alias("row"))).alias("_blast"))
+    if lead:
+        row = F.struct(*[F.col(c).alias(c) for c in lead])
+        cols["_ilead"] = F.lead(row).over(w_lr)
+        cols["_ihas_next"] = F.lead(F.lit(True)).over(w_lr)
+        aggs.append(F.min(F.struct(F.col("_lr").alias("r"), row.alias("row"))).alias("_bfirst"))
+    summary = d.groupBy(*part).agg(*aggs)
+    d = d.withColumns(cols)
+
+    wk = _key_window(keys).orderBy(BLOCK)
+    before = wk.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    glob = {}
+    for c in fill:
+        glob[f"_gl_{c}"] = F.when(F.col(f"_bl_{c}").isNotNull(), F.struct(
+            (F.col("_off") + F.col(f"_bl_{c}")["r"]).alias("r"), F.col(f"_bl_{c}")["v"].alias("v")))
+        glob[f"_gf_{c}"] = F.when(F.col(f"_bf_{c}").isNotNull(), F.struct(
+            (F.col("_off") + F.col(f"_bf_{c}")["r"]).alias("r"), F.col(f"_bf_{c}")["v"].alias("v")))
+    summary = summary.withColumns(glob)
+    wk_dn = _key_window(keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    whole = _key_window(keys)
+    carry = [*part, "_off"]
+    out = summary.select(
+        *carry,
+        *[F.last(f"_gl_{c}", ignorenulls=True).over(before).alias(f"_cp_{c}") for c in fill],
+        *[F.last(f"_gf_{c}", ignorenulls=True).over(wk_dn).alias(f"_cn_{c}") for c in fill],
+        *[F.min(F.col(f"_gf_{c}")["r"]).over(whole).alias(f"_first_{c}") for c in fill],
+        *([F.lag(F.col("_blast")["row"]).over(wk).alias("_clag"), F.lag(F.lit(True)).over(wk).alias("_chas_prev")]
+          if lag else []),
+        *([F.lead(F.col("_bfirst")["row"]).over(wk).alias("_clead"), F.lead(F.lit(True)).over(wk).alias("_chas_next")]
+          if lead else []),
+        *([F.sum("_cnt").over(whole).alias("_n")] if length else []),
+    )
+    d = _join_on(d, out, part)
+    res = {RN: F.col("_off") + F.col("_lr")}
+    drop = ["_off", "_lr"]
+    for c in fill:
+        ip, inn = F.col(f"_ip_{c}"), F.col(f"_in_{c}")
+        p = F.when(ip.isNotNull(), F.struct((F.col("_off") + ip["r"]).alias("r"), ip["v"].alias("v"))).otherwise(
+            F.col(f"_cp_{c}"))
+        n = F.when(inn.isNotNull(), F.struct((F.col("_off") + inn["r"]).alias("r"), inn["v"].alias("v"))).otherwise(
+            F.col(f"_cn_{c}"))
+        res[f"_pv_{c}"] = p["v"]
+        res[f"_pr_{c}"] = p["r"]
+        res[f"_nv_{c}"] = n["v"]
+        res[f"_nr_{c}"] = n["r"]
+        drop += [f"_ip_{c}", f"_in_{c}", f"_cp_{c}", f"_cn_{c}"]
+    if lag:
+        prev = F.when(F.col("_ihas_prev"), F.col("_ilag")).otherwise(F.col("_clag"))
+        res["_prev_exists"] = F.coalesce(F.col("_ihas_prev"), F.col("_chas_prev"), F.lit(False))
+        for c in lag:
+            res[f"_prev_{c}"] = prev[c]
+        drop += ["_ilag", "_ihas_prev", "_clag", "_chas_prev"]
+    if lead:
+        nxt = F.when(F.col("_ihas_next"), F.col("_ilead")).otherwise(F.col("_clead"))
+        res["_next_exists"] = F.coalesce(F.col("_ihas_next"), F.col("_chas_next"), F.lit(False))
+        for c in lead:
+            res[f"_next_{c}"] = nxt[c]
+        drop += ["_ilead", "_ihas_next", "_clead", "_chas_next"]
+    return d.withColumns(res).drop(*drop)
 
 
 def with_position(
@@ -44,19 +148,32 @@ def with_position(
     order: Sequence[Column],
     block: Column,
     out: str = RN,
+    length: bool = False,
 ) -> DataFrame:
-    """Adds the 0-based position of each row within its key by ``order``.
+    """Adds the 0-based position of each row within its key by ``order`` (and ``_n``)."""
+    d = scan(df, keys, order, block, length=length)
+    return d if out == RN else d.withColumnRenamed(RN, out)
+
 
-    ``block`` must be monotone in ``order``. Keeps the block column for later steps.
+def interpolated(c: str, backfill: bool = False, forwardfill: bool = True) -> Column:
+    """Linear interpolation by position between the neighbours found by ``scan(fill=...)``.
+
+    Gaps after the last value take it when ``forwardfill``; gaps before the first value
+    take the first when ``backfill``, else stay NULL.
     """
-    keys = list(keys)
-    d = df.withColumn(BLOCK, block)
-    counts = d.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_cnt"))
-    w = _key_window(keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, BLOCK, F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
-    d = _join_on(d, offsets, [*keys, BLOCK])
-    wb = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    return d.withColumn(out, F.col("_off") + F.row_number().over(wb) - F.lit(1)).drop("_off")
+    pv, pr, nv, nr = (F.col(f"_{k}_{c}") for k in ("pv", "pr", "nv", "nr"))
+    between = pv + (nv - pv) * (F.col(RN) - pr).cast("double") / (nr - pr).cast("double")
+    e = F.when(F.col(c).isNotNull(), F.col(c)).when(pv.isNotNull() & nv.isNotNull(), between)
+    if forwardfill:
+        e = e.when(pv.isNotNull(), pv)
+    if backfill:
+        e = e.when(nv.isNotNull(), nv)
+    return e
+
+
+def drop_scan_columns(df: DataFrame) -> DataFrame:
+    """Removes the helper columns ``scan`` adds (all start with an underscore)."""
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def with_running_sum(
@@ -71,142 +188,14 @@ def with_running_sum(
     """Running sum of ``value`` within each key in ``order`` (inclusive or exclusive)."""
     keys = list(keys)
     d = df.withColumn(BLOCK, block).withColumn("_val", value)
+    hi = Window.currentRow if inclusive else -1
+    wb = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
+    d = d.withColumn("_run", F.coalesce(F.sum("_val").over(wb), F.lit(0)))
     sums = d.groupBy(*keys, BLOCK).agg(F.sum("_val").alias("_bsum"))
     w = _key_window(keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*keys, BLOCK, F.coalesce(F.sum("_bsum").over(w), F.lit(0)).alias("_off"))
     d = _join_on(d, offsets, [*keys, BLOCK])
-    hi = Window.currentRow if inclusive else -1
-    wb = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
-    run = F.coalesce(F.sum("_val").over(wb), F.lit(0))
-    return d.withColumn(out, F.col("_off") + run).drop("_off", "_val")
-
-
-def with_neighbour_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    cols: Sequence[str],
-    rn: str = RN,
-) -> DataFrame:
-    """For each column c adds the nearest non-NULL value at or before and at or after the row.
-
-    Adds ``_pv_c``/``_pr_c`` (previous value and its position) and ``_nv_c``/``_nr_c``
-    (next value and its position). Needs ``rn`` and the block column from ``with_position``.
-    """
-    keys = list(keys)
-    part = [*keys, BLOCK]
-    w_up = Window.partitionBy(*part).orderBy(F.col(rn).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    w_dn = Window.partitionBy(*part).orderBy(F.col(rn).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    d = df
-    for c in cols:
-        tagged = F.when(F.col(c).isNotNull(), F.struct(F.col(rn).alias("r"), F.col(c).alias("v")))
-        d = d.withColumn(f"_p_{c}", F.last(tagged, ignorenulls=True).over(w_up))
-        d = d.withColumn(f"_n_{c}", F.last(tagged, ignorenulls=True).over(w_dn))
-
-    # Per block: its last and first non-NULL value of each column.
-    aggs = []
-    for c in cols:
-        tagged = F.when(F.col(c).isNotNull(), F.struct(F.col(rn).alias("r"), F.col(c).alias("v")))
-        aggs.append(F.max(tagged).alias(f"_bl_{c}"))
-        aggs.append(F.min(tagged).alias(f"_bf_{c}"))
-    summary = df.groupBy(*part).agg(*aggs)
-    wb_up = _key_window(keys).orderBy(F.col(BLOCK).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    wb_dn = _key_window(keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *part,
-        *[F.last(f"_bl_{c}", ignorenulls=True).over(wb_up).alias(f"_cp_{c}") for c in cols],
-        *[F.last(f"_bf_{c}", ignorenulls=True).over(wb_dn).alias(f"_cn_{c}") for c in cols],
-    )
-    d = _join_on(d, carry, part)
-    out = {}
-    drop = []
-    for c in cols:
-        p = F.coalesce(F.col(f"_p_{c}"), F.col(f"_cp_{c}"))
-        n = F.coalesce(F.col(f"_n_{c}"), F.col(f"_cn_{c}"))
-        out[f"_pv_{c}"] = p["v"]
-        out[f"_pr_{c}"] = p["r"]
-        out[f"_nv_{c}"] = n["v"]
-        out[f"_nr_{c}"] = n["r"]
-        drop += [f"_p_{c}", f"_n_{c}", f"_cp_{c}", f"_cn_{c}"]
-    return d.withColumns(out).drop(*drop)
-
-
-def interpolate_columns(
-    df: DataFrame,
-    keys: Sequence[str],
-    cols: Sequence[str],
-    rn: str = RN,
-    backfill: bool = False,
-    forwardfill: bool = True,
-) -> DataFrame:
-    """Linear interpolation by row position between the nearest non-NULL neighbours.
-
-    Gaps after the last value take it when ``forwardfill``; gaps before the first value
-    take it when ``backfill``, else stay NULL.
-    """
-    d = with_neighbour_values(df, keys, cols, rn)
-    out = {}
-    for c in cols:
-        pv, pr, nv, nr = (F.col(f"_{k}_{c}") for k in ("pv", "pr", "nv", "nr"))
-        pos = F.col(rn)
-        between = pv + (nv - pv) * (pos - pr).cast("double") / (nr - pr).cast("double")
-        e = F.when(F.col(c).isNotNull(), F.col(c)).when(pv.isNotNull() & nv.isNotNull(), between)
-        if forwardfill:
-            e = e.when(pv.isNotNull(), pv)
-        if backfill:
-            e = e.when(nv.isNotNull(), nv)
-        out[c] = e
-    d = d.withColumns(out)
-    return d.drop(*[f"_{k}_{c}" for c in cols for k in ("pv", "pr", "nv", "nr")])
-
-
-def with_previous(
-    df: DataFrame,
-    keys: Sequence[str],
-    cols: Sequence[str],
-    rn: str = RN,
-    prefix: str = "_prev_",
-) -> DataFrame:
-    """Adds the previous row's values (by position) of ``cols``; NULL on each key's first row."""
-    keys = list(keys)
-    part = [*keys, BLOCK]
-    row = F.struct(*[F.col(c).alias(c) for c in cols])
-    w = Window.partitionBy(*part).orderBy(rn)
-    d = df.withColumn("_prev_in", F.lag(row).over(w)).withColumn("_has_prev", F.lag(F.lit(True)).over(w))
-    summary = df.groupBy(*part).agg(F.max(F.struct(F.col(rn).alias("_r"), row.alias("_row"))).alias("_last"))
-    wb = _key_window(keys).orderBy(BLOCK)
-    carry = summary.select(*part, F.lag(F.col("_last")["_row"]).over(wb).alias("_prev_carry"),
-                           F.lag(F.lit(True)).over(wb).alias("_has_carry"))
-    d = _join_on(d, carry, part)
-    prev = F.when(F.col("_has_prev"), F.col("_prev_in")).otherwise(F.col("_prev_carry"))
-    has = F.coalesce(F.col("_has_prev"), F.col("_has_carry"), F.lit(False))
-    d = d.withColumn("_prev", prev).withColumn(f"{prefix}exists", has)
-    d = d.withColumns({f"{prefix}{c}": F.col("_prev")[c] for c in cols})
-    return d.drop("_prev_in", "_has_prev", "_prev_carry", "_has_carry", "_prev")
-
-
-def with_next(
-    df: DataFrame,
-    keys: Sequence[str],
-    cols: Sequence[str],
-    rn: str = RN,
-    prefix: str = "_next_",
-) -> DataFrame:
-    """Adds the next row's values (by position) of ``cols``; NULL on each key's last row."""
-    keys = list(keys)
-    part = [*keys, BLOCK]
-    row = F.struct(*[F.col(c).alias(c) for c in cols])
-    w = Window.partitionBy(*part).orderBy(rn)
-    d = df.withColumn("_next_in", F.lead(row).over(w)).withColumn("_has_next", F.lead(F.lit(True)).over(w))
-    summary = df.groupBy(*part).agg(F.min(F.struct(F.col(rn).alias("_r"), row.alias("_row"))).alias("_first"))
-    wb = _key_window(keys).orderBy(BLOCK)
-    carry = summary.select(*part, F.lead(F.col("_first")["_row"]).over(wb).alias("_next_carry"),
-                           F.lead(F.lit(True)).over(wb).alias("_has_carry"))
-    d = _join_on(d, carry, part)
-    nxt = F.when(F.col("_has_next"), F.col("_next_in")).otherwise(F.col("_next_carry"))
-    has = F.coalesce(F.col("_has_next"), F.col("_has_carry"), F.lit(False))
-    d = d.withColumn("_nxt", nxt).withColumn(f"{prefix}exists", has)
-    d = d.withColumns({f"{prefix}{c}": F.col("_nxt")[c] for c in cols})
-    return d.drop("_next_in", "_has_next", "_next_carry", "_has_carry", "_nxt")
+    return d.withColumn(out, F.col("_off") + F.col("_run")).drop("_off", "_val", "_run")
 
 
 def sliding_windows(
