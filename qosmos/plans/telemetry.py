@@ -117,3 +117,232 @@ def publish_decisions(decisions: DataFrame, out_dir: str, app: str = decide.DEFA
         )).alias("value")
     )
     report.write.mode("overwrite").text(f"{out_dir}/report")
+
+
+# Reference SQL (DuckDB dialect) over the tables as views, used to test the jobs above.
+
+COERCE_LATENCY_SQL = """
+SELECT coalesce(cluster, 'no_cluster') AS cluster, pipelines_status_realtime_pipeline_latency
+FROM telemetry
+WHERE pipelines_status_realtime_pipeline_latency IS NOT NULL
+  AND NOT isnan(pipelines_status_realtime_pipeline_latency)
+"""
+
+QOS_SUMMARY_SQL = """
+SELECT coalesce(cluster, 'no_cluster') AS cluster,
+       avg(pipelines_status_realtime_pipeline_latency) AS avg,
+       max(pipelines_status_realtime_pipeline_latency) AS max,
+       count(*) AS n
+FROM telemetry
+WHERE pipelines_status_realtime_pipeline_latency IS NOT NULL
+  AND NOT isnan(pipelines_status_realtime_pipeline_latency)
+GROUP BY 1
+"""
+
+GATE_NULLS_SQL = """
+WITH c AS (
+  SELECT cluster,
+    count_if(CASE WHEN isnan(pipelines_status_avg_fps) THEN NULL ELSE pipelines_status_avg_fps END IS NULL) AS pipelines_status_avg_fps,
+    count_if(CASE WHEN isnan(pipelines_status_avg_pipeline_latency) THEN NULL ELSE pipelines_status_avg_pipeline_latency END IS NULL) AS pipelines_status_avg_pipeline_latency,
+    count_if(CASE WHEN isnan(pipelines_status_count_pipeline_latency) THEN NULL ELSE pipelines_status_count_pipeline_latency END IS NULL) AS pipelines_status_count_pipeline_latency,
+    count_if(CASE WHEN isnan(pipelines_status_elapsed_time) THEN NULL ELSE pipelines_status_elapsed_time END IS NULL) AS pipelines_status_elapsed_time,
+    count_if(CASE WHEN isnan(pipelines_status_frame_count) THEN NULL ELSE pipelines_status_frame_count END IS NULL) AS pipelines_status_frame_count,
+    count_if(CASE WHEN isnan(pipelines_status_realtime_pipeline_latency) THEN NULL ELSE pipelines_status_realtime_pipeline_latency END IS NULL) AS pipelines_status_realtime_pipeline_latency,
+    count_if(CASE WHEN isnan(pipelines_status_sum_pipeline_latency) THEN NULL ELSE pipelines_status_sum_pipeline_latency END IS NULL) AS pipelines_status_sum_pipeline_latency,
+    count_if(CASE WHEN isnan(pipelines_status_idelta_fps) THEN NULL ELSE pipelines_status_idelta_fps END IS NULL) AS pipelines_status_idelta_fps
+  FROM telemetry WHERE pipeline_id IS NOT NULL AND cluster IS NOT NULL GROUP BY cluster
+), u AS (
+  UNPIVOT c ON COLUMNS(* EXCLUDE (cluster)) INTO NAME "column" VALUE nulls
+)
+SELECT cluster, "column", nulls::BIGINT AS nulls, sum(nulls) OVER (PARTITION BY cluster) = 0 AS kept FROM u
+"""
+
+GATE_COMPLETE_SQL = """
+SELECT cluster, count(DISTINCT "timestamp")::BIGINT AS rows,
+       (epoch(max("timestamp")) - epoch(min("timestamp")))::BIGINT AS span_s,
+       (epoch(max("timestamp")) - epoch(min("timestamp"))) >= 270 AND count(DISTINCT "timestamp") >= 10 AS kept
+FROM telemetry WHERE cluster IS NOT NULL GROUP BY cluster
+"""
+
+AGGREGATE_CLUSTER_SQL = """
+SELECT "timestamp", cluster,
+  avg(CASE WHEN isnan(pipelines_status_avg_fps) THEN NULL ELSE pipelines_status_avg_fps END) AS pipelines_status_avg_fps,
+  avg(CASE WHEN isnan(pipelines_status_avg_pipeline_latency) THEN NULL ELSE pipelines_status_avg_pipeline_latency END) AS pipelines_status_avg_pipeline_latency,
+  avg(CASE WHEN isnan(node_cpu_usage) THEN NULL ELSE node_cpu_usage END) AS node_cpu_usage,
+  avg(CASE WHEN isnan(node_mem_usage) THEN NULL ELSE node_mem_usage END) AS node_mem_usage,
+  avg(CASE WHEN isnan(pipelines_server_cpu_usage) THEN NULL ELSE pipelines_server_cpu_usage END) AS pipelines_server_cpu_usage,
+  avg(CASE WHEN isnan(pipelines_server_mem_usage) THEN NULL ELSE pipelines_server_mem_usage END) AS pipelines_server_mem_usage,
+  count(pipeline_id) AS number_pipelines,
+  avg(CASE WHEN isnan(pipelines_status_realtime_pipeline_latency) THEN NULL ELSE pipelines_status_realtime_pipeline_latency END) AS pipelines_status_realtime_pipeline_latency
+FROM telemetry WHERE cluster IS NOT NULL GROUP BY "timestamp", cluster
+"""
+
+RESAMPLE_MEAN_SQL = """
+SELECT to_timestamp(floor(epoch("timestamp") / 15) * 15) AS bucket_start, cluster,
+  avg(CASE WHEN isnan(node_cpu_usage) THEN NULL ELSE node_cpu_usage END) AS node_cpu_usage,
+  avg(CASE WHEN isnan(node_mem_usage) THEN NULL ELSE node_mem_usage END) AS node_mem_usage,
+  avg(CASE WHEN isnan(pipelines_server_cpu_usage) THEN NULL ELSE pipelines_server_cpu_usage END) AS pipelines_server_cpu_usage,
+  avg(CASE WHEN isnan(pipelines_server_mem_usage) THEN NULL ELSE pipelines_server_mem_usage END) AS pipelines_server_mem_usage,
+  count(*) AS rows
+FROM telemetry WHERE cluster IS NOT NULL GROUP BY 1, 2
+"""
+
+QOS_SCORE_SQL = """
+WITH p AS (
+  SELECT "timestamp", cluster, pipeline_id, source_file,
+         CASE WHEN isnan(pipelines_status_avg_fps) THEN NULL ELSE pipelines_status_avg_fps END AS f,
+         CASE WHEN isnan(pipelines_status_realtime_pipeline_latency) THEN NULL ELSE pipelines_status_realtime_pipeline_latency END AS l
+  FROM telemetry WHERE pipeline_id IS NOT NULL
+)
+SELECT "timestamp", cluster, pipeline_id, source_file,
+  CASE WHEN f IS NULL OR l IS NULL THEN NULL
+       WHEN f < 20 OR f > 30 OR l < 0.001 OR l > 0.2 THEN 0.0
+       ELSE 0.5 * least(greatest((f - 20) / 10, 0), 1) + 0.5 * (1 - least(greatest((l - 0.001) / 0.199, 0), 1))
+  END AS "QoS"
+FROM p
+"""
+
+_PLACEMENT_CTES = """
+q AS (
+  SELECT coalesce(cluster, 'no_cluster') AS cluster, avg(pipelines_status_realtime_pipeline_latency) AS qos
+  FROM telemetry
+  WHERE pipelines_status_realtime_pipeline_latency IS NOT NULL
+    AND NOT isnan(pipelines_status_realtime_pipeline_latency)
+  GROUP BY 1
+),
+ws AS (SELECT * FROM sites WHERE starts_with(description, 'Worker cluster')),
+svc AS (
+  SELECT site_id, service_id FROM (
+    SELECT s.site_id, s.service_id,
+           row_number() OVER (PARTITION BY s.site_id ORDER BY s.deployed_at, s.service_id) AS r
+    FROM services s JOIN ws ON s.site_id = ws.site_id
+    WHERE s.name = 'video-analytics - ' || ws.display_name
+  ) WHERE r = 1
+),
+plan AS (
+  SELECT site_id, position,
+    coalesce(lead(site_id) OVER (ORDER BY position),
+             first_value(site_id) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS next_site_id,
+    coalesce(lead(display_name) OVER (ORDER BY position),
+             first_value(display_name) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS next_display_name
+  FROM ws
+)
+"""
+
+JOIN_PLACEMENTS_SQL = "WITH " + _PLACEMENT_CTES + """
+SELECT q.cluster, ws.display_name, ws.site_type, ws.position, svc.service_id, q.qos
+FROM q JOIN ws ON q.cluster = ws.site_id JOIN svc ON svc.site_id = q.cluster
+"""
+
+MIGRATION_PLAN_SQL = "WITH " + _PLACEMENT_CTES + """
+SELECT site_id, position, next_site_id, next_display_name FROM plan
+"""
+
+MIGRATION_RULE_SQL = "WITH " + _PLACEMENT_CTES + """
+SELECT q.cluster, s.site_type, q.qos,
+  CASE WHEN s.site_type = 'edge' THEN q.qos > 0.2 WHEN s.site_type = 'cloud' THEN q.qos < 0.045 ELSE false END AS migrate
+FROM q LEFT JOIN sites s ON s.site_id = q.cluster
+"""
+
+REACTIVE_MIGRATION_SQL = "WITH " + _PLACEMENT_CTES + """
+, d AS (
+  SELECT q.cluster, ws.display_name, ws.site_type, q.qos,
+    coalesce(CASE WHEN ws.site_type = 'edge' THEN q.qos > 0.2 WHEN ws.site_type = 'cloud' THEN q.qos < 0.045 END, false) AS migrate,
+    plan.next_site_id
+  FROM q JOIN ws ON q.cluster = ws.site_id JOIN svc ON svc.site_id = q.cluster JOIN plan ON plan.site_id = q.cluster
+)
+SELECT cluster, display_name, site_type, qos, migrate, CASE WHEN migrate THEN next_site_id END AS destination_site_id FROM d
+"""
+
+_WORST_CTE = """
+WITH q AS (
+  SELECT coalesce(cluster, 'no_cluster') AS cluster, avg(pipelines_status_realtime_pipeline_latency) AS qos
+  FROM telemetry
+  WHERE pipelines_status_realtime_pipeline_latency IS NOT NULL
+    AND NOT isnan(pipelines_status_realtime_pipeline_latency)
+  GROUP BY 1
+), r AS (SELECT cluster, qos, (row_number() OVER (ORDER BY cluster) - 1)::INTEGER AS idx FROM q),
+b AS (SELECT cluster, qos, idx FROM r WHERE qos > 0 ORDER BY qos DESC, idx ASC LIMIT 1),
+w AS (SELECT * FROM b UNION ALL SELECT 'None', 0.0, -1 WHERE NOT EXISTS (SELECT 1 FROM b))
+"""
+
+WORST_CLUSTER_SQL = _WORST_CTE + "SELECT cluster, qos, idx FROM w"
+
+SLA_BREACH_SQL = _WORST_CTE + """
+SELECT cluster, qos, CASE WHEN qos > 0.1 THEN 'migrate' WHEN qos < 0 THEN 'no_data' ELSE 'stay' END AS verdict FROM w
+"""
+
+_ORDER_REST = """cluster NULLS FIRST, pipeline_id NULLS FIRST,
+  CASE WHEN isnan(pipelines_status_avg_fps) THEN NULL ELSE pipelines_status_avg_fps END NULLS FIRST,
+  CASE WHEN isnan(pipelines_status_avg_pipeline_latency) THEN NULL ELSE pipelines_status_avg_pipeline_latency END NULLS FIRST,
+  CASE WHEN isnan(pipelines_status_count_pipeline_latency) THEN NULL ELSE pipelines_status_count_pipeline_latency END NULLS FIRST,
+  CASE WHEN isnan(pipelines_status_elapsed_time) THEN NULL ELSE pipelines_status_elapsed_time END NULLS FIRST,
+  CASE WHEN isnan(pipelines_status_frame_count) THEN NULL ELSE pipelines_status_frame_count END NULLS FIRST,
+  CASE WHEN isnan(pipelines_status_realtime_pipeline_latency) THEN NULL ELSE pipelines_status_realtime_pipeline_latency END NULLS FIRST,
+  pipelines_status_start_time NULLS FIRST,
+  CASE WHEN isnan(pipelines_status_sum_pipeline_latency) THEN NULL ELSE pipelines_status_sum_pipeline_latency END NULLS FIRST,
+  CASE WHEN isnan(pipelines_status_idelta_fps) THEN NULL ELSE pipelines_status_idelta_fps END NULLS FIRST,
+  CASE WHEN isnan(node_cpu_usage) THEN NULL ELSE node_cpu_usage END NULLS FIRST,
+  CASE WHEN isnan(node_mem_usage) THEN NULL ELSE node_mem_usage END NULLS FIRST,
+  CASE WHEN isnan(pipelines_server_cpu_usage) THEN NULL ELSE pipelines_server_cpu_usage END NULLS FIRST,
+  CASE WHEN isnan(pipelines_server_mem_usage) THEN NULL ELSE pipelines_server_mem_usage END NULLS FIRST"""
+
+TELEMETRY_ORDER_SQL = '"timestamp", exported_at, source_file NULLS FIRST, ' + _ORDER_REST
+
+DEDUP_ORDERED_SQL = """
+SELECT * EXCLUDE (r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY "timestamp", cluster ORDER BY """ + TELEMETRY_ORDER_SQL.replace(
+    "NULLS FIRST", "DESC NULLS LAST").replace('"timestamp", exported_at,', '"timestamp" DESC, exported_at DESC,') + """) AS r
+  FROM telemetry
+) WHERE r = 1
+"""
+
+FRAME_RATE_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN isnan(pipelines_status_frame_count) THEN NULL ELSE pipelines_status_frame_count END AS f,
+         CASE WHEN isnan(pipelines_status_elapsed_time) THEN NULL ELSE pipelines_status_elapsed_time END AS e
+  FROM telemetry WHERE pipeline_id IS NOT NULL AND cluster IS NOT NULL
+), l AS (
+  SELECT *, lag(f) OVER w AS pf, lag(e) OVER w AS pe
+  FROM p WINDOW w AS (PARTITION BY cluster, pipeline_id ORDER BY """ + TELEMETRY_ORDER_SQL + """)
+)
+SELECT "timestamp", cluster, pipeline_id, exported_at, source_file,
+       coalesce(CASE WHEN e - pe <> 0 THEN (f - pf) / (e - pe) END, 0.0) AS fps
+FROM l
+"""
+
+SPLIT_CHRONO_SQL = """
+WITH a AS (SELECT DISTINCT "timestamp", cluster FROM telemetry WHERE cluster IS NOT NULL),
+r AS (
+  SELECT "timestamp", cluster, (row_number() OVER (PARTITION BY cluster ORDER BY "timestamp") - 1)::BIGINT AS row,
+         count(*) OVER (PARTITION BY cluster) AS n
+  FROM a
+), t AS (SELECT *, floor(n * 0.8::DOUBLE) AS t FROM r)
+SELECT "timestamp", cluster, row,
+  CASE WHEN row < floor(t * 0.9::DOUBLE) THEN 'train' WHEN row < t THEN 'validation' ELSE 'test' END AS split
+FROM t
+"""
+
+REBASE_SESSIONS_SQL = """
+WITH f AS (SELECT source_file, min("timestamp") AS start FROM telemetry GROUP BY source_file),
+r AS (SELECT *, (row_number() OVER (ORDER BY start, source_file) - 1)::BIGINT AS file_rank FROM f),
+d AS (SELECT *, floor(epoch(min(start) OVER ()) / 86400) AS d0 FROM r)
+SELECT source_file, file_rank, start,
+       to_timestamp((d0 + file_rank) * 86400 + 32400) AS new_start,
+       ((d0 + file_rank) * 86400 + 32400 - epoch(start))::BIGINT AS offset_s
+FROM d
+"""
+
+CHAIN_SERIES_SQL = """
+WITH s AS (SELECT cluster, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+           FROM telemetry WHERE cluster IS NOT NULL GROUP BY cluster),
+r AS (SELECT *, (row_number() OVER (ORDER BY cluster) - 1)::BIGINT AS position,
+             epoch(last_ts) - epoch(first_ts) AS len FROM s),
+i AS (SELECT *, CASE WHEN position >= 1 THEN floor((32400 + len) / 86400) + 1 ELSE 0 END AS inc,
+             floor(epoch(first_value(last_ts) OVER (ORDER BY position)) / 86400) + 1 AS d1 FROM r),
+c AS (SELECT *, coalesce(sum(inc) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS days FROM i),
+n AS (SELECT *, CASE WHEN position = 0 THEN epoch(first_ts) ELSE (d1 + days) * 86400 + 32400 END AS nf FROM c)
+SELECT cluster, position, first_ts, to_timestamp(nf) AS new_first_ts, to_timestamp(nf + len) AS new_last_ts,
+       (nf - epoch(first_ts))::BIGINT AS offset_s
+FROM n
+"""
