@@ -76,7 +76,8 @@ def indexed_entries(m: Column, prefix: str) -> Column:
     pattern = f"^{prefix}[0-9]+$"
     entries = F.filter(F.map_entries(m), lambda e: e["key"].rlike(pattern))
     return F.transform(entries, lambda e: F.struct(
-        F.substring(e["key"], len(prefix) + 1, 1_000_000).cast("int").alias("idx"), e["value"].alias("value")
+        F.substring(e["key"], len(prefix) + 1, 1_000_000).cast("int").alias("idx"), e["value"].alias("value"),
+        F.substring(e["key"], len(prefix) + 1, 1_000_000).alias("suffix"),
     ))
 
 
@@ -85,7 +86,7 @@ def metrics_decode(runs: DataFrame, experiment: str = VIDEO_EXPERIMENT) -> DataF
     d = runs.filter(F.col("experiment") == experiment)
     d = d.select("run_id", "metrics", F.explode(indexed_entries(F.col("params"), "cluster_")).alias("_e"))
     idx = F.col("_e")["idx"]
-    key = idx.cast("string")
+    key = F.col("_e")["suffix"]
     return d.select(
         "run_id",
         idx.alias("idx"),
@@ -197,7 +198,7 @@ def pending_pairs(runs: DataFrame, experiment: str = VIDEO_EXPERIMENT, agg: str
     pend = newest.filter(is_pending(F.col("params")))
     d = pend.select("run_id", "metrics", F.explode(indexed_entries(F.col("params"), "cluster_")).alias("_e"))
     idx = F.col("_e")["idx"]
-    qos = F.col("metrics")[F.concat(F.lit(f"{agg}_qos_"), idx.cast("string"))]
+    qos = F.col("metrics")[F.concat(F.lit(f"{agg}_qos_"), F.col("_e")["suffix"])]
     return d.select("run_id", idx.alias("idx"), F.col("_e")["value"].alias("cluster"), qos.alias("qos")).filter(
         F.col("qos").isNotNull()
     )

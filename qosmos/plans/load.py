@@ -157,3 +157,152 @@ def fit_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seq2seq_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wn.seq2seq_training_set(_load(spark, tables_dir))[0]
+
+
+# Reference SQL (DuckDB dialect) over the tables as views, used to test the jobs above.
+
+CALENDAR_FIELDS_SQL = """
+WITH d AS (SELECT series_id, date, date AT TIME ZONE 'UTC' AS u FROM load_series)
+SELECT series_id, date, month(u)::INTEGER AS month, day(u)::INTEGER AS day, (isodow(u) - 1)::INTEGER AS weekday,
+       hour(u)::INTEGER AS hour, NULL::INTEGER AS minute
+FROM d
+"""
+
+CALENDAR_SCALED_SQL = """
+WITH d AS (SELECT series_id, date, date AT TIME ZONE 'UTC' AS u FROM load_series)
+SELECT series_id, date, NULL::DOUBLE AS second, NULL::DOUBLE AS minute, hour(u) / 23.0 - 0.5 AS hour,
+       (isodow(u) - 1) / 6.0 - 0.5 AS weekday, (day(u) - 1) / 30.0 - 0.5 AS day,
+       (dayofyear(u) - 1) / 365.0 - 0.5 AS yearday, NULL::DOUBLE AS month, NULL::DOUBLE AS week
+FROM d
+"""
+
+SELECT_FEATURES_SQL = "SELECT series_id, date, hufl, hull, mufl, mull, lufl, lull, ot FROM load_series"
+
+_POSITIONS = """
+p AS (
+  SELECT *, (row_number() OVER (PARTITION BY series_id ORDER BY date) - 1)::BIGINT AS r,
+         count(*) OVER (PARTITION BY series_id) AS n
+  FROM load_series
+)
+"""
+
+SPLIT_OVERLAP_SQL = "WITH " + _POSITIONS + """
+SELECT series_id, date, r AS row, 'train' AS split FROM p WHERE r < floor(0.7::DOUBLE * n)
+UNION ALL
+SELECT series_id, date, r, 'validation' FROM p WHERE r >= floor(0.7::DOUBLE * n) - 10 AND r < n - floor(0.2::DOUBLE * n)
+UNION ALL
+SELECT series_id, date, r, 'test' FROM p WHERE r >= n - floor(0.2::DOUBLE * n) - 10
+"""
+
+SPLIT_FIXED_SQL = "WITH " + _POSITIONS + """
+SELECT series_id, date, r AS row, 'train' AS split FROM p WHERE r < 12 * 720
+UNION ALL
+SELECT series_id, date, r, 'validation' FROM p WHERE r >= 12 * 720 - 10 AND r < 16 * 720
+UNION ALL
+SELECT series_id, date, r, 'test' FROM p WHERE r >= 16 * 720 - 10 AND r < 20 * 720
+"""
+
+_TEST_WINDOWS = """
+b AS (
+  SELECT series_id, date, ot,
+    (row_number() OVER w - 1)::BIGINT AS i, count(*) OVER (PARTITION BY series_id) AS n,
+    count(ot) OVER (w ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS c13,
+    count(*) OVER (w ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS r13,
+    ot AS x0, lead(ot, 1) OVER w AS x1, lead(ot, 2) OVER w AS x2, lead(ot, 3) OVER w AS x3,
+    lead(ot, 4) OVER w AS x4, lead(ot, 5) OVER w AS x5, lead(ot, 6) OVER w AS x6, lead(ot, 7) OVER w AS x7,
+    lead(ot, 8) OVER w AS x8, lead(ot, 9) OVER w AS x9,
+    lead(ot, 10) OVER w AS y1, lead(ot, 11) OVER w AS y2, lead(ot, 12) OVER w AS y3,
+    lead(date, 10) OVER w AS d1, lead(date, 11) OVER w AS d2, lead(date, 12) OVER w AS d3
+  FROM load_series WINDOW w AS (PARTITION BY series_id ORDER BY date)
+),
+t AS (SELECT * FROM b WHERE r13 = 13 AND c13 = 13 AND i >= n - floor(0.2::DOUBLE * n) - 10),
+s AS (
+  SELECT series_id, i AS start, k.step::INTEGER AS step,
+    CASE k.step WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END AS date,
+    CASE k.step WHEN 1 THEN y1 WHEN 2 THEN y2 ELSE y3 END AS y,
+    x9 AS naive,
+    0.5 * x9 + 0.25 * x8 + 0.125 * x7 + 0.0625 * x6 + 0.03125 * x5 + 0.015625 * x4 + 0.0078125 * x3
+      + 0.00390625 * x2 + 0.001953125 * x1 + 0.001953125 * x0 AS ets
+  FROM t CROSS JOIN (VALUES (1), (2), (3)) k(step)
+)
+"""
+
+FORECAST_NAIVE_SQL = "WITH " + _TEST_WINDOWS + "SELECT series_id, start, step, date, y, naive AS yhat FROM s"
+
+FORECAST_ETS_SQL = "WITH " + _TEST_WINDOWS + "SELECT series_id, start, step, date, y, ets AS yhat FROM s"
+
+BACKTEST_SQL = "WITH " + _TEST_WINDOWS + """
+SELECT series_id, start, step, y, naive AS yhat, naive - y AS error, abs(naive - y) AS abs_error FROM s
+"""
+
+FORECAST_EVALUATION_SQL = "WITH " + _TEST_WINDOWS + """
+, m AS (SELECT *, avg(y) OVER (PARTITION BY series_id) AS ym FROM s)
+SELECT series_id, count(DISTINCT start)::BIGINT AS windows,
+  avg(abs(naive - y)) AS mae, avg((naive - y) ^ 2) AS mse, sqrt(avg((naive - y) ^ 2)) AS rmse,
+  avg(CASE WHEN y <> 0 THEN abs((naive - y) / y) END) AS mape,
+  avg(CASE WHEN y <> 0 THEN ((naive - y) / y) ^ 2 END) AS mspe,
+  CASE WHEN sum((y - ym) ^ 2) <> 0 THEN sqrt(sum((y - naive) ^ 2)) / sqrt(sum((y - ym) ^ 2)) END AS rse
+FROM m GROUP BY series_id
+"""
+
+CORR_METRIC_SQL = "WITH " + _TEST_WINDOWS + """
+, m AS (SELECT *, y - avg(y) OVER (PARTITION BY series_id, step) AS dt,
+               naive - avg(naive) OVER (PARTITION BY series_id, step) AS dp FROM s),
+g AS (SELECT series_id, step, sum(dt * dp) AS num, sum(dt * dt * dp * dp) AS d4, sum(dt * dt) AS tt, sum(dp * dp) AS pp
+      FROM m GROUP BY series_id, step)
+SELECT series_id, step, CASE WHEN sqrt(d4) <> 0 THEN num / sqrt(d4) END AS corr,
+       CASE WHEN sqrt(tt * pp) <> 0 THEN num / sqrt(tt * pp) END AS pearson
+FROM g
+"""
+
+WINDOWS_SEQ2SEQ_SQL = """
+WITH b AS (
+  SELECT series_id, (row_number() OVER w - 1)::BIGINT AS start,
+    count(*) OVER (w ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS r13,
+    list(ot) OVER (w ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS x,
+    list(ot) OVER (w ROWS BETWEEN 4 FOLLOWING AND 12 FOLLOWING) AS y,
+    list(date) OVER (w ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS x_dates,
+    list(date) OVER (w ROWS BETWEEN 4 FOLLOWING AND 12 FOLLOWING) AS y_dates
+  FROM load_series WINDOW w AS (PARTITION BY series_id ORDER BY date)
+)
+SELECT series_id, start, x, y, x_dates, y_dates FROM b WHERE r13 = 13
+"""
+
+WINDOW_LATEST_SQL = "WITH " + _POSITIONS + """
+SELECT series_id, list(ot ORDER BY date) AS x, max(date) AS last_date,
+       [max(date) + INTERVAL 1 HOUR, max(date) + INTERVAL 2 HOUR, max(date) + INTERVAL 3 HOUR] AS future
+FROM p WHERE r >= n - 10 GROUP BY series_id
+"""
+
+DECOMPOSE_SQL = """
+WITH b AS (
+  SELECT series_id, date, ot AS x, (row_number() OVER w - 1) AS r,
+    sum(ot) OVER (w ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING) AS s,
+    count(*) OVER (w ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING) AS c,
+    first_value(ot) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS fv,
+    last_value(ot) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS lv
+  FROM load_series WHERE ot IS NOT NULL WINDOW w AS (PARTITION BY series_id ORDER BY date)
+), t AS (
+  SELECT *, (s + greatest(12 - r, 0) * fv + (25 - c - greatest(12 - r, 0)) * lv) / 25.0 AS trend FROM b
+)
+SELECT series_id, date, x, trend, x - trend AS seasonal FROM t
+"""
+
+
+def _scale_sql(kind: str) -> str:
+    chans = ["hufl", "hull", "mufl", "mull", "lufl", "lull", "ot"]
+    if kind == "minmax":
+        stats = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in chans)
+        cols = ", ".join(
+            f"CASE WHEN {c} IS NULL THEN NULL WHEN hi_{c} = lo_{c} THEN 0.0 ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}"
+            for c in chans)
+    else:
+        stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in chans)
+        cols = ", ".join(
+            f"CASE WHEN s_{c} = 0 THEN {c} - m_{c} ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in chans)
+    return ("WITH " + _POSITIONS + f", f AS (SELECT series_id, {stats} FROM p WHERE r < floor(0.7::DOUBLE * n) "
+            f"GROUP BY series_id) SELECT p.series_id, p.date, {cols} FROM p LEFT JOIN f USING (series_id)")
+
+
+SCALE_MINMAX_SQL = _scale_sql("minmax")
+SCALE_STANDARD_SQL = _scale_sql("standard")

@@ -125,7 +125,7 @@ COERCE_LATENCY_SQL = """
 SELECT coalesce(cluster, 'no_cluster') AS cluster, pipelines_status_realtime_pipeline_latency
 FROM telemetry
 WHERE pipelines_status_realtime_pipeline_latency IS NOT NULL
-  AND NOT isnan(pipelines_status_realtime_pipeline_latency)
+  AND NOT (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan')
 """
 
 QOS_SUMMARY_SQL = """
@@ -135,21 +135,21 @@ SELECT coalesce(cluster, 'no_cluster') AS cluster,
        count(*) AS n
 FROM telemetry
 WHERE pipelines_status_realtime_pipeline_latency IS NOT NULL
-  AND NOT isnan(pipelines_status_realtime_pipeline_latency)
+  AND NOT (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan')
 GROUP BY 1
 """
 
 GATE_NULLS_SQL = """
 WITH c AS (
   SELECT cluster,
-    count_if(CASE WHEN isnan(pipelines_status_avg_fps) THEN NULL ELSE pipelines_status_avg_fps END IS NULL) AS pipelines_status_avg_fps,
-    count_if(CASE WHEN isnan(pipelines_status_avg_pipeline_latency) THEN NULL ELSE pipelines_status_avg_pipeline_latency END IS NULL) AS pipelines_status_avg_pipeline_latency,
-    count_if(CASE WHEN isnan(pipelines_status_count_pipeline_latency) THEN NULL ELSE pipelines_status_count_pipeline_latency END IS NULL) AS pipelines_status_count_pipeline_latency,
-    count_if(CASE WHEN isnan(pipelines_status_elapsed_time) THEN NULL ELSE pipelines_status_elapsed_time END IS NULL) AS pipelines_status_elapsed_time,
-    count_if(CASE WHEN isnan(pipelines_status_frame_count) THEN NULL ELSE pipelines_status_frame_count END IS NULL) AS pipelines_status_frame_count,
-    count_if(CASE WHEN isnan(pipelines_status_realtime_pipeline_latency) THEN NULL ELSE pipelines_status_realtime_pipeline_latency END IS NULL) AS pipelines_status_realtime_pipeline_latency,
-    count_if(CASE WHEN isnan(pipelines_status_sum_pipeline_latency) THEN NULL ELSE pipelines_status_sum_pipeline_latency END IS NULL) AS pipelines_status_sum_pipeline_latency,
-    count_if(CASE WHEN isnan(pipelines_status_idelta_fps) THEN NULL ELSE pipelines_status_idelta_fps END IS NULL) AS pipelines_status_idelta_fps
+    count_if(CASE WHEN (isnan(pipelines_status_avg_fps) OR CAST(pipelines_status_avg_fps AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_avg_fps END IS NULL) AS pipelines_status_avg_fps,
+    count_if(CASE WHEN (isnan(pipelines_status_avg_pipeline_latency) OR CAST(pipelines_status_avg_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_avg_pipeline_latency END IS NULL) AS pipelines_status_avg_pipeline_latency,
+    count_if(CASE WHEN (isnan(pipelines_status_count_pipeline_latency) OR CAST(pipelines_status_count_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_count_pipeline_latency END IS NULL) AS pipelines_status_count_pipeline_latency,
+    count_if(CASE WHEN (isnan(pipelines_status_elapsed_time) OR CAST(pipelines_status_elapsed_time AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_elapsed_time END IS NULL) AS pipelines_status_elapsed_time,
+    count_if(CASE WHEN (isnan(pipelines_status_frame_count) OR CAST(pipelines_status_frame_count AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_frame_count END IS NULL) AS pipelines_status_frame_count,
+    count_if(CASE WHEN (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_realtime_pipeline_latency END IS NULL) AS pipelines_status_realtime_pipeline_latency,
+    count_if(CASE WHEN (isnan(pipelines_status_sum_pipeline_latency) OR CAST(pipelines_status_sum_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_sum_pipeline_latency END IS NULL) AS pipelines_status_sum_pipeline_latency,
+    count_if(CASE WHEN (isnan(pipelines_status_idelta_fps) OR CAST(pipelines_status_idelta_fps AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_idelta_fps END IS NULL) AS pipelines_status_idelta_fps
   FROM telemetry WHERE pipeline_id IS NOT NULL AND cluster IS NOT NULL GROUP BY cluster
 ), u AS (
   UNPIVOT c ON COLUMNS(* EXCLUDE (cluster)) INTO NAME "column" VALUE nulls
@@ -166,23 +166,23 @@ FROM telemetry WHERE cluster IS NOT NULL GROUP BY cluster
 
 AGGREGATE_CLUSTER_SQL = """
 SELECT "timestamp", cluster,
-  avg(CASE WHEN isnan(pipelines_status_avg_fps) THEN NULL ELSE pipelines_status_avg_fps END) AS pipelines_status_avg_fps,
-  avg(CASE WHEN isnan(pipelines_status_avg_pipeline_latency) THEN NULL ELSE pipelines_status_avg_pipeline_latency END) AS pipelines_status_avg_pipeline_latency,
-  avg(CASE WHEN isnan(node_cpu_usage) THEN NULL ELSE node_cpu_usage END) AS node_cpu_usage,
-  avg(CASE WHEN isnan(node_mem_usage) THEN NULL ELSE node_mem_usage END) AS node_mem_usage,
-  avg(CASE WHEN isnan(pipelines_server_cpu_usage) THEN NULL ELSE pipelines_server_cpu_usage END) AS pipelines_server_cpu_usage,
-  avg(CASE WHEN isnan(pipelines_server_mem_usage) THEN NULL ELSE pipelines_server_mem_usage END) AS pipelines_server_mem_usage,
+  avg(CASE WHEN (isnan(pipelines_status_avg_fps) OR CAST(pipelines_status_avg_fps AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_avg_fps END) AS pipelines_status_avg_fps,
+  avg(CASE WHEN (isnan(pipelines_status_avg_pipeline_latency) OR CAST(pipelines_status_avg_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_avg_pipeline_latency END) AS pipelines_status_avg_pipeline_latency,
+  avg(CASE WHEN (isnan(node_cpu_usage) OR CAST(node_cpu_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE node_cpu_usage END) AS node_cpu_usage,
+  avg(CASE WHEN (isnan(node_mem_usage) OR CAST(node_mem_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE node_mem_usage END) AS node_mem_usage,
+  avg(CASE WHEN (isnan(pipelines_server_cpu_usage) OR CAST(pipelines_server_cpu_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_server_cpu_usage END) AS pipelines_server_cpu_usage,
+  avg(CASE WHEN (isnan(pipelines_server_mem_usage) OR CAST(pipelines_server_mem_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_server_mem_usage END) AS pipelines_server_mem_usage,
   count(pipeline_id) AS number_pipelines,
-  avg(CASE WHEN isnan(pipelines_status_realtime_pipeline_latency) THEN NULL ELSE pipelines_status_realtime_pipeline_latency END) AS pipelines_status_realtime_pipeline_latency
+  avg(CASE WHEN (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_realtime_pipeline_latency END) AS pipelines_status_realtime_pipeline_latency
 FROM telemetry WHERE cluster IS NOT NULL GROUP BY "timestamp", cluster
 """
 
 RESAMPLE_MEAN_SQL = """
 SELECT to_timestamp(floor(epoch("timestamp") / 15) * 15) AS bucket_start, cluster,
-  avg(CASE WHEN isnan(node_cpu_usage) THEN NULL ELSE node_cpu_usage END) AS node_cpu_usage,
-  avg(CASE WHEN isnan(node_mem_usage) THEN NULL ELSE node_mem_usage END) AS node_mem_usage,
-  avg(CASE WHEN isnan(pipelines_server_cpu_usage) THEN NULL ELSE pipelines_server_cpu_usage END) AS pipelines_server_cpu_usage,
-  avg(CASE WHEN isnan(pipelines_server_mem_usage) THEN NULL ELSE pipelines_server_mem_usage END) AS pipelines_server_mem_usage,
+  avg(CASE WHEN (isnan(node_cpu_usage) OR CAST(node_cpu_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE node_cpu_usage END) AS node_cpu_usage,
+  avg(CASE WHEN (isnan(node_mem_usage) OR CAST(node_mem_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE node_mem_usage END) AS node_mem_usage,
+  avg(CASE WHEN (isnan(pipelines_server_cpu_usage) OR CAST(pipelines_server_cpu_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_server_cpu_usage END) AS pipelines_server_cpu_usage,
+  avg(CASE WHEN (isnan(pipelines_server_mem_usage) OR CAST(pipelines_server_mem_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_server_mem_usage END) AS pipelines_server_mem_usage,
   count(*) AS rows
 FROM telemetry WHERE cluster IS NOT NULL GROUP BY 1, 2
 """
@@ -190,8 +190,8 @@ FROM telemetry WHERE cluster IS NOT NULL GROUP BY 1, 2
 QOS_SCORE_SQL = """
 WITH p AS (
   SELECT "timestamp", cluster, pipeline_id, source_file,
-         CASE WHEN isnan(pipelines_status_avg_fps) THEN NULL ELSE pipelines_status_avg_fps END AS f,
-         CASE WHEN isnan(pipelines_status_realtime_pipeline_latency) THEN NULL ELSE pipelines_status_realtime_pipeline_latency END AS l
+         CASE WHEN (isnan(pipelines_status_avg_fps) OR CAST(pipelines_status_avg_fps AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_avg_fps END AS f,
+         CASE WHEN (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_realtime_pipeline_latency END AS l
   FROM telemetry WHERE pipeline_id IS NOT NULL
 )
 SELECT "timestamp", cluster, pipeline_id, source_file,
@@ -207,7 +207,7 @@ q AS (
   SELECT coalesce(cluster, 'no_cluster') AS cluster, avg(pipelines_status_realtime_pipeline_latency) AS qos
   FROM telemetry
   WHERE pipelines_status_realtime_pipeline_latency IS NOT NULL
-    AND NOT isnan(pipelines_status_realtime_pipeline_latency)
+    AND NOT (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan')
   GROUP BY 1
 ),
 ws AS (SELECT * FROM sites WHERE starts_with(description, 'Worker cluster')),
@@ -259,7 +259,7 @@ WITH q AS (
   SELECT coalesce(cluster, 'no_cluster') AS cluster, avg(pipelines_status_realtime_pipeline_latency) AS qos
   FROM telemetry
   WHERE pipelines_status_realtime_pipeline_latency IS NOT NULL
-    AND NOT isnan(pipelines_status_realtime_pipeline_latency)
+    AND NOT (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan')
   GROUP BY 1
 ), r AS (SELECT cluster, qos, (row_number() OVER (ORDER BY cluster) - 1)::INTEGER AS idx FROM q),
 b AS (SELECT cluster, qos, idx FROM r WHERE qos > 0 ORDER BY qos DESC, idx ASC LIMIT 1),
@@ -273,19 +273,19 @@ SELECT cluster, qos, CASE WHEN qos > 0.1 THEN 'migrate' WHEN qos < 0 THEN 'no_da
 """
 
 _ORDER_REST = """cluster NULLS FIRST, pipeline_id NULLS FIRST,
-  CASE WHEN isnan(pipelines_status_avg_fps) THEN NULL ELSE pipelines_status_avg_fps END NULLS FIRST,
-  CASE WHEN isnan(pipelines_status_avg_pipeline_latency) THEN NULL ELSE pipelines_status_avg_pipeline_latency END NULLS FIRST,
-  CASE WHEN isnan(pipelines_status_count_pipeline_latency) THEN NULL ELSE pipelines_status_count_pipeline_latency END NULLS FIRST,
-  CASE WHEN isnan(pipelines_status_elapsed_time) THEN NULL ELSE pipelines_status_elapsed_time END NULLS FIRST,
-  CASE WHEN isnan(pipelines_status_frame_count) THEN NULL ELSE pipelines_status_frame_count END NULLS FIRST,
-  CASE WHEN isnan(pipelines_status_realtime_pipeline_latency) THEN NULL ELSE pipelines_status_realtime_pipeline_latency END NULLS FIRST,
+  CASE WHEN (isnan(pipelines_status_avg_fps) OR CAST(pipelines_status_avg_fps AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_avg_fps END NULLS FIRST,
+  CASE WHEN (isnan(pipelines_status_avg_pipeline_latency) OR CAST(pipelines_status_avg_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_avg_pipeline_latency END NULLS FIRST,
+  CASE WHEN (isnan(pipelines_status_count_pipeline_latency) OR CAST(pipelines_status_count_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_count_pipeline_latency END NULLS FIRST,
+  CASE WHEN (isnan(pipelines_status_elapsed_time) OR CAST(pipelines_status_elapsed_time AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_elapsed_time END NULLS FIRST,
+  CASE WHEN (isnan(pipelines_status_frame_count) OR CAST(pipelines_status_frame_count AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_frame_count END NULLS FIRST,
+  CASE WHEN (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_realtime_pipeline_latency END NULLS FIRST,
   pipelines_status_start_time NULLS FIRST,
-  CASE WHEN isnan(pipelines_status_sum_pipeline_latency) THEN NULL ELSE pipelines_status_sum_pipeline_latency END NULLS FIRST,
-  CASE WHEN isnan(pipelines_status_idelta_fps) THEN NULL ELSE pipelines_status_idelta_fps END NULLS FIRST,
-  CASE WHEN isnan(node_cpu_usage) THEN NULL ELSE node_cpu_usage END NULLS FIRST,
-  CASE WHEN isnan(node_mem_usage) THEN NULL ELSE node_mem_usage END NULLS FIRST,
-  CASE WHEN isnan(pipelines_server_cpu_usage) THEN NULL ELSE pipelines_server_cpu_usage END NULLS FIRST,
-  CASE WHEN isnan(pipelines_server_mem_usage) THEN NULL ELSE pipelines_server_mem_usage END NULLS FIRST"""
+  CASE WHEN (isnan(pipelines_status_sum_pipeline_latency) OR CAST(pipelines_status_sum_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_sum_pipeline_latency END NULLS FIRST,
+  CASE WHEN (isnan(pipelines_status_idelta_fps) OR CAST(pipelines_status_idelta_fps AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_idelta_fps END NULLS FIRST,
+  CASE WHEN (isnan(node_cpu_usage) OR CAST(node_cpu_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE node_cpu_usage END NULLS FIRST,
+  CASE WHEN (isnan(node_mem_usage) OR CAST(node_mem_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE node_mem_usage END NULLS FIRST,
+  CASE WHEN (isnan(pipelines_server_cpu_usage) OR CAST(pipelines_server_cpu_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_server_cpu_usage END NULLS FIRST,
+  CASE WHEN (isnan(pipelines_server_mem_usage) OR CAST(pipelines_server_mem_usage AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_server_mem_usage END NULLS FIRST"""
 
 TELEMETRY_ORDER_SQL = '"timestamp", exported_at, source_file NULLS FIRST, ' + _ORDER_REST
 
@@ -299,8 +299,8 @@ SELECT * EXCLUDE (r) FROM (
 
 FRAME_RATE_SQL = """
 WITH p AS (
-  SELECT *, CASE WHEN isnan(pipelines_status_frame_count) THEN NULL ELSE pipelines_status_frame_count END AS f,
-         CASE WHEN isnan(pipelines_status_elapsed_time) THEN NULL ELSE pipelines_status_elapsed_time END AS e
+  SELECT *, CASE WHEN (isnan(pipelines_status_frame_count) OR CAST(pipelines_status_frame_count AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_frame_count END AS f,
+         CASE WHEN (isnan(pipelines_status_elapsed_time) OR CAST(pipelines_status_elapsed_time AS VARCHAR) ILIKE '%nan') THEN NULL ELSE pipelines_status_elapsed_time END AS e
   FROM telemetry WHERE pipeline_id IS NOT NULL AND cluster IS NOT NULL
 ), l AS (
   SELECT *, lag(f) OVER w AS pf, lag(e) OVER w AS pe

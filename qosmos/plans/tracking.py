@@ -112,3 +112,158 @@ def merge_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     from qosmos.operators.timeline import merge_timeline as merge
 
     return merge(_forecasts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the tables as views, used to test the jobs above.
+
+RUNS_SEARCH_SQL = """
+SELECT run_id, experiment, end_time, rank FROM (
+  SELECT *, row_number() OVER (ORDER BY end_time DESC NULLS LAST, run_id)::INTEGER AS rank
+  FROM runs WHERE experiment = 'video-analytics'
+) WHERE rank <= 100
+"""
+
+RUNS_LATEST_SQL = """
+WITH c AS (SELECT * FROM runs WHERE end_time IS NOT NULL
+           AND created > (SELECT max(created) FROM runs) - INTERVAL 300 SECOND)
+SELECT experiment, run_name, run_id, end_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY experiment, run_name ORDER BY end_time DESC, run_id DESC) AS k FROM c
+) WHERE k = 1
+"""
+
+RUNS_PENDING_SQL = """
+SELECT experiment, run_id, created FROM (
+  SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY created DESC, run_id DESC) AS k FROM runs
+) WHERE k = 1 AND coalesce(params['last_stage_completed'] = 'qos-upload', false) AND NOT map_contains(params, 'analysed')
+"""
+
+METRICS_DECODE_SQL = """
+WITH e AS (SELECT run_id, metrics, unnest(map_entries(params)) AS e FROM runs WHERE experiment = 'video-analytics')
+SELECT run_id, substr(e.key, 9)::INTEGER AS idx, e.value AS cluster,
+       metrics['avg_qos_' || substr(e.key, 9)] AS avg_qos, metrics['max_qos_' || substr(e.key, 9)] AS max_qos
+FROM e WHERE regexp_full_match(e.key, 'cluster_[0-9]+')
+"""
+
+MODEL_RESOLVE_SQL = """
+SELECT model_name, version, stage, run_id, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY version DESC, stage DESC, run_id DESC, source DESC) AS k
+  FROM model_versions
+) WHERE k = 1
+"""
+
+_NODE_QOS = """
+q AS (
+  SELECT run_id, created, substr(e.key, 5)::INTEGER AS idx, e.value AS value FROM (
+    SELECT run_id, created, unnest(map_entries(metrics)) AS e FROM runs WHERE experiment = 'predictor'
+  ) WHERE regexp_full_match(e.key, 'qos_[0-9]+')
+), g AS (
+  SELECT run_id, max(value) AS max_qos, stddev_samp(value) AS std_dev, stddev_pop(value) AS population_std_dev,
+         count(*)::INTEGER AS nodes FROM q GROUP BY run_id
+), b AS (SELECT q.run_id, min(q.idx)::INTEGER AS idx FROM q JOIN g USING (run_id) WHERE q.value = g.max_qos GROUP BY q.run_id)
+"""
+
+QOS_SPREAD_SQL = "WITH " + _NODE_QOS + """
+SELECT g.run_id, max_qos, b.idx AS max_qos_index, std_dev, population_std_dev, nodes FROM g JOIN b USING (run_id)
+"""
+
+RECOMMEND_NODE_SQL = "WITH " + _NODE_QOS + """
+SELECT g.run_id, b.idx AS node_index, max_qos, max_qos > 25 AS recommend FROM g JOIN b USING (run_id)
+"""
+
+NODE_RECOMMENDATION_SQL = "WITH " + _NODE_QOS + """
+, newest AS (SELECT run_id FROM runs WHERE experiment = 'predictor' ORDER BY created DESC, run_id DESC LIMIT 1)
+SELECT g.run_id, b.idx AS node_index, max_qos, max_qos > 25 AS recommend
+FROM g JOIN b USING (run_id) JOIN newest USING (run_id)
+"""
+
+SELECT_BEST_SQL = """
+SELECT experiment, run_id, model, val_loss FROM (
+  SELECT experiment, run_id, params['model'] AS model, metrics['val_loss'] AS val_loss,
+         row_number() OVER (PARTITION BY experiment ORDER BY metrics['val_loss'], created DESC, run_id DESC) AS k
+  FROM runs WHERE map_contains(metrics, 'val_loss') AND NOT (isnan(metrics['val_loss']) OR CAST(metrics['val_loss'] AS VARCHAR) ILIKE '%nan')
+) WHERE k = 1
+"""
+
+_PAIRS = """
+truth AS (
+  SELECT cluster, epoch("timestamp")::BIGINT AS sec,
+         avg(CASE WHEN (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL
+                  ELSE pipelines_status_realtime_pipeline_latency END) AS t
+  FROM telemetry WHERE cluster IS NOT NULL GROUP BY 1, 2
+), pairs AS (
+  SELECT f.cluster, f.pipelines_status_realtime_pipeline_latency AS p, truth.t
+  FROM forecast_output f JOIN truth ON f.cluster = truth.cluster AND f."timestamp" = truth.sec
+  WHERE f.cluster IS NOT NULL AND NOT (isnan(f.pipelines_status_realtime_pipeline_latency) OR CAST(f.pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan') AND truth.t IS NOT NULL
+), m AS (SELECT *, avg(t) OVER (PARTITION BY cluster) AS tm FROM pairs)
+"""
+
+ERROR_METRICS_SQL = "WITH " + _PAIRS + """
+SELECT cluster, count(*)::BIGINT AS pairs, avg(abs(p - t)) AS mae, avg((p - t) ^ 2) AS mse, sqrt(avg((p - t) ^ 2)) AS rmse,
+  avg(CASE WHEN t <> 0 THEN abs((p - t) / t) END) AS mape, avg(CASE WHEN t <> 0 THEN ((p - t) / t) ^ 2 END) AS mspe,
+  CASE WHEN sum((t - tm) ^ 2) <> 0 THEN sqrt(sum((t - p) ^ 2)) / sqrt(sum((t - tm) ^ 2)) END AS rse
+FROM m GROUP BY cluster
+"""
+
+R2_RESIDUALS_SQL = "WITH " + _PAIRS + """
+SELECT cluster, count(*)::BIGINT AS pairs, avg(abs(t - p)) AS mae, avg((t - p) ^ 2) AS mse,
+  CASE WHEN sum((t - tm) ^ 2) <> 0 THEN 1 - sum((t - p) ^ 2) / sum((t - tm) ^ 2) END AS r2, avg(t - p) AS mean_residual
+FROM m GROUP BY cluster
+"""
+
+LOSS_METRICS_SQL = "WITH " + _PAIRS + """
+SELECT cluster, avg(abs(p - t)) AS l1, avg((p - t) ^ 2) AS l2, 0.5 * avg(abs(p - t)) + 0.5 * avg((p - t) ^ 2) AS mix,
+  avg(CASE WHEN abs(p - t) < 1 THEN 0.5 * (p - t) ^ 2 ELSE abs(p - t) - 0.5 END) AS smooth_l1
+FROM m GROUP BY cluster
+"""
+
+MERGE_TIMELINE_SQL = """
+SELECT "timestamp", cluster, pipelines_status_realtime_pipeline_latency FROM (
+  SELECT *, row_number() OVER (PARTITION BY "timestamp" ORDER BY written_at DESC, source_file DESC, cluster DESC NULLS LAST,
+    CASE WHEN (isnan(pipelines_status_realtime_pipeline_latency) OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan') THEN NULL
+         ELSE pipelines_status_realtime_pipeline_latency END DESC NULLS LAST) AS k
+  FROM forecast_output
+) WHERE k = 1
+"""
+
+QOS_UPLOAD_SQL = """
+WITH f AS (SELECT * FROM forecast_output ORDER BY written_at DESC, source_file DESC LIMIT 1),
+rows AS (SELECT coalesce(o.cluster, 'no_cluster') AS cluster, o.pipelines_status_realtime_pipeline_latency AS l
+         FROM forecast_output o JOIN f ON o.source_file = f.source_file
+         WHERE NOT (isnan(o.pipelines_status_realtime_pipeline_latency) OR CAST(o.pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan')),
+s AS (SELECT cluster, avg(l) AS avg_qos, max(l) AS max_qos FROM rows GROUP BY cluster),
+r AS (SELECT *, (row_number() OVER (ORDER BY cluster) - 1)::INTEGER AS idx FROM s),
+run AS (SELECT run_id FROM runs WHERE experiment = 'video-analytics' AND run_name = 'edge-team' AND end_time IS NOT NULL
+        AND created > (SELECT max(created) FROM runs) - INTERVAL 300 SECOND ORDER BY end_time DESC, run_id DESC LIMIT 1)
+SELECT run.run_id, idx, cluster, avg_qos, max_qos FROM r CROSS JOIN run
+"""
+
+PLACEMENT_DECISION_SQL = """
+WITH newest AS (
+  SELECT * FROM runs WHERE experiment = 'video-analytics' ORDER BY created DESC, run_id DESC LIMIT 1
+), pend AS (
+  SELECT * FROM newest WHERE coalesce(params['last_stage_completed'] = 'qos-upload', false)
+    AND NOT map_contains(params, 'analysed')
+), e AS (SELECT run_id, metrics, unnest(map_entries(params)) AS e FROM pend),
+pairs AS (
+  SELECT run_id, substr(e.key, 9)::INTEGER AS idx, e.value AS cluster, metrics['avg_qos_' || substr(e.key, 9)] AS qos
+  FROM e WHERE regexp_full_match(e.key, 'cluster_[0-9]+')
+),
+ws AS (SELECT * FROM sites WHERE starts_with(description, 'Worker cluster')),
+svc AS (
+  SELECT DISTINCT s.site_id FROM services s JOIN ws ON s.site_id = ws.site_id
+  WHERE s.name = 'video-analytics - ' || ws.display_name
+),
+plan AS (
+  SELECT site_id, coalesce(lead(site_id) OVER (ORDER BY position),
+    first_value(site_id) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS next_site_id
+  FROM ws
+), d AS (
+  SELECT pairs.*, ws.display_name, ws.site_type,
+    coalesce(CASE WHEN ws.site_type = 'edge' THEN qos > 0.2 WHEN ws.site_type = 'cloud' THEN qos < 0.045 END, false) AS migrate,
+    plan.next_site_id
+  FROM pairs JOIN ws ON pairs.cluster = ws.site_id JOIN svc ON svc.site_id = pairs.cluster
+  JOIN plan ON plan.site_id = pairs.cluster WHERE qos IS NOT NULL
+)
+SELECT run_id, idx, cluster, display_name, site_type, qos, migrate, CASE WHEN migrate THEN next_site_id END AS destination_site_id
+FROM d
+"""

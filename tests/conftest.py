@@ -48,9 +48,9 @@ def _norm_value(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else round(float(v), 6)
+        return None if np.isnan(v) else round(float(v), 9)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (pd.Timestamp,)):

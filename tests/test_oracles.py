@@ -2,7 +2,9 @@
 
 import pytest
 
+from qosmos.plans import load as L
 from qosmos.plans import telemetry as T
+from qosmos.plans import tracking as K
 from tests.conftest import assert_same, data_dir, duck_rows, spark_rows
 
 CASES = {
@@ -24,6 +26,36 @@ CASES = {
     "split_chrono": (T.split_chrono, T.SPLIT_CHRONO_SQL),
     "rebase_sessions": (T.rebase_sessions, T.REBASE_SESSIONS_SQL),
     "chain_series": (T.chain_series, T.CHAIN_SERIES_SQL),
+    "calendar_fields": (L.calendar_fields, L.CALENDAR_FIELDS_SQL),
+    "calendar_scaled": (L.calendar_scaled, L.CALENDAR_SCALED_SQL),
+    "select_features": (L.select_features, L.SELECT_FEATURES_SQL),
+    "split_overlap": (L.split_overlap, L.SPLIT_OVERLAP_SQL),
+    "split_fixed": (L.split_fixed, L.SPLIT_FIXED_SQL),
+    "forecast_naive": (L.forecast_naive, L.FORECAST_NAIVE_SQL),
+    "forecast_ets": (L.forecast_ets, L.FORECAST_ETS_SQL),
+    "backtest": (L.backtest, L.BACKTEST_SQL),
+    "forecast_evaluation": (L.forecast_evaluation, L.FORECAST_EVALUATION_SQL),
+    "corr_metric": (L.corr_metric, L.CORR_METRIC_SQL),
+    "windows_seq2seq": (L.windows_seq2seq, L.WINDOWS_SEQ2SEQ_SQL),
+    "window_latest": (L.window_latest, L.WINDOW_LATEST_SQL),
+    "decompose": (L.decompose, L.DECOMPOSE_SQL),
+    "scale_minmax": (L.scale_minmax, L.SCALE_MINMAX_SQL),
+    "scale_standard": (L.scale_standard, L.SCALE_STANDARD_SQL),
+    "runs_search": (K.runs_search, K.RUNS_SEARCH_SQL),
+    "runs_latest": (K.runs_latest, K.RUNS_LATEST_SQL),
+    "runs_pending": (K.runs_pending, K.RUNS_PENDING_SQL),
+    "metrics_decode": (K.metrics_decode, K.METRICS_DECODE_SQL),
+    "model_resolve": (K.model_resolve, K.MODEL_RESOLVE_SQL),
+    "qos_spread": (K.qos_spread, K.QOS_SPREAD_SQL),
+    "recommend_node": (K.recommend_node, K.RECOMMEND_NODE_SQL),
+    "node_recommendation": (K.node_recommendation, K.NODE_RECOMMENDATION_SQL),
+    "select_best": (K.select_best, K.SELECT_BEST_SQL),
+    "error_metrics": (K.error_metrics, K.ERROR_METRICS_SQL),
+    "r2_residuals": (K.r2_residuals, K.R2_RESIDUALS_SQL),
+    "loss_metrics": (K.loss_metrics, K.LOSS_METRICS_SQL),
+    "merge_timeline": (K.merge_timeline, K.MERGE_TIMELINE_SQL),
+    "qos_upload": (K.qos_upload, K.QOS_UPLOAD_SQL),
+    "placement_decision": (K.placement_decision, K.PLACEMENT_DECISION_SQL),
 }
 
 
