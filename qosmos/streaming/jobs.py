@@ -90,7 +90,11 @@ def qos_tumbling(stream: DataFrame, window: str = "5 minutes", delay: str = "3 h
 
 
 def write_batches(result: DataFrame, out: str, checkpoint: str, available_now: bool = True, mode: str = "append"):
-    """Writes each micro-batch of a result to ``out/batch=<id>`` (rewritten if the batch reruns)."""
+    """Writes each micro-batch of a result to ``out/batch=<id>`` (rewritten if the batch reruns).
+
+    In update mode a key may be written by several batches; ``read_latest`` keeps the
+    version from the newest batch, which is final once the watermark has passed it.
+    """
     def sink(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
@@ -103,6 +107,26 @@ def read_batches(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.option("basePath", out).parquet(out)
 
 
+def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """One row per key: the version written by the newest batch."""
+    d = read_batches(spark, out)
+    cols = [c for c in d.columns if c not in keys and c != "batch"]
+    g = d.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
+    return g.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
+
+
+def stream_qos_tumbling(spark: SparkSession, landing: str, work: str, schema: StructType, files_per_batch: int = 50,
+                        delay: str = "3 hours", available_now: bool = True):
+    """Per-cluster latency over five-minute windows, kept current as files land.
+
+    Update mode rewrites a window while rows for it can still arrive; after the
+    watermark passes it the window is final. ``read_latest`` gives the current table.
+    """
+    s = telemetry_stream(spark, landing, schema, files_per_batch)
+    return write_batches(qos_tumbling(s, delay=delay), os.path.join(work, "out"), os.path.join(work, "checkpoint"),
+                         available_now, mode="update")
+
+
 # Live naive forecast --------------------------------------------------------------------
 
 STATE_SCHEMA = "cluster string, timestamp timestamp, lat_sum double, lat_n bigint"
