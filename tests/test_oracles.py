@@ -2,7 +2,9 @@
 
 import pytest
 
+from qosmos.plans import exports as X
 from qosmos.plans import load as L
+from qosmos.plans import samples as S
 from qosmos.plans import telemetry as T
 from qosmos.plans import tracking as K
 from tests.conftest import assert_same, data_dir, duck_rows, spark_rows
@@ -56,6 +58,17 @@ CASES = {
     "merge_timeline": (K.merge_timeline, K.MERGE_TIMELINE_SQL),
     "qos_upload": (K.qos_upload, K.QOS_UPLOAD_SQL),
     "placement_decision": (K.placement_decision, K.PLACEMENT_DECISION_SQL),
+    "header_validation": (X.header_validation, X.HEADER_VALIDATION_SQL),
+    "csv_scan": (X.csv_scan, X.CSV_SCAN_SQL),
+    "latest_file_scan": (X.latest_file_scan, X.LATEST_FILE_SCAN_SQL),
+    "metric_select": (S.metric_select, S.METRIC_SELECT_SQL),
+    "metric_align": (S.metric_align, S.METRIC_ALIGN_SQL),
+    "metric_rate": (S.metric_rate, S.METRIC_RATE_SQL),
+    "query_status_metrics": (S.query_status_metrics, S.QUERY_STATUS_METRICS_SQL),
+    "query_node_cpu": (S.query_node_cpu, S.QUERY_NODE_CPU_SQL),
+    "query_server_cpu": (S.query_server_cpu, S.QUERY_SERVER_CPU_SQL),
+    "query_server_mem": (S.query_server_mem, S.QUERY_SERVER_MEM_SQL),
+    "query_node_mem": (S.query_node_mem, S.QUERY_NODE_MEM_SQL),
 }
 
 
