@@ -12,6 +12,7 @@ from qosmos.functions.scalar import clip, nans_to_nulls, qos_score, telemetry_or
 from qosmos.operators import sequence as seq
 from qosmos.operators.aggregate import bucket_start
 from qosmos.operators.clean import dedup_ordered, gate_complete_report, hour_block, is_telemetry_row
+from qosmos.sources.tables import materialize
 from qosmos.schema import (
     CLUSTER,
     ELAPSED,
@@ -222,9 +223,15 @@ def cluster_windows(scaled: DataFrame, seq_len: int = 10, train_frac: float = 0.
     )
 
 
-def lstm_training_set(telemetry: DataFrame, seq_len: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Scaled ten-step windows of the resampled training set, and the scaler table."""
-    buckets = resample_training(training_set(telemetry))
+def lstm_training_set(telemetry: DataFrame, seq_len: int = 10,
+                      buckets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Scaled ten-step windows of the resampled training set, and the scaler table.
+
+    The bucketed set feeds both the scaler fit and the windows, so it is materialised
+    once (see ``materialize``) unless the caller passes it.
+    """
+    if buckets is None:
+        buckets = materialize(resample_training(training_set(telemetry)))
     params = minmax_by_cluster(buckets)
     scaled = apply_cluster_minmax(buckets, params, require=False)
     return cluster_windows(scaled, seq_len), params
@@ -279,9 +286,11 @@ def score_windows(windows: DataFrame, params: DataFrame, models: DataFrame | Cal
     return d.select(CLUSTER, "window", "target_ts", pred.alias("pred")).join(cnt, CLUSTER)
 
 
-def batch_scoring(telemetry: DataFrame, params: DataFrame, models: DataFrame | Callable) -> DataFrame:
+def batch_scoring(telemetry: DataFrame, params: DataFrame, models: DataFrame | Callable,
+                  buckets: DataFrame | None = None) -> DataFrame:
     """Windows scaled with stored parameters (not refitted), scored per cluster."""
-    buckets = resample_training(training_set(telemetry))
+    if buckets is None:
+        buckets = resample_training(training_set(telemetry))
     scaled = apply_cluster_minmax(buckets, params, require=True)
     return score_windows(cluster_windows(scaled), params, models)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qosmos.operators import decide, prepare
-from qosmos.sources.tables import read_table
+from qosmos.sources.tables import materialize, read_table
 
 
 def _telemetry(spark, tables_dir):
@@ -49,9 +49,11 @@ def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores the windows with scalers and per-cluster linear models fitted on the same
     table; a deployment passes its stored parameters and models to ``prepare.batch_scoring``."""
     tel = _telemetry(spark, tables_dir)
-    windows, params = prepare.lstm_training_set(tel)
-    models = prepare.fit_window_models(windows)
-    return prepare.batch_scoring(tel, params, models)
+    buckets = materialize(prepare.resample_training(prepare.training_set(tel)))
+    windows, params = prepare.lstm_training_set(tel, buckets=buckets)
+    params = materialize(params)
+    models = materialize(prepare.fit_window_models(windows))
+    return prepare.batch_scoring(tel, params, models, buckets=buckets)
 
 
 def forecast_model_training(spark: SparkSession, tables_dir: str,
@@ -61,11 +63,12 @@ def forecast_model_training(spark: SparkSession, tables_dir: str,
     from qosmos.operators import forecast as fc
 
     windows, _ = prepare.lstm_training_set(_telemetry(spark, tables_dir))
+    windows = materialize(windows)
     feats = F.flatten(F.array(*[F.col(f"x_{c}") for c in prepare.LSTM_INPUTS]))
     w = windows.withColumn("_f", feats).withColumn("_t", F.array("y")).withColumnRenamed("cluster", "series_id")
     n = 10 * len(prepare.LSTM_INPUTS)
     cands = []
-    gram = fc.gram_table(w.filter(F.col("split") == "train"), "_f", "_t", n, 1)
+    gram = materialize(fc.gram_table(w.filter(F.col("split") == "train"), "_f", "_t", n, 1))
     for i, r in enumerate(ridges):
         p = fc.solve_gram(gram, n, 1, ridge=r)
         scored = w.join(p, "series_id").withColumn("_p", F.element_at(fc.linear_yhat("_f"), 1))

@@ -23,3 +23,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder for its outputs")
     return os.path.join(base.rstrip("/"), "qosmos", name, uuid.uuid4().hex)
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``), if any."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir()
+    return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes an intermediate result that later steps read several times, and cuts its lineage.
+
+    Uses a reliable checkpoint in the session's shared checkpoint folder, so a lost
+    executor does not force recomputing the whole pipeline. Without such a folder the
+    plan is returned unchanged and recomputed where it is read.
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
