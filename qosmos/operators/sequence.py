@@ -219,13 +219,15 @@ def sliding_windows(
         raise ValueError("window size must be positive")
     block_rows = max(block_rows, size)
     base = df.select(*keys, F.col(rn).alias("_pos"), *[F.col(c) for c in cols])
-    own = base.withColumn("_wb", F.floor(F.col("_pos") / block_rows)).withColumn("_own", F.lit(True))
-    halo = (
-        base.filter((F.col("_pos") % block_rows < size - 1) & (F.col("_pos") >= block_rows))
-        .withColumn("_wb", F.floor(F.col("_pos") / block_rows) - 1)
-        .withColumn("_own", F.lit(False))
+    b = F.floor(F.col("_pos") / block_rows)
+    # Each row goes to its own block and, when among its block's first size - 1 rows, also
+    # to the block before: one explode, so the input is read once.
+    targets = F.array(
+        F.struct(b.alias("wb"), F.lit(True).alias("own")),
+        F.when((F.col("_pos") % block_rows < size - 1) & (b > 0), F.struct((b - 1).alias("wb"), F.lit(False).alias("own"))),
     )
-    u = own.unionByName(halo)
+    u = base.select("*", F.explode(F.filter(targets, lambda t: t.isNotNull())).alias("_t"))
+    u = u.select(*keys, "_pos", *cols, F.col("_t")["wb"].alias("_wb"), F.col("_t")["own"].alias("_own"))
     w = Window.partitionBy(*keys, "_wb").orderBy("_pos").rowsBetween(0, size - 1)
     item = F.struct(F.col("_pos").alias("_pos"), *[F.col(c).alias(c) for c in cols])
     out = u.withColumn("_w", F.collect_list(item).over(w)).filter(F.col("_own"))
@@ -260,13 +262,11 @@ def with_halo(
     block_rows = max(block_rows, before + 1, after + 1)
     b = F.floor(F.col(rn) / block_rows)
     off = F.col(rn) % block_rows
-    own = df.withColumn("_wb", b).withColumn("_own", F.lit(True))
-    parts = [own]
+    targets = [F.struct(b.alias("wb"), F.lit(True).alias("own"))]
     if after > 0:
-        parts.append(df.filter((off < after) & (b > 0)).withColumn("_wb", b - 1).withColumn("_own", F.lit(False)))
+        targets.append(F.when((off < after) & (b > 0), F.struct((b - 1).alias("wb"), F.lit(False).alias("own"))))
     if before > 0:
-        parts.append(df.filter(off >= block_rows - before).withColumn("_wb", b + 1).withColumn("_own", F.lit(False)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        targets.append(F.when(off >= block_rows - before, F.struct((b + 1).alias("wb"), F.lit(False).alias("own"))))
+    cols = df.columns
+    u = df.select("*", F.explode(F.filter(F.array(*targets), lambda t: t.isNotNull())).alias("_t"))
+    return u.select(*cols, F.col("_t")["wb"].alias("_wb"), F.col("_t")["own"].alias("_own"))

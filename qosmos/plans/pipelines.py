@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qosmos.operators import decide, prepare
+from qosmos.plans.telemetry import PLACEMENT_CTES, TELEMETRY_ORDER_SQL
 from qosmos.sources.tables import materialize, read_table
 
 
@@ -98,3 +99,142 @@ def archive_append(spark: SparkSession, tables_dir: str, cutoff_hours: float = 2
     batch = d.filter(F.col("exported_at") > F.col("_c")).drop("_c")
     prepare.check_advances(archive, batch)
     return prepare.archive_merge(archive, batch)
+
+
+# Reference SQL (DuckDB dialect) over the tables as views, used to test the jobs above.
+
+
+_DOUBLES = ["pipelines_status_avg_fps", "pipelines_status_avg_pipeline_latency",
+            "pipelines_status_count_pipeline_latency", "pipelines_status_elapsed_time", "pipelines_status_frame_count",
+            "pipelines_status_realtime_pipeline_latency", "pipelines_status_sum_pipeline_latency",
+            "pipelines_status_idelta_fps", "node_cpu_usage", "node_mem_usage", "pipelines_server_cpu_usage",
+            "pipelines_server_mem_usage"]
+_NS = _DOUBLES[8:]
+
+
+def _nan_free(c: str) -> str:
+    return f"CASE WHEN isnan({c}) OR CAST({c} AS VARCHAR) ILIKE '%nan' THEN NULL ELSE {c} END"
+
+
+_CLEAN_TELEMETRY = ("d AS (SELECT * REPLACE (" + ", ".join(f"{_nan_free(c)} AS {c}" for c in _DOUBLES)
+                    + ") FROM telemetry WHERE cluster IS NOT NULL)")
+_ANY_NS = "(" + " OR ".join(f"{c} IS NOT NULL" for c in _NS) + ")"
+
+
+def _fill(cols, part, order, backfill):
+    nb, out = [], []
+    for c in cols:
+        nb.append(f"last_value(CASE WHEN {c} IS NOT NULL THEN r END IGNORE NULLS) OVER up AS pr_{c}")
+        nb.append(f"last_value({c} IGNORE NULLS) OVER up AS pv_{c}")
+        nb.append(f"first_value(CASE WHEN {c} IS NOT NULL THEN r END IGNORE NULLS) OVER dn AS nr_{c}")
+        nb.append(f"first_value({c} IGNORE NULLS) OVER dn AS nv_{c}")
+        e = (f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN pv_{c} IS NOT NULL AND nv_{c} IS NOT NULL "
+             f"THEN pv_{c} + (nv_{c} - pv_{c}) * (r - pr_{c}) / (nr_{c} - pr_{c}) WHEN pv_{c} IS NOT NULL THEN pv_{c}")
+        e += f" WHEN nv_{c} IS NOT NULL THEN nv_{c} END" if backfill else " END"
+        out.append(f"{e} AS {c}")
+    windows = (f"WINDOW up AS (PARTITION BY {part} ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
+               f"dn AS (PARTITION BY {part} ORDER BY r ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)")
+    return ", ".join(nb), ", ".join(out), windows
+
+
+_INF_NB, _INF_FILL, _INF_WIN = _fill(_NS, "cluster", None, True)
+
+_INFERENCE_CTES = "WITH " + _CLEAN_TELEMETRY + f"""
+, nodes AS (
+  SELECT * FROM (
+    SELECT "timestamp", cluster, {", ".join(_NS)},
+      row_number() OVER (PARTITION BY "timestamp", cluster ORDER BY exported_at, source_file NULLS FIRST, {TELEMETRY_ORDER_SQL.split("source_file NULLS FIRST, ", 1)[1]}) AS k
+    FROM d WHERE {_ANY_NS}
+  ) WHERE k = 1
+), p AS (
+  SELECT d.* EXCLUDE ({", ".join(_NS)}), {", ".join("n." + c for c in _NS)},
+         row_number() OVER (PARTITION BY d.cluster ORDER BY d."timestamp", d.pipeline_id) AS r
+  FROM d LEFT JOIN nodes n ON d."timestamp" = n."timestamp" AND d.cluster = n.cluster
+  WHERE d.pipeline_id IS NOT NULL
+), nb AS (SELECT *, {_INF_NB} FROM p {_INF_WIN}),
+filled AS (SELECT "timestamp", cluster, pipelines_status_avg_fps, pipelines_status_avg_pipeline_latency,
+                  pipelines_status_realtime_pipeline_latency, {_INF_FILL} FROM nb),
+agg AS (
+  SELECT "timestamp", cluster, avg(pipelines_status_avg_fps) AS pipelines_status_avg_fps,
+    avg(pipelines_status_avg_pipeline_latency) AS pipelines_status_avg_pipeline_latency,
+    {", ".join(f"avg({c}) AS {c}" for c in _NS)}, count(*) AS number_pipelines,
+    avg(pipelines_status_realtime_pipeline_latency) AS pipelines_status_realtime_pipeline_latency
+  FROM filled GROUP BY "timestamp", cluster
+), good AS (
+  SELECT cluster FROM agg GROUP BY cluster
+  HAVING count(*) >= 10 AND epoch(max("timestamp")) - epoch(min("timestamp")) >= 270
+     AND count_if(pipelines_status_avg_fps IS NULL OR pipelines_status_avg_pipeline_latency IS NULL
+        OR {" OR ".join(f"{c} IS NULL" for c in _NS)} OR pipelines_status_realtime_pipeline_latency IS NULL) = 0
+), inference AS (SELECT agg.* FROM agg JOIN good USING (cluster)),
+latest AS (
+  SELECT cluster, arg_max(pipelines_status_realtime_pipeline_latency, "timestamp") AS lat, max("timestamp") AS ts
+  FROM inference GROUP BY cluster
+), fc AS (
+  SELECT (epoch(ts)::BIGINT + 30 * s.step)::BIGINT AS "timestamp", cluster, s.step::INTEGER AS step,
+         lat AS pipelines_status_realtime_pipeline_latency
+  FROM latest CROSS JOIN (SELECT unnest(range(1, 11)) AS step) s
+)
+"""
+
+INFERENCE_SET_BUILD_SQL = _INFERENCE_CTES + "SELECT * FROM inference"
+
+FORECAST_PUBLISH_SQL = _INFERENCE_CTES + 'SELECT "timestamp", cluster, pipelines_status_realtime_pipeline_latency FROM fc'
+
+FORECAST_ROWS_SQL = _INFERENCE_CTES + 'SELECT "timestamp", cluster, step, pipelines_status_realtime_pipeline_latency FROM fc'
+
+PROACTIVE_MIGRATION_SQL = _INFERENCE_CTES + ", " + PLACEMENT_CTES.replace("q AS (", "q_obs AS (", 1) + """
+, q AS (SELECT cluster, avg(pipelines_status_realtime_pipeline_latency) AS qos FROM fc GROUP BY cluster)
+, dd AS (
+  SELECT q.cluster, ws.display_name, ws.site_type, q.qos,
+    coalesce(CASE WHEN ws.site_type = 'edge' THEN q.qos > 0.2 WHEN ws.site_type = 'cloud' THEN q.qos < 0.045 END, false) AS migrate,
+    plan.next_site_id
+  FROM q JOIN ws ON q.cluster = ws.site_id JOIN svc ON svc.site_id = q.cluster JOIN plan ON plan.site_id = q.cluster
+)
+SELECT cluster, display_name, site_type, qos, migrate, CASE WHEN migrate THEN next_site_id END AS destination_site_id FROM dd
+"""
+
+_FEATURES = [c for c in _DOUBLES if c not in _NS]
+_TR_NB, _TR_FILL, _TR_WIN = _fill(_NS, "cluster", None, False)
+_ORDER_DESC = TELEMETRY_ORDER_SQL.replace("NULLS FIRST", "DESC NULLS LAST").replace(
+    '"timestamp", exported_at,', '"timestamp" DESC, exported_at DESC,')
+
+TRAINING_SET_BUILD_SQL = "WITH " + _CLEAN_TELEMETRY + f"""
+, feat AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "timestamp", cluster ORDER BY {_ORDER_DESC}) AS k
+                          FROM d) WHERE k = 1),
+f2 AS (
+  SELECT "timestamp", cluster, pipeline_id IS NULL AS idle, coalesce(pipeline_id, '0') AS pipeline_id,
+    {", ".join(f"CASE WHEN pipeline_id IS NULL THEN coalesce({c}, 0.0) ELSE {c} END AS {c}" for c in _FEATURES)},
+    CASE WHEN pipeline_id IS NULL THEN coalesce(pipelines_status_start_time, TIMESTAMPTZ '1970-01-01 00:00:00+00')
+         ELSE pipelines_status_start_time END AS pipelines_status_start_time
+  FROM feat
+), f3 AS (SELECT * FROM f2 WHERE {" AND ".join(f"{c} IS NOT NULL" for c in [*_FEATURES, "pipelines_status_start_time"])}),
+tgt AS (SELECT * FROM (SELECT "timestamp", cluster, {", ".join(_NS)},
+                              row_number() OVER (PARTITION BY "timestamp", cluster ORDER BY {TELEMETRY_ORDER_SQL}) AS k
+                       FROM d WHERE {_ANY_NS}) WHERE k = 1),
+j AS (
+  SELECT f3.*, tgt.node_cpu_usage, tgt.node_mem_usage,
+    CASE WHEN idle THEN 0.0 ELSE tgt.pipelines_server_cpu_usage END AS pipelines_server_cpu_usage,
+    CASE WHEN idle THEN 0.0 ELSE tgt.pipelines_server_mem_usage END AS pipelines_server_mem_usage,
+    row_number() OVER (PARTITION BY f3.cluster ORDER BY f3."timestamp") AS r
+  FROM f3 JOIN tgt ON f3."timestamp" = tgt."timestamp" AND f3.cluster = tgt.cluster
+), nb AS (SELECT *, {_TR_NB} FROM j {_TR_WIN}),
+filled AS (SELECT * EXCLUDE ({", ".join(_NS)}), {_TR_FILL} FROM nb),
+kept AS (SELECT * FROM filled WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _NS)}),
+lagged AS (
+  SELECT *, lag(pipelines_status_frame_count) OVER w AS pf, lag(pipelines_status_elapsed_time) OVER w AS pe
+  FROM kept WINDOW w AS (PARTITION BY cluster ORDER BY "timestamp")
+), out AS (
+  SELECT *,
+    CASE WHEN pe IS NULL THEN 0.0 WHEN pipelines_status_elapsed_time - pe <> 0
+         THEN (pipelines_status_frame_count - pf) / (pipelines_status_elapsed_time - pe) ELSE 0.0 END AS fps_new,
+    least(greatest(pipelines_status_realtime_pipeline_latency, 0.0), 1.0) AS lat
+  FROM lagged
+)
+SELECT "timestamp", cluster, pipeline_id, pipelines_status_avg_fps, pipelines_status_avg_pipeline_latency,
+  pipelines_status_count_pipeline_latency, pipelines_status_elapsed_time, pipelines_status_frame_count,
+  lat AS pipelines_status_realtime_pipeline_latency, pipelines_status_start_time, pipelines_status_sum_pipeline_latency,
+  fps_new AS pipelines_status_idelta_fps, {", ".join(_NS)},
+  CASE WHEN pipelines_status_avg_fps < 20 OR pipelines_status_avg_fps > 30 OR lat < 0.001 OR lat > 0.2 THEN 0.0
+       ELSE 0.5 * (pipelines_status_avg_fps - 20) / 10 + 0.5 * (1 - (lat - 0.001) / 0.199) END AS "QoS"
+FROM out
+"""

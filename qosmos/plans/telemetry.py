@@ -202,7 +202,7 @@ SELECT "timestamp", cluster, pipeline_id, source_file,
 FROM p
 """
 
-_PLACEMENT_CTES = """
+PLACEMENT_CTES = """
 q AS (
   SELECT coalesce(cluster, 'no_cluster') AS cluster, avg(pipelines_status_realtime_pipeline_latency) AS qos
   FROM telemetry
@@ -229,22 +229,22 @@ plan AS (
 )
 """
 
-JOIN_PLACEMENTS_SQL = "WITH " + _PLACEMENT_CTES + """
+JOIN_PLACEMENTS_SQL = "WITH " + PLACEMENT_CTES + """
 SELECT q.cluster, ws.display_name, ws.site_type, ws.position, svc.service_id, q.qos
 FROM q JOIN ws ON q.cluster = ws.site_id JOIN svc ON svc.site_id = q.cluster
 """
 
-MIGRATION_PLAN_SQL = "WITH " + _PLACEMENT_CTES + """
+MIGRATION_PLAN_SQL = "WITH " + PLACEMENT_CTES + """
 SELECT site_id, position, next_site_id, next_display_name FROM plan
 """
 
-MIGRATION_RULE_SQL = "WITH " + _PLACEMENT_CTES + """
+MIGRATION_RULE_SQL = "WITH " + PLACEMENT_CTES + """
 SELECT q.cluster, s.site_type, q.qos,
   CASE WHEN s.site_type = 'edge' THEN q.qos > 0.2 WHEN s.site_type = 'cloud' THEN q.qos < 0.045 ELSE false END AS migrate
 FROM q LEFT JOIN sites s ON s.site_id = q.cluster
 """
 
-REACTIVE_MIGRATION_SQL = "WITH " + _PLACEMENT_CTES + """
+REACTIVE_MIGRATION_SQL = "WITH " + PLACEMENT_CTES + """
 , d AS (
   SELECT q.cluster, ws.display_name, ws.site_type, q.qos,
     coalesce(CASE WHEN ws.site_type = 'edge' THEN q.qos > 0.2 WHEN ws.site_type = 'cloud' THEN q.qos < 0.045 END, false) AS migrate,
@@ -346,3 +346,43 @@ SELECT cluster, position, first_ts, to_timestamp(nf) AS new_first_ts, to_timesta
        (nf - epoch(first_ts))::BIGINT AS offset_s
 FROM n
 """
+
+_NS = ["node_cpu_usage", "node_mem_usage", "pipelines_server_cpu_usage", "pipelines_server_mem_usage"]
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN isnan({c}) OR CAST({c} AS VARCHAR) ILIKE '%nan' THEN NULL ELSE {c} END"
+
+
+def _interpolation_sql(backfill: bool) -> str:
+    cols = ", ".join(f"{_clean(c)} AS {c}" for c in _NS)
+    any_ns = " OR ".join(f"{c} IS NOT NULL" for c in _NS)
+    nb = []
+    for c in _NS:
+        nb.append(f"last_value(CASE WHEN {c} IS NOT NULL THEN r END IGNORE NULLS) OVER up AS pr_{c}")
+        nb.append(f"last_value({c} IGNORE NULLS) OVER up AS pv_{c}")
+        nb.append(f"first_value(CASE WHEN {c} IS NOT NULL THEN r END IGNORE NULLS) OVER dn AS nr_{c}")
+        nb.append(f"first_value({c} IGNORE NULLS) OVER dn AS nv_{c}")
+    fills = []
+    for c in _NS:
+        e = (f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN pv_{c} IS NOT NULL AND nv_{c} IS NOT NULL "
+             f"THEN pv_{c} + (nv_{c} - pv_{c}) * (r - pr_{c}) / (nr_{c} - pr_{c}) WHEN pv_{c} IS NOT NULL THEN pv_{c}")
+        e += f" WHEN nv_{c} IS NOT NULL THEN nv_{c} END" if backfill else " END"
+        fills.append(f"{e} AS {c}")
+    keep = "" if backfill else " WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in _NS)
+    return f"""
+WITH d AS (
+  SELECT * REPLACE ({cols}) FROM telemetry WHERE pipeline_id IS NULL AND cluster IS NOT NULL
+), t AS (
+  SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY {TELEMETRY_ORDER_SQL}) AS r FROM d WHERE {any_ns}
+), n AS (
+  SELECT *, {", ".join(nb)} FROM t
+  WINDOW up AS (PARTITION BY cluster ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         dn AS (PARTITION BY cluster ORDER BY r ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+), f AS (SELECT "timestamp", cluster, exported_at, source_file, {", ".join(fills)} FROM n)
+SELECT * FROM f{keep}
+"""
+
+
+INTERPOLATE_FORWARD_SQL = _interpolation_sql(backfill=False)
+INTERPOLATE_FILL_SQL = _interpolation_sql(backfill=True)

@@ -4,6 +4,7 @@ import pytest
 
 from qosmos.plans import exports as X
 from qosmos.plans import load as L
+from qosmos.plans import pipelines as P
 from qosmos.plans import samples as S
 from qosmos.plans import telemetry as T
 from qosmos.plans import tracking as K
@@ -69,6 +70,13 @@ CASES = {
     "query_server_cpu": (S.query_server_cpu, S.QUERY_SERVER_CPU_SQL),
     "query_server_mem": (S.query_server_mem, S.QUERY_SERVER_MEM_SQL),
     "query_node_mem": (S.query_node_mem, S.QUERY_NODE_MEM_SQL),
+    "interpolate_forward": (T.interpolate_forward, T.INTERPOLATE_FORWARD_SQL),
+    "interpolate_fill": (T.interpolate_fill, T.INTERPOLATE_FILL_SQL),
+    "inference_set_build": (P.inference_set_build, P.INFERENCE_SET_BUILD_SQL),
+    "forecast_publish": (P.forecast_publish, P.FORECAST_PUBLISH_SQL),
+    "forecast_rows": (P.forecast_rows, P.FORECAST_ROWS_SQL),
+    "proactive_migration": (P.proactive_migration, P.PROACTIVE_MIGRATION_SQL),
+    "training_set_build": (P.training_set_build, P.TRAINING_SET_BUILD_SQL),
 }
 
 
