@@ -23,9 +23,9 @@ from qosmos.schema import (
 )
 
 
-def hour_block(ts: str = TS) -> Column:
-    """Default series block: the hour of the timestamp (monotone in time order)."""
-    return F.date_trunc("hour", F.col(ts))
+def time_block(ts: str = TS) -> Column:
+    """Default series block: the minute of the timestamp (monotone in time order)."""
+    return seq.time_block(ts)
 
 
 def coerce_latency(df: DataFrame, latency: str = LATENCY) -> DataFrame:
@@ -128,7 +128,7 @@ def interpolate_series(
     spread over many tasks.
     """
     order = order if order is not None else telemetry_order(df)
-    block = block if block is not None else hour_block()
+    block = block if block is not None else time_block()
     d = seq.scan(df, keys, order, block, fill=cols)
     d = d.withColumns({c: seq.interpolated(c, backfill=backfill) for c in cols})
     if drop_incomplete and not backfill:
@@ -161,7 +161,7 @@ def frame_rate(df: DataFrame, keys: Sequence[str] = (CLUSTER, PIPELINE_ID)) -> D
     """
     rows = df.filter(F.col(PIPELINE_ID).isNotNull() & F.col(CLUSTER).isNotNull())
     rows = nans_to_nulls(rows, [FRAMES, ELAPSED])
-    d = seq.scan(rows, keys, telemetry_order(rows), hour_block(), lag=[FRAMES, ELAPSED])
+    d = seq.scan(rows, keys, telemetry_order(rows), time_block(), lag=[FRAMES, ELAPSED])
     df_ = F.col(FRAMES) - F.col(f"_prev_{FRAMES}")
     de = F.col(ELAPSED) - F.col(f"_prev_{ELAPSED}")
     fps = F.coalesce(F.when(de != 0, df_ / de), F.lit(0.0))

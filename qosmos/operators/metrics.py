@@ -95,7 +95,7 @@ def metric_align(samples: DataFrame, start: dt.datetime = GRID_START, end: dt.da
     d = clean_samples(samples)
     # Keep the samples that can reach the grid: valid at some instant in [start, end].
     d = d.filter((_us(F.col("ts")) > F.lit(s0 - lb)) & (_us(F.col("ts")) <= F.lit(s1)))
-    d = seq.scan(d, SERIES, [F.col("ts").asc()], F.date_trunc("hour", "ts"), lead=["ts"])
+    d = seq.scan(d, SERIES, [F.col("ts").asc()], seq.time_block("ts"), lead=["ts"])
     t_us = _us(F.col("ts"))
     until = F.when(F.col("_next_exists"), F.least(_us(F.col("_next_ts")), t_us + F.lit(lb))).otherwise(t_us + F.lit(lb))
     k_lo = F.greatest(_ceil_div(t_us - F.lit(s0), step), F.lit(0))
@@ -121,7 +121,7 @@ def metric_rate(samples: DataFrame, start: dt.datetime = GRID_START, end: dt.dat
     d = samples.filter(F.col("name").endswith("_total")) if counters_only else samples
     d = clean_samples(d)
     d = d.filter((_us(F.col("ts")) > F.lit(s0 - rg)) & (_us(F.col("ts")) <= F.lit(s1)))
-    d = seq.scan(d, SERIES, [F.col("ts").asc()], F.date_trunc("hour", "ts"), lag=["ts", "value"])
+    d = seq.scan(d, SERIES, [F.col("ts").asc()], seq.time_block("ts"), lag=["ts", "value"])
     t_us = _us(F.col("ts"))
     delta = F.when(F.col("_prev_exists"),
                    F.when(F.col("value") >= F.col("_prev_value"), F.col("value") - F.col("_prev_value"))

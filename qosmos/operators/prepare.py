@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from qosmos.functions.scalar import clip, nans_to_nulls, qos_score, telemetry_order_struct
 from qosmos.operators import sequence as seq
 from qosmos.operators.aggregate import bucket_start
-from qosmos.operators.clean import dedup_ordered, gate_complete_report, hour_block, is_telemetry_row
+from qosmos.operators.clean import dedup_ordered, gate_complete_report, time_block, is_telemetry_row
 from qosmos.sources.tables import materialize
 from qosmos.schema import (
     CLUSTER,
@@ -71,7 +71,7 @@ def training_set(telemetry: DataFrame) -> DataFrame:
     # (4) Interpolate node/server gaps per cluster by position; rows before a column's
     # first value stay NULL and drop, so the kept rows are the positions from the
     # greatest first position on. One scan also yields each row's predecessor.
-    j = seq.scan(j, [CLUSTER], [F.col(TS).asc()], hour_block(), fill=NODE_SERVER, lag=[FRAMES, ELAPSED])
+    j = seq.scan(j, [CLUSTER], [F.col(TS).asc()], time_block(), fill=NODE_SERVER, lag=[FRAMES, ELAPSED])
     j = j.withColumns({c: seq.interpolated(c) for c in NODE_SERVER})
     ok = F.lit(True)
     for c in NODE_SERVER:
@@ -105,7 +105,7 @@ def inference_rows(telemetry: DataFrame) -> DataFrame:
     pipes = d.filter(F.col(PIPELINE_ID).isNotNull()).drop(*NODE_SERVER)
     nodes = first_telemetry_per_key(d)
     j = pipes.join(nodes, [TS, CLUSTER], "left")
-    j = seq.scan(j, [CLUSTER], [F.col(TS).asc(), F.col(PIPELINE_ID).asc()], hour_block(), fill=NODE_SERVER)
+    j = seq.scan(j, [CLUSTER], [F.col(TS).asc(), F.col(PIPELINE_ID).asc()], time_block(), fill=NODE_SERVER)
     j = j.withColumns({c: seq.interpolated(c, backfill=True) for c in NODE_SERVER})
     return seq.drop_scan_columns(j)
 
@@ -207,7 +207,7 @@ def apply_cluster_minmax(buckets: DataFrame, params: DataFrame, require: bool =
 
 def cluster_windows(scaled: DataFrame, seq_len: int = 10, train_frac: float = 0.8) -> DataFrame:
     """Windows of ``seq_len`` buckets per cluster with the next bucket's QoS as target."""
-    d = seq.with_position(scaled, [CLUSTER], [F.col("bucket").asc()], F.date_trunc("hour", "bucket"), length=True)
+    d = seq.with_position(scaled, [CLUSTER], [F.col("bucket").asc()], seq.time_block("bucket"), length=True)
     w = seq.sliding_windows(d, [CLUSTER], seq_len + 1, ["bucket", *LSTM_VALUES, "_n"], start="window")
     w = w.withColumn("_n", F.element_at("_w", 1)["_n"])
     cut = F.floor((F.col("_n") - F.lit(seq_len)).cast("double") * F.lit(train_frac))

@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 BLOCK = "_blk"
 RN = "_rn"
 
+# Default block widths. A minute of one cluster's telemetry stays a few GB even when that
+# cluster holds a third of 100 TB over a week, while a week of minutes keeps the per-block
+# summary at about ten thousand rows per series.
+TIME_BLOCK_SECONDS = 60
+DATE_BLOCK = "day"
+
+
+def time_block(ts: str | Column, seconds: int = TIME_BLOCK_SECONDS) -> Column:
+    """Block of a timestamp: epoch-aligned intervals of ``seconds`` (monotone in time)."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(col) / F.lit(seconds * 1_000_000))
+
 
 def _key_window(keys: Sequence[str]):
     return Window.partitionBy(*keys) if keys else Window.partitionBy()

@@ -22,7 +22,7 @@ DATE = "date"
 
 def positions(df: DataFrame, key: str = KEY, date: str = DATE) -> DataFrame:
     """Adds ``_rn`` (0-based position by date) and ``_n`` (series length) to every row."""
-    return seq.with_position(df, [key], [F.col(date).asc()], F.date_trunc("month", F.col(date)),
+    return seq.with_position(df, [key], [F.col(date).asc()], F.date_trunc(seq.DATE_BLOCK, F.col(date)),
                              length=True).drop(seq.BLOCK)
 
 
