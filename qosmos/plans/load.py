@@ -306,3 +306,74 @@ def _scale_sql(kind: str) -> str:
 
 SCALE_MINMAX_SQL = _scale_sql("minmax")
 SCALE_STANDARD_SQL = _scale_sql("standard")
+
+WINDOWS_NEXT_SQL = """
+WITH b AS (
+  SELECT series_id, (row_number() OVER w - 1)::BIGINT AS "window", count(*) OVER (PARTITION BY series_id) AS n,
+    count(*) OVER (w ROWS BETWEEN CURRENT ROW AND 10 FOLLOWING) AS r11,
+    lead(date, 10) OVER w AS target_date,
+    list([hufl, hull, mufl, mull, lufl, lull]) OVER (w ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS x,
+    lead(ot, 10) OVER w AS y
+  FROM load_series WINDOW w AS (PARTITION BY series_id ORDER BY date)
+)
+SELECT series_id, "window", target_date, x, y,
+       CASE WHEN "window" < floor((n - 10) * 0.8::DOUBLE) THEN 'train' ELSE 'validation' END AS split
+FROM b WHERE r11 = 11
+"""
+
+_SEQ_X = """
+b AS (
+  SELECT series_id, (row_number() OVER w - 1)::BIGINT AS start,
+    count(*) OVER (w ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS r13,
+    list(ot) OVER (w ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS x
+  FROM load_series WINDOW w AS (PARTITION BY series_id ORDER BY date)
+), xw AS (SELECT series_id, start, x FROM b WHERE r13 = 13)
+"""
+
+PATCHIFY_SQL = "WITH " + _SEQ_X + """
+SELECT series_id, start, 0 AS patch, list_slice(x || list_transform(range(8), lambda i: x[10]), 1, 16) AS "values"
+FROM xw
+"""
+
+NORMALIZE_WINDOW_SQL = "WITH " + _SEQ_X + """
+, ok AS (SELECT * FROM xw WHERE list_count(x) = 10),
+st AS (SELECT *, list_avg(x) AS centre, sqrt(list_aggregate(x, 'var_pop') + 1e-5) AS scale FROM ok)
+SELECT series_id, start, list_transform(x, lambda v: (v - centre) / scale) AS x_norm, centre, scale FROM st
+"""
+
+
+def _trend(p: int) -> str:
+    k = 2 * p + 1
+    return (f"(sum(ot) OVER (w ROWS BETWEEN {p} PRECEDING AND {p} FOLLOWING) "
+            f"+ greatest({p} - r, 0) * fv + ({k} - count(*) OVER (w ROWS BETWEEN {p} PRECEDING AND {p} FOLLOWING) "
+            f"- greatest({p} - r, 0)) * lv) / {k}.0")
+
+
+DECOMPOSE_MULTI_SQL = f"""
+WITH b AS (
+  SELECT series_id, date, ot, row_number() OVER (PARTITION BY series_id ORDER BY date) - 1 AS r,
+    first_value(ot) OVER (PARTITION BY series_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS fv,
+    last_value(ot) OVER (PARTITION BY series_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS lv
+  FROM load_series WHERE ot IS NOT NULL
+), t AS (
+  SELECT series_id, date, ot AS x, ({_trend(6)} + {_trend(12)} + {_trend(24)}) / 3.0 AS trend
+  FROM b WINDOW w AS (PARTITION BY series_id ORDER BY date)
+)
+SELECT series_id, date, x, trend, x - trend AS seasonal FROM t
+"""
+
+TOP_PERIODS_SQL = """
+WITH x AS (
+  SELECT series_id, ot AS v, row_number() OVER (PARTITION BY series_id ORDER BY date) - 1 AS t,
+         count(*) OVER (PARTITION BY series_id) AS n
+  FROM load_series WHERE ot IS NOT NULL
+), r AS (
+  SELECT a.series_id, (b.t - a.t + a.n) % a.n AS lag, sum(a.v * b.v) AS corr, any_value(a.n) AS n
+  FROM x a JOIN x b ON a.series_id = b.series_id GROUP BY a.series_id, (b.t - a.t + a.n) % a.n
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY corr DESC, lag) AS rank,
+         greatest(floor(ln(n)), 1) AS kk FROM r
+), top AS (SELECT *, exp(corr - max(corr) OVER (PARTITION BY series_id)) AS e FROM k WHERE rank <= kk)
+SELECT series_id, rank::INTEGER AS rank, lag::BIGINT AS lag, corr, e / sum(e) OVER (PARTITION BY series_id) AS weight
+FROM top
+"""

@@ -238,3 +238,40 @@ SELECT "timestamp", cluster, pipeline_id, pipelines_status_avg_fps, pipelines_st
        ELSE 0.5 * (pipelines_status_avg_fps - 20) / 10 + 0.5 * (1 - (lat - 0.001) / 0.199) END AS "QoS"
 FROM out
 """
+
+ARCHIVE_APPEND_SQL = """
+WITH c AS (SELECT max(exported_at) - INTERVAL 24 HOUR AS cut FROM telemetry)
+SELECT * EXCLUDE (k) FROM (
+  SELECT t.*, row_number() OVER (PARTITION BY "timestamp", cluster, pipeline_id
+    ORDER BY t.exported_at > c.cut, exported_at, source_file NULLS FIRST, """ + TELEMETRY_ORDER_SQL.split(
+    "source_file NULLS FIRST, ", 1)[1] + """) AS k
+  FROM telemetry t CROSS JOIN c
+) WHERE k = 1
+"""
+
+_STREAM_ROWS = """
+rows AS (
+  SELECT "timestamp", coalesce(cluster, 'no_cluster') AS cluster, pipelines_status_realtime_pipeline_latency AS l
+  FROM telemetry
+  WHERE NOT (isnan(pipelines_status_realtime_pipeline_latency)
+             OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan')
+)
+"""
+
+STREAM_QOS_TUMBLING_SQL = "WITH " + _STREAM_ROWS + """
+SELECT to_timestamp(floor(epoch("timestamp") / 300) * 300) AS window_start, cluster, avg(l) AS avg, max(l) AS max,
+       count(*) AS n
+FROM rows GROUP BY 1, 2
+"""
+
+STREAM_FORECAST_SQL = """
+WITH a AS (
+  SELECT cluster, "timestamp",
+    avg(CASE WHEN isnan(pipelines_status_realtime_pipeline_latency)
+             OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan' THEN NULL
+             ELSE pipelines_status_realtime_pipeline_latency END) AS l
+  FROM telemetry WHERE cluster IS NOT NULL GROUP BY 1, 2
+), latest AS (SELECT cluster, arg_max(l, "timestamp") AS l, max("timestamp") AS ts FROM a WHERE l IS NOT NULL GROUP BY 1)
+SELECT (epoch(ts)::BIGINT + 30 * s.step)::BIGINT AS "timestamp", cluster, l AS pipelines_status_realtime_pipeline_latency
+FROM latest CROSS JOIN (SELECT unnest(range(1, 11)) AS step) s
+"""

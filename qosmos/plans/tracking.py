@@ -267,3 +267,18 @@ plan AS (
 SELECT run_id, idx, cluster, display_name, site_type, qos, migrate, CASE WHEN migrate THEN next_site_id END AS destination_site_id
 FROM d
 """
+
+METRICS_ENCODE_SQL = """
+WITH s AS (
+  SELECT coalesce(cluster, 'no_cluster') AS cluster, avg(pipelines_status_realtime_pipeline_latency) AS a,
+         max(pipelines_status_realtime_pipeline_latency) AS m
+  FROM telemetry
+  WHERE NOT (isnan(pipelines_status_realtime_pipeline_latency)
+             OR CAST(pipelines_status_realtime_pipeline_latency AS VARCHAR) ILIKE '%nan')
+  GROUP BY 1
+), r AS (SELECT *, (row_number() OVER (ORDER BY cluster) - 1)::VARCHAR AS i FROM s)
+SELECT map_from_entries(list({'k': 'cluster_' || i, 'v': cluster}) || [{'k': 'last_stage_completed', 'v': 'qos-upload'}])
+         AS params,
+       map_from_entries(list({'k': 'avg_qos_' || i, 'v': a}) || list({'k': 'max_qos_' || i, 'v': m})) AS metrics
+FROM r
+"""

@@ -77,6 +77,13 @@ CASES = {
     "forecast_rows": (P.forecast_rows, P.FORECAST_ROWS_SQL),
     "proactive_migration": (P.proactive_migration, P.PROACTIVE_MIGRATION_SQL),
     "training_set_build": (P.training_set_build, P.TRAINING_SET_BUILD_SQL),
+    "windows_next": (L.windows_next, L.WINDOWS_NEXT_SQL),
+    "patchify": (L.patchify, L.PATCHIFY_SQL),
+    "normalize_window": (L.normalize_window, L.NORMALIZE_WINDOW_SQL),
+    "decompose_multi": (L.decompose_multi, L.DECOMPOSE_MULTI_SQL),
+    "top_periods": (L.top_periods, L.TOP_PERIODS_SQL),
+    "metrics_encode": (K.metrics_encode, K.METRICS_ENCODE_SQL),
+    "archive_append": (P.archive_append, P.ARCHIVE_APPEND_SQL),
 }
 
 

@@ -292,3 +292,19 @@ def test_dedup_keeps_one_row_per_key(spark, keep):
         assert got == {"c1": 2.0, None: 6.0}
     else:
         assert math.isnan(got["c1"]) and got[None] == 5.0
+
+
+def test_placement_walk_moves_once_per_window_and_follows_the_plan():
+    w = [dt.datetime(2026, 3, 2, 0, 5 * i) for i in range(5)]
+    plan = {"e1": "c1", "c1": "e2", "e2": "e1"}
+    types = {"e1": "edge", "c1": "cloud", "e2": "edge"}
+    rows = [
+        (w[0], "e1", 0.30), (w[0], "c1", 0.01),   # edge too slow: move to c1 from the next window
+        (w[1], "c1", 0.10), (w[1], "e1", 0.90),   # c1 fine; e1 no longer judged
+        (w[2], "e2", 0.50),                        # current site c1 has no rows: stay
+        (w[3], "c1", 0.02),                        # cloud too fast: move to e2
+        (w[4], "e2", 0.20),                        # edge at the limit: stay
+    ]
+    moves, site = sj.placement_walk(rows, "e1", plan, types)
+    assert [(m[0], m[1], m[2]) for m in moves] == [(w[0], "e1", "c1"), (w[3], "c1", "e2")]
+    assert site == "e2"
