@@ -83,7 +83,7 @@ l AS (SELECT *, lag(value) OVER (PARTITION BY name, lk, t ORDER BY ts) AS pv FRO
 r AS (
   SELECT t AS ts, name, any_value(labels) AS labels,
     CASE WHEN count(*) >= 2 THEN sum(CASE WHEN pv IS NULL THEN 0 WHEN value >= pv THEN value - pv ELSE value END)
-         / (epoch(max(l.ts)) - epoch(min(l.ts))) END AS rate
+         / ((epoch_us(max(l.ts)) - epoch_us(min(l.ts))) / 1000000.0) END AS rate
   FROM l GROUP BY t, name, lk
 )
 """

@@ -116,11 +116,13 @@ def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 
 def stream_qos_tumbling(spark: SparkSession, landing: str, work: str, schema: StructType, files_per_batch: int = 50,
-                        delay: str = "3 hours", available_now: bool = True):
+                        delay: str = "7 days", available_now: bool = True):
     """Per-cluster latency over five-minute windows, kept current as files land.
 
     Update mode rewrites a window while rows for it can still arrive; after the
     watermark passes it the window is final. ``read_latest`` gives the current table.
+    The watermark only bounds state here (one row per open window and cluster), so it
+    is set wide enough to admit rows exported days late.
     """
     s = telemetry_stream(spark, landing, schema, files_per_batch)
     return write_batches(qos_tumbling(s, delay=delay), os.path.join(work, "out"), os.path.join(work, "checkpoint"),
