@@ -42,32 +42,12 @@ def training_set(telemetry: DataFrame) -> DataFrame:
     d = nans_to_nulls(telemetry).filter(F.col(CLUSTER).isNotNull())
     order_cols = d.columns
     # (1) Feature rows: every row without its node/server columns, last per key.
-    feat = dedup_ordered(d, keep="last").select(*FEATURE_COLUMNS)
-    idle = F.col(PIPELINE_ID).isNull()
-    fills = {}
-    for c in FEATURE_COLUMNS:
-        if c in (TS, CLUSTER):
-            continue
-        if c == PIPELINE_ID:
-            fills[c] = F.coalesce(F.col(c), F.lit("0"))
-        elif c == START_TIME:
-            fills[c] = F.when(idle, F.coalesce(F.col(c), F.timestamp_seconds(F.lit(0)))).otherwise(F.col(c))
-        else:
-            fills[c] = F.when(idle, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c))
-    feat = feat.withColumn("_idle", idle).withColumns(fills)
-    complete = F.lit(True)
-    for c in FEATURE_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    feat = feat.filter(complete)
+    feat = fill_idle(dedup_ordered(d, keep="last").select(*FEATURE_COLUMNS))
     # (2) Target rows: rows with any node/server value, first per key.
     tgt_rows = d.filter(is_telemetry_row())
     tgt = dedup_ordered(tgt_rows.select(*order_cols), keep="first").select(TS, CLUSTER, *NODE_SERVER)
     # (3) Inner join on the key; idle keys carry no server load.
-    j = feat.join(tgt, [TS, CLUSTER])
-    j = j.withColumns({
-        "pipelines_server_cpu_usage": F.when(F.col("_idle"), F.lit(0.0)).otherwise(F.col("pipelines_server_cpu_usage")),
-        "pipelines_server_mem_usage": F.when(F.col("_idle"), F.lit(0.0)).otherwise(F.col("pipelines_server_mem_usage")),
-    }).drop("_idle")
+    j = zero_idle_servers(feat.join(tgt, [TS, CLUSTER]))
     # (4) Interpolate node/server gaps per cluster by position; rows before a column's
     # first value stay NULL and drop, so the kept rows are the positions from the
     # greatest first position on. One scan also yields each row's predecessor.
@@ -90,6 +70,35 @@ def training_set(telemetry: DataFrame) -> DataFrame:
     return j.select(*TRAINING_COLUMNS)
 
 
+def fill_idle(feat: DataFrame) -> DataFrame:
+    """Rows without a pipeline are idle: their numbers become 0, start time the epoch and
+    the id '0'; an ``_idle`` flag records it. Rows still holding a NULL drop."""
+    idle = F.col(PIPELINE_ID).isNull()
+    fills = {}
+    for c in FEATURE_COLUMNS:
+        if c in (TS, CLUSTER):
+            continue
+        if c == PIPELINE_ID:
+            fills[c] = F.coalesce(F.col(c), F.lit("0"))
+        elif c == START_TIME:
+            fills[c] = F.when(idle, F.coalesce(F.col(c), F.timestamp_seconds(F.lit(0)))).otherwise(F.col(c))
+        else:
+            fills[c] = F.when(idle, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c))
+    out = feat.withColumn("_idle", idle).withColumns(fills)
+    complete = F.lit(True)
+    for c in FEATURE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    return out.filter(complete)
+
+
+def zero_idle_servers(joined: DataFrame) -> DataFrame:
+    """On idle keys (flagged by ``fill_idle``) the pipeline server carries no load."""
+    return joined.withColumns({
+        c: F.when(F.col("_idle"), F.lit(0.0)).otherwise(F.col(c))
+        for c in ("pipelines_server_cpu_usage", "pipelines_server_mem_usage")
+    }).drop("_idle")
+
+
 def first_telemetry_per_key(rows: DataFrame) -> DataFrame:
     """Node/server values of the first telemetry row of each (timestamp, cluster)."""
     t = rows.filter(is_telemetry_row())

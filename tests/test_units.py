@@ -308,3 +308,51 @@ def test_placement_walk_moves_once_per_window_and_follows_the_plan():
     moves, site = sj.placement_walk(rows, "e1", plan, types)
     assert [(m[0], m[1], m[2]) for m in moves] == [(w[0], "e1", "c1"), (w[3], "c1", "e2")]
     assert site == "e2"
+
+
+def test_params_roundtrip_and_missing_key_fails(spark):
+    from qosmos.sources import sinks
+
+    work = tempfile.mkdtemp(prefix="qosmos-params-")
+    params = spark.createDataFrame([("a", 0.0, 2.0), ("b", 1.0, 1.0)], "cluster string, lo double, hi double")
+    sinks.save_params(params, os.path.join(work, "p"))
+    keys = spark.createDataFrame([("a",), ("b",), ("a",)], "cluster string")
+    back = sinks.load_params(spark, os.path.join(work, "p"), keys, "cluster").orderBy("cluster").collect()
+    assert [(r["cluster"], r["lo"], r["hi"]) for r in back] == [("a", 0.0, 2.0), ("b", 1.0, 1.0)]
+    missing = spark.createDataFrame([("a",), ("zz",)], "cluster string")
+    with pytest.raises(Exception, match="no stored parameters"):
+        sinks.load_params(spark, os.path.join(work, "p"), missing, "cluster").collect()
+
+
+def test_union_sorted_fills_missing_columns(spark):
+    from qosmos.sources import sinks
+
+    a = spark.createDataFrame([(2, "x")], "timestamp int, a string")
+    b = spark.createDataFrame([(1, 5.0)], "timestamp int, b double")
+    out = sinks.union_sorted([a, b]).collect()
+    assert [(r["timestamp"], r["a"], r["b"]) for r in out] == [(1, None, 5.0), (2, "x", None)]
+
+
+def test_archive_refuses_batches_that_do_not_advance_or_differ(spark):
+    old = telemetry(spark, [node_row(i, 1.0) for i in range(5)])
+    same_time = telemetry(spark, [dict(node_row(4, 9.0), source_file="new")])
+    with pytest.raises(prepare.ArchiveRefused):
+        prepare.check_advances(old, same_time)
+    with pytest.raises(prepare.ArchiveRefused):
+        prepare.check_advances(old, same_time.limit(0))
+    with pytest.raises(prepare.ArchiveRefused):
+        prepare.archive_merge(old, same_time.drop("source_file"))
+    newer = telemetry(spark, [dict(node_row(4, 9.0), source_file="a"), dict(node_row(5, 2.0), source_file="a")])
+    prepare.check_advances(old, newer)
+    merged = prepare.archive_merge(old, newer).orderBy("timestamp").collect()
+    assert [r["node_cpu_usage"] for r in merged] == [1.0, 1.0, 1.0, 1.0, 1.0, 2.0]  # archived row wins
+
+
+def test_archive_append_writes_versions(spark):
+    work = tempfile.mkdtemp(prefix="qosmos-archive-")
+    first = telemetry(spark, [node_row(i, 1.0) for i in range(3)])
+    prepare.archive_append(spark, os.path.join(work, "a"), first)
+    out = prepare.archive_append(spark, os.path.join(work, "a"), telemetry(spark, [node_row(7, 3.0)]))
+    assert out.count() == 4
+    with pytest.raises(prepare.ArchiveRefused):
+        prepare.archive_append(spark, os.path.join(work, "a"), telemetry(spark, [node_row(1, 3.0)]))
