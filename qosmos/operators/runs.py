@@ -202,3 +202,45 @@ def pending_pairs(runs: DataFrame, experiment: str = VIDEO_EXPERIMENT, agg: str
     return d.select("run_id", idx.alias("idx"), F.col("_e")["value"].alias("cluster"), qos.alias("qos")).filter(
         F.col("qos").isNotNull()
     )
+
+
+def _merge_maps(runs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Applies per-run (params, metrics) additions; new keys win over old ones."""
+    u = updates.select("run_id", F.col("params").alias("_np"), F.col("metrics").alias("_nm"))
+    d = runs.join(u, "run_id", "left")
+
+    def merged(old, new):
+        return F.when(F.col(new).isNull(), F.col(old)).otherwise(
+            F.map_from_entries(F.concat(
+                F.filter(F.map_entries(F.col(old)), lambda e: ~F.array_contains(F.map_keys(F.col(new)), e["key"])),
+                F.map_entries(F.col(new)))))
+    return d.select(*[merged("params", "_np").alias("params") if c == "params"
+                      else merged("metrics", "_nm").alias("metrics") if c == "metrics" else F.col(c)
+                      for c in runs.columns])
+
+
+def log_upload(runs: DataFrame, upload: DataFrame) -> DataFrame:
+    """The run table after logging an upload: ``cluster_{idx}`` params, ``avg_qos_{idx}`` and
+    ``max_qos_{idx}`` metrics, and ``last_stage_completed = 'qos-upload'`` on its run."""
+    idx = F.col("idx").cast("string")
+    per_run = upload.groupBy("run_id").agg(
+        F.map_from_entries(F.concat(
+            F.collect_list(F.struct(F.concat(F.lit("cluster_"), idx).alias("k"), F.col("cluster").alias("v"))),
+            F.array(F.struct(F.lit("last_stage_completed").alias("k"), F.lit(UPLOAD_STAGE).alias("v"))),
+        )).alias("params"),
+        F.map_from_entries(F.concat(
+            F.collect_list(F.struct(F.concat(F.lit("avg_qos_"), idx).alias("k"), F.col("avg_qos").alias("v"))),
+            F.collect_list(F.struct(F.concat(F.lit("max_qos_"), idx).alias("k"), F.col("max_qos").alias("v"))),
+        )).alias("metrics"),
+    )
+    return _merge_maps(runs, per_run)
+
+
+def mark_analysed(runs: DataFrame, decided: DataFrame) -> DataFrame:
+    """The run table after marking each decided run with ``analysed = 'True'``."""
+    ids = decided.select("run_id").distinct().select(
+        "run_id",
+        F.create_map(F.lit("analysed"), F.lit("True")).alias("params"),
+        F.create_map().cast("map<string,double>").alias("metrics"),
+    )
+    return _merge_maps(runs, ids)

@@ -356,3 +356,24 @@ def test_archive_append_writes_versions(spark):
     assert out.count() == 4
     with pytest.raises(prepare.ArchiveRefused):
         prepare.archive_append(spark, os.path.join(work, "a"), telemetry(spark, [node_row(1, 3.0)]))
+
+
+def test_upload_and_analysed_marks_update_only_their_run(spark):
+    created = dt.datetime(2026, 3, 1)
+    rows = [("r1", "video-analytics", "edge-team", "FINISHED", created, created, {"app_name": "v"}, {"x": 1.0}),
+            ("r2", "video-analytics", "edge-team", "FINISHED", created, created, {"app_name": "w"}, {})]
+    df = spark.createDataFrame(rows, "run_id string, experiment string, run_name string, status string, "
+                                     "created timestamp, end_time timestamp, params map<string,string>, "
+                                     "metrics map<string,double>")
+    upload = spark.createDataFrame([("r1", 0, "c-a", 0.1, 0.3), ("r1", 1, "c-b", 0.2, 0.4)],
+                                   "run_id string, idx int, cluster string, avg_qos double, max_qos double")
+    logged = runs.log_upload(df, upload)
+    r1 = [r for r in logged.collect() if r["run_id"] == "r1"][0]
+    assert r1["params"] == {"app_name": "v", "cluster_0": "c-a", "cluster_1": "c-b", "last_stage_completed": "qos-upload"}
+    assert r1["metrics"] == {"x": 1.0, "avg_qos_0": 0.1, "avg_qos_1": 0.2, "max_qos_0": 0.3, "max_qos_1": 0.4}
+    pend = runs.runs_pending(logged).collect()
+    assert [r["run_id"] for r in pend] in (["r1"], ["r2"], [])
+    marked = runs.mark_analysed(logged, spark.createDataFrame([("r1",)], "run_id string"))
+    got = {r["run_id"]: r["params"] for r in marked.collect()}
+    assert got["r1"]["analysed"] == "True" and "analysed" not in got["r2"]
+    assert runs.runs_pending(marked.filter("run_id = 'r1'")).count() == 0
