@@ -228,23 +228,64 @@ def initial_site(sites: DataFrame, services: DataFrame, app: str = decide.DEFAUL
     return named.groupBy().agg(F.min(F.struct("deployed_at", "service_id", "site_id"))["site_id"].alias("site_id"))
 
 
+SITE_STATE_SCHEMA = "site string, last_window timestamp"
+
+
+def _site_state(spark: SparkSession, work: str, before: int | None, start: str | None):
+    prev = _latest_version(spark, os.path.join(work, "site"), before)
+    if prev is None:
+        return start, None
+    row = spark.read.schema(SITE_STATE_SCHEMA).parquet(prev).first()
+    return row["site"], row["last_window"]
+
+
+def _save_placement(spark: SparkSession, work: str, version: int, site, last_window, moves, out: str) -> None:
+    spark.createDataFrame([(site, last_window)], SITE_STATE_SCHEMA).write.mode("overwrite").parquet(
+        os.path.join(work, "site", f"v={version}"))
+    spark.createDataFrame(moves, "window_start timestamp, from_site string, to_site string, qos double").write.mode(
+        "overwrite").parquet(os.path.join(work, "moves", out))
+
+
 def placement_batch(windows: DataFrame, batch_id: int, spark: SparkSession, work: str,
                     plan: dict[str, str], types: dict[str, str], start: str | None) -> None:
-    """Applies the walk to one batch of finalised windows; the current site is versioned state.
+    """Applies the walk to one batch of finalised windows; the current site and the last
+    judged window are versioned state.
 
     The batch holds one row per finalised (window, cluster): aggregated, bounded by the
     number of clusters per window, and read on the driver because the walk is a single
     sequential state machine per app.
     """
-    state_dir = os.path.join(work, "site")
-    prev = _latest_version(spark, state_dir, batch_id)
-    site = start if prev is None else spark.read.parquet(prev).first()["site"]
+    site, last = _site_state(spark, work, batch_id, start)
     rows = [(r["window_start"], r["cluster"], r["avg"]) for r in windows.select("window_start", "cluster", "avg").collect()]
     moves, site = placement_walk(rows, site, plan, types)
-    spark.createDataFrame([(site,)], "site string").write.mode("overwrite").parquet(
-        os.path.join(state_dir, f"v={batch_id}"))
-    spark.createDataFrame(moves, "window_start timestamp, from_site string, to_site string, qos double").write.mode(
-        "overwrite").parquet(os.path.join(work, "moves", f"batch={batch_id}"))
+    last = max([last, *[r[0] for r in rows]], key=lambda t: (t is not None, t)) if rows else last
+    _save_placement(spark, work, batch_id, site, last, moves, f"batch={batch_id}")
+
+
+def flush_placement(spark: SparkSession, landing: str, work: str, schema: StructType, sites: DataFrame,
+                    services: DataFrame, app: str = decide.DEFAULT_APP) -> None:
+    """At the end of a bounded input: judges the windows after the last final one.
+
+    Those windows are still open in the stream's watermark; here they are aggregated in
+    batch from the landed files (only timestamps after the last judged window are read)
+    and walked from the saved site, so the moves cover the whole input.
+    """
+    plan = {r["site_id"]: r["next_site_id"] for r in decide.migration_plan(sites).select(
+        "site_id", "next_site_id").collect()}  # worker sites
+    types = {r["site_id"]: r["site_type"] for r in decide.worker_sites(sites).select("site_id", "site_type").collect()}
+    start_row = initial_site(sites, services, app).first()
+    version = _latest_version(spark, os.path.join(work, "site"))
+    last_id = -1 if version is None else int(version.rstrip("/").rsplit("=", 1)[1])
+    site, last = _site_state(spark, work, None, None if start_row is None else start_row["site_id"])
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+    windows = qos_tumbling(rows, delay="0 seconds")
+    if last is not None:
+        windows = windows.filter(F.col("window_start") > F.lit(last))
+    got = [(r["window_start"], r["cluster"], r["avg"]) for r in windows.select("window_start", "cluster", "avg").collect()]
+    moves, site = placement_walk(got, site, plan, types)
+    last = max([last, *[r[0] for r in got]], key=lambda t: (t is not None, t)) if got else last
+    # Stored as the next batch: a later run of the stream overwrites this provisional result.
+    _save_placement(spark, work, last_id + 1, site, last, moves, f"batch={last_id + 1}")
 
 
 def stream_placement(spark: SparkSession, landing: str, work: str, schema: StructType, sites: DataFrame,

@@ -377,3 +377,34 @@ def test_upload_and_analysed_marks_update_only_their_run(spark):
     got = {r["run_id"]: r["params"] for r in marked.collect()}
     assert got["r1"]["analysed"] == "True" and "analysed" not in got["r2"]
     assert runs.runs_pending(marked.filter("run_id = 'r1'")).count() == 0
+
+
+def test_stream_placement_with_end_of_input_flush(spark):
+    work = tempfile.mkdtemp(prefix="qosmos-place-")
+    # Made-up sites and services for the test.
+    sites = spark.createDataFrame(
+        [("e1", "E1", "Worker cluster a", "edge", 0), ("c1", "C1", "Worker cluster b", "cloud", 1),
+         ("m1", "M1", "Management cluster", "cloud", 2)],
+        "site_id string, display_name string, description string, site_type string, position int")
+    services = spark.createDataFrame(
+        [("s1", "video-analytics - E1", "e1", "video-analytics", dt.datetime(2026, 1, 1)),
+         ("s2", "video-analytics - C1", "c1", "video-analytics", dt.datetime(2026, 1, 2))],
+        "service_id string, name string, site_id string, app string, deployed_at timestamp")
+    rows = []
+    for i in range(30):
+        for cl, lat in (("e1", 0.3), ("c1", 0.04 if i >= 20 else 0.1)):
+            r = node_row(i, 1.0, cl)
+            r.update(pipeline_id="p", pipelines_status_realtime_pipeline_latency=lat)
+            rows.append(r)
+    df = telemetry(spark, rows)
+    landing = os.path.join(work, "landing")
+    _land(spark, df, landing, [F.col("timestamp") < T0 + dt.timedelta(minutes=7),
+                               F.col("timestamp") >= T0 + dt.timedelta(minutes=7)])
+    q = sj.stream_placement(spark, landing, work, df.schema, sites, services, files_per_batch=1)
+    q.awaitTermination()
+    sj.flush_placement(spark, landing, work, df.schema, sites, services)
+    moves = sorted(tuple(r) for r in sj.read_batches(spark, os.path.join(work, "moves"))
+                   .select("window_start", "from_site", "to_site").collect())
+    # e1 is too slow in its first window; c1 turns too fast in the first window whose
+    # mean drops below 0.045 (the 01:05 window still averages 0.076); no window follows.
+    assert moves == [(dt.datetime(2026, 3, 2, 0, 55), "e1", "c1"), (dt.datetime(2026, 3, 2, 1, 10), "c1", "e1")]
