@@ -82,23 +82,33 @@ def scan(
     w_lr = Window.partitionBy(*part).orderBy("_lr")
     cols = {}
     aggs = [F.count(F.lit(1)).alias("_cnt")]
+    # Block summaries use max/min and max_by/min_by on plain columns (not on structs), so
+    # they run as hash aggregations without sorting the rows.
+    post = {}
     for c in fill:
         tagged = F.when(F.col(c).isNotNull(), F.struct(F.col("_lr").alias("r"), F.col(c).alias("v")))
         cols[f"_ip_{c}"] = F.last(tagged, ignorenulls=True).over(w_up)
         cols[f"_in_{c}"] = F.last(tagged, ignorenulls=True).over(w_dn)
-        aggs.append(F.max(tagged).alias(f"_bl_{c}"))
-        aggs.append(F.min(tagged).alias(f"_bf_{c}"))
+        at = F.when(F.col(c).isNotNull(), F.col("_lr"))
+        aggs += [F.max(at).alias(f"_blr_{c}"), F.max_by(c, at).alias(f"_blv_{c}"),
+                 F.min(at).alias(f"_bfr_{c}"), F.min_by(c, at).alias(f"_bfv_{c}")]
+        post[f"_bl_{c}"] = F.when(F.col(f"_blr_{c}").isNotNull(), F.struct(
+            F.col(f"_blr_{c}").alias("r"), F.col(f"_blv_{c}").alias("v")))
+        post[f"_bf_{c}"] = F.when(F.col(f"_bfr_{c}").isNotNull(), F.struct(
+            F.col(f"_bfr_{c}").alias("r"), F.col(f"_bfv_{c}").alias("v")))
     if lag:
         row = F.struct(*[F.col(c).alias(c) for c in lag])
         cols["_ilag"] = F.lag(row).over(w_lr)
         cols["_ihas_prev"] = F.lag(F.lit(True)).over(w_lr)
-        aggs.append(F.max(F.struct(F.col("_lr").alias("r"), row.alias("row"))).alias("_blast"))
+        aggs += [F.max_by(c, "_lr").alias(f"_bll_{c}") for c in lag]
+        post["_blast"] = F.struct(F.struct(*[F.col(f"_bll_{c}").alias(c) for c in lag]).alias("row"))
     if lead:
         row = F.struct(*[F.col(c).alias(c) for c in lead])
         cols["_ilead"] = F.lead(row).over(w_lr)
         cols["_ihas_next"] = F.lead(F.lit(True)).over(w_lr)
-        aggs.append(F.min(F.struct(F.col("_lr").alias("r"), row.alias("row"))).alias("_bfirst"))
-    summary = d.groupBy(*part).agg(*aggs)
+        aggs += [F.min_by(c, "_lr").alias(f"_bfl_{c}") for c in lead]
+        post["_bfirst"] = F.struct(F.struct(*[F.col(f"_bfl_{c}").alias(c) for c in lead]).alias("row"))
+    summary = d.groupBy(*part).agg(*aggs).withColumns(post)
     d = d.withColumns(cols)
 
     wk = _key_window(keys).orderBy(BLOCK)
