@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,8 +44,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Uses a reliable checkpoint in the session's shared checkpoint folder, so a lost
     executor does not force recomputing the whole pipeline. Without such a folder the
-    plan is returned unchanged and recomputed where it is read.
+    result is persisted (memory, spilling to disk) and computed once; lost blocks are
+    then recomputed from lineage.
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
     return df.checkpoint(eager=True)
