@@ -9,8 +9,8 @@ from pyspark.sql.types import DoubleType, FloatType
 from qosmos.schema import TELEMETRY_COLUMNS
 
 
-
 def null_double() -> Column:
+    """A typed NULL double literal (built per call, so no Spark context is needed at import)."""
     return F.lit(None).cast("double")
 
 
