@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from qosmos.functions.scalar import clip, nans_to_nulls, qos_score, telemetry_order_struct
 from qosmos.operators import sequence as seq
 from qosmos.operators.aggregate import bucket_start
-from qosmos.operators.clean import dedup_ordered, gate_complete_report, time_block, is_telemetry_row
+from qosmos.operators.clean import dedup_ordered, is_telemetry_row, time_block
 from qosmos.sources.tables import materialize
 from qosmos.schema import (
     CLUSTER,
@@ -130,11 +130,18 @@ def inference_set(telemetry: DataFrame, min_rows: int = 10, min_span_s: int = 27
         F.avg(LATENCY).alias(LATENCY),
     ).select(*INFERENCE_COLUMNS)
     value_cols = [c for c in INFERENCE_COLUMNS if c not in (TS, CLUSTER)]
-    report = agg.groupBy(CLUSTER).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in value_cols])
-    report = report.unpivot([CLUSTER], value_cols, "column", "nulls")
-    nulls_ok = report.groupBy(CLUSTER).agg((F.sum("nulls") == 0).alias("_ok"))
-    length = gate_complete_report(agg, min_rows, min_span_s).select(CLUSTER, F.col("kept").alias("_long"))
-    keep = nulls_ok.join(length, CLUSTER).filter(F.col("_ok") & F.col("_long")).select(CLUSTER)
+    # One row per (timestamp, cluster), so one per-cluster aggregation yields the NULL
+    # report and both gates (row count = distinct timestamps).
+    stats = agg.groupBy(CLUSTER).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        (F.unix_seconds(F.max(TS)) - F.unix_seconds(F.min(TS))).alias("_span"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in value_cols],
+    )
+    report = stats.unpivot([CLUSTER], value_cols, "column", "nulls")
+    no_nulls = F.lit(True)
+    for c in value_cols:
+        no_nulls = no_nulls & (F.col(c) == 0)
+    keep = stats.filter(no_nulls & (F.col("_rows") >= min_rows) & (F.col("_span") >= min_span_s)).select(CLUSTER)
     return agg.join(keep, CLUSTER, "left_semi").select(*INFERENCE_COLUMNS), report
 
 
