@@ -40,14 +40,19 @@ def training_set(telemetry: DataFrame) -> DataFrame:
     interpolated per cluster; frame rate, clipped latency and QoS are derived.
     """
     d = nans_to_nulls(telemetry).filter(F.col(CLUSTER).isNotNull())
-    order_cols = d.columns
-    # (1) Feature rows: every row without its node/server columns, last per key.
-    feat = fill_idle(dedup_ordered(d, keep="last").select(*FEATURE_COLUMNS))
-    # (2) Target rows: rows with any node/server value, first per key.
-    tgt_rows = d.filter(is_telemetry_row())
-    tgt = dedup_ordered(tgt_rows.select(*order_cols), keep="first").select(TS, CLUSTER, *NODE_SERVER)
-    # (3) Inner join on the key; idle keys carry no server load.
-    j = zero_idle_servers(feat.join(tgt, [TS, CLUSTER]))
+    # (1) and (2) in one grouped aggregation per key: the last row's feature columns, and
+    # the node/server values of the first row that carries any (NULL ordering skips others).
+    order = telemetry_order_struct(d)
+    keyed = d.groupBy(TS, CLUSTER).agg(
+        F.max_by(F.struct(*[F.col(c) for c in FEATURE_COLUMNS if c not in (TS, CLUSTER)]), order).alias("_f"),
+        F.min_by(F.struct(*[F.col(c) for c in NODE_SERVER]), F.when(is_telemetry_row(), order)).alias("_t"),
+    )
+    feat = fill_idle(keyed.select(TS, CLUSTER, "_t", *[F.col("_f")[c].alias(c) for c in FEATURE_COLUMNS
+                                                       if c not in (TS, CLUSTER)]))
+    # (3) Keys with both parts (the inner join); idle keys carry no server load.
+    j = feat.filter(F.col("_t").isNotNull()).select(*FEATURE_COLUMNS, "_idle",
+                                                    *[F.col("_t")[c].alias(c) for c in NODE_SERVER])
+    j = zero_idle_servers(j)
     # (4) Interpolate node/server gaps per cluster by position; rows before a column's
     # first value stay NULL and drop, so the kept rows are the positions from the
     # greatest first position on. One scan also yields each row's predecessor.
