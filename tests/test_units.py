@@ -408,3 +408,12 @@ def test_stream_placement_with_end_of_input_flush(spark):
     # e1 is too slow in its first window; c1 turns too fast in the first window whose
     # mean drops below 0.045 (the 01:05 window still averages 0.076); no window follows.
     assert moves == [(dt.datetime(2026, 3, 2, 0, 55), "e1", "c1"), (dt.datetime(2026, 3, 2, 1, 10), "c1", "e1")]
+
+
+def test_ingest_batch_rerun_adds_nothing(spark):
+    work = tempfile.mkdtemp(prefix="qosmos-rerun-")
+    batch = telemetry(spark, [node_row(i, float(i)) for i in range(4)] + [node_row(1, 5.0)])
+    archive = os.path.join(work, "archive")
+    sj.ingest_batch(batch, archive, spark)
+    sj.ingest_batch(batch, archive, spark)  # the same micro-batch again after a failure
+    assert spark.read.parquet(archive).count() == 4
