@@ -25,8 +25,7 @@ def read_export_lines(spark: SparkSession, folder: str, suffix: str = ".csv") ->
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified"),
