@@ -72,3 +72,79 @@ def test_compare_models_ties_go_to_the_earlier_model(spark):
     assert best == {("s", "ets"), ("t", "ets")}
     out = evaluate.compare_models({"naive": rows(0.5), "linear": rows(0.5)}).collect()
     assert {(r["series_id"], r["model"]) for r in out if r["best"]} == {("s", "naive"), ("t", "naive")}
+
+
+def _tables(name):
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet")
+
+
+def test_lstm_windows_match_pandas(spark):
+    from qosmos.operators import prepare
+
+    tel = spark.read.parquet(_tables("telemetry"))
+    got_w, params = prepare.lstm_training_set(tel)
+    got = {(r["cluster"], r["window"]): r for r in got_w.collect()}
+    ts = prepare.training_set(tel).toPandas()
+    ts["bucket"] = ts["timestamp"].dt.floor("15s")
+    cols = [*prepare.LSTM_INPUTS, "QoS"]
+    b = ts.groupby(["cluster", "bucket"])[cols].mean().reset_index().sort_values(["cluster", "bucket"])
+    n_windows = 0
+    for cl, g in b.groupby("cluster"):
+        g = g.reset_index(drop=True)
+        lo, hi = g[cols].min(), g[cols].max()
+        s = g[cols].copy()
+        for c in cols:
+            s[c] = 0.0 if hi[c] == lo[c] else (g[c] - lo[c]) / (hi[c] - lo[c])
+        n = len(g)
+        for w in range(max(n - 10, 0)):
+            r = got[(cl, w)]
+            n_windows += 1
+            assert r["target_ts"] == g["bucket"][w + 10].to_pydatetime()
+            assert math.isclose(r["y"], s["QoS"][w + 10], rel_tol=1e-9, abs_tol=1e-12)
+            for c in prepare.LSTM_INPUTS:
+                assert np.allclose(r[f"x_{c}"], s[c][w:w + 10].to_numpy(), rtol=1e-9, atol=1e-12)
+            assert r["split"] == ("train" if w < math.floor(0.8 * (n - 10)) else "validation")
+    assert n_windows == len(got)
+
+
+def test_seq2seq_training_set_matches_pandas(spark):
+    load = spark.read.parquet(_tables("load_series"))
+    out, _ = windows.seq2seq_training_set(load)
+    got = {(r["series_id"], r["split"], r["start"]): r for r in out.collect()}
+    pdf = load.toPandas().sort_values(["series_id", "date"])
+    chans = ["hufl", "hull", "mufl", "mull", "lufl", "lull", "ot"]
+    count = 0
+    for sid, g in pdf.groupby("series_id"):
+        g = g.reset_index(drop=True)
+        n = len(g)
+        tr, te = math.floor(0.7 * n), math.floor(0.2 * n)
+        z = g[chans].copy()
+        for c in chans:
+            m, sd = g[c][:tr].mean(), g[c][:tr].std(ddof=0)
+            z[c] = g[c] - m if sd == 0 else (g[c] - m) / sd
+        d = g["date"].dt
+        marks = np.column_stack([d.hour / 23 - 0.5, d.dayofweek / 6 - 0.5, (d.day - 1) / 30 - 0.5,
+                                 (d.dayofyear - 1) / 365 - 0.5])
+        for split, (a, b) in {"train": (0, tr), "validation": (tr - 10, n - te), "test": (n - te - 10, n)}.items():
+            for i in range(a, b - 13 + 1):
+                if z[chans][i:i + 13].isna().any().any():
+                    continue
+                r = got[(sid, split, i)]
+                count += 1
+                assert np.allclose(r["x"], z[chans][i:i + 10].to_numpy(), rtol=1e-9, atol=1e-12)
+                assert np.allclose(r["y"], z[chans][i + 4:i + 13].to_numpy(), rtol=1e-9, atol=1e-12)
+                assert np.allclose(r["x_mark"], marks[i:i + 10], atol=1e-12)
+    assert count == len(got)
+
+
+def test_metric_pivot_matches_pandas(spark):
+    samples = spark.read.parquet(_tables("metric_samples"))
+    aligned = metrics.query_status_metrics(samples)
+    names = list(metrics.STATUS_EXPORT)
+    got = metrics.metric_pivot(aligned, names, ("ts", "cluster", "pipeline_id")).toPandas()
+    a = aligned.toPandas()
+    exp = a.pivot_table(index=["ts", "cluster", "pipeline_id"], columns="name", values="value", aggfunc="mean")
+    got = got.set_index(["ts", "cluster", "pipeline_id"]).sort_index()
+    exp = exp.reindex(columns=names).sort_index()
+    assert len(got) == len(exp)
+    assert np.allclose(got[names].to_numpy(dtype=float), exp[names].to_numpy(dtype=float), equal_nan=True)
