@@ -7,6 +7,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from qosmos.functions.scalar import clip, nans_to_nulls, qos_score, telemetry_order_struct
 from qosmos.operators import sequence as seq
@@ -296,7 +297,7 @@ def score_windows(windows: DataFrame, params: DataFrame, models: DataFrame | Cal
                     out[pdf.index.get_indexer(idx)] = np.asarray(fn(cl, x), dtype=float).reshape(-1)
                 yield pdf.assign(_s=out)
 
-        schema = d.schema.add("_s", "double")
+        schema = StructType([*d.schema.fields, StructField("_s", DoubleType())])
         d = d.mapInPandas(run, schema)
     qp = params.filter(F.col("feature") == "QoS").select(CLUSTER, F.col("min").alias("_lo"), F.col("max").alias("_hi"))
     d = d.join(qp, CLUSTER, "left")

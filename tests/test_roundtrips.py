@@ -148,3 +148,29 @@ def test_metric_pivot_matches_pandas(spark):
     exp = exp.reindex(columns=names).sort_index()
     assert len(got) == len(exp)
     assert np.allclose(got[names].to_numpy(dtype=float), exp[names].to_numpy(dtype=float), equal_nan=True)
+
+
+def test_batch_scoring_rows_counts_and_missing_state(spark):
+    import pytest
+
+    from qosmos.operators import prepare
+
+    tel = spark.read.parquet(_tables("telemetry"))
+    wins, params = prepare.lstm_training_set(tel)
+    models = prepare.fit_window_models(wins)
+    scored = prepare.batch_scoring(tel, params, models)
+    keys = {(r["cluster"], r["window"]) for r in wins.select("cluster", "window").collect()}
+    rows = scored.collect()
+    assert {(r["cluster"], r["window"]) for r in rows} == keys
+    counts = {}
+    for c, _ in keys:
+        counts[c] = counts.get(c, 0) + 1
+    assert all(r["predictions"] == counts[r["cluster"]] for r in rows)
+    # A callable model: predicts the scaled latency of the window's last step.
+    by_callable = prepare.batch_scoring(tel, params, lambda cluster, x: x[:, 49]).collect()
+    assert {(r["cluster"], r["window"]) for r in by_callable} == keys
+    one = sorted(keys)[0][0]
+    with pytest.raises(Exception, match="no stored scaler parameters"):
+        prepare.batch_scoring(tel, params.filter(F.col("cluster") != one), models).collect()
+    with pytest.raises(Exception, match="no model"):
+        prepare.batch_scoring(tel, params, models.filter(F.col("cluster") != one)).collect()
