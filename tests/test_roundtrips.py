@@ -174,3 +174,84 @@ def test_batch_scoring_rows_counts_and_missing_state(spark):
         prepare.batch_scoring(tel, params.filter(F.col("cluster") != one), models).collect()
     with pytest.raises(Exception, match="no model"):
         prepare.batch_scoring(tel, params, models.filter(F.col("cluster") != one)).collect()
+
+
+def test_export_folder_with_crlf_nested_and_temp_files(spark):
+    # Made-up export files for the test, including a bad header and a half-written file.
+    root = tempfile.mkdtemp(prefix="qosmos-raw-")
+    os.makedirs(os.path.join(root, "day1", "late"))
+    full = ";".join(EXPORT_COLUMNS)
+    good = full + "\r\n" + "2026-03-02 10:00:00;c1;p1;25;;;;;0.05;;;;;;;\r\n" + "broken;line\r\n" + "\r\n"
+    with open(os.path.join(root, "day1", "a.csv"), "w", newline="") as f:
+        f.write(good)
+    with open(os.path.join(root, "day1", "late", "b.csv"), "w", newline="") as f:
+        f.write("timestamp,cluster\n2026-03-02 10:00:00,c1\n")
+    with open(os.path.join(root, "day1", "c.csv.tmp"), "w", newline="") as f:
+        f.write(full + "\n2026-03-02 10:00:00;c9;p1;25;;;;;0.05;;;;;;;\n")
+    lines = export.read_export_lines(spark, root)
+    heads = {os.path.basename(r["file_path"]): r["status"] for r in export.header_validation(lines).collect()}
+    assert heads == {"a.csv": "full", "b.csv": "rejected"}
+    rows = export.csv_scan(lines).collect()
+    assert [(r["cluster"], r["pipeline_id"], r["pipelines_status_avg_fps"]) for r in rows] == [("c1", "p1", 25.0)]
+    q = os.path.join(tempfile.mkdtemp(prefix="qosmos-quarantine-"), "q")
+    export.quarantine_rejected(lines, export.header_validation(lines), q)
+    assert {os.path.basename(r[0]) for r in spark.read.parquet(q).select("file_path").distinct().collect()} == {"b.csv"}
+
+
+def test_publish_decisions_writes_table_and_report(spark):
+    import json
+
+    from qosmos.plans.telemetry import publish_decisions
+
+    d = spark.createDataFrame([("c1", "Edge One", "edge", 0.3, True, "c2")],
+                              "cluster string, display_name string, site_type string, qos double, "
+                              "migrate boolean, destination_site_id string")
+    out = os.path.join(tempfile.mkdtemp(prefix="qosmos-decide-"), "run")
+    publish_decisions(d, out)
+    assert spark.read.parquet(os.path.join(out, "decisions")).count() == 1
+    line = json.loads(spark.read.text(os.path.join(out, "report")).first()[0])
+    assert line == {"service": "video-analytics - Edge One", "qos": 0.3, "migrate": True, "destination": "c2"}
+
+
+def test_shift_rows_keeps_gaps(spark):
+    from qosmos.operators import series
+
+    t = dt.datetime(2026, 3, 2, 10, 0, 0)
+    df = spark.createDataFrame([("a", t), ("a", t + dt.timedelta(seconds=45)), ("b", t)], "cluster string, timestamp timestamp")
+    off = spark.createDataFrame([("a", 3600), ("b", -60)], "cluster string, offset_s long")
+    got = sorted((r["cluster"], r["timestamp"]) for r in series.shift_rows(df, off, "cluster").collect())
+    assert got == [("a", t + dt.timedelta(hours=1)), ("a", t + dt.timedelta(hours=1, seconds=45)),
+                   ("b", t - dt.timedelta(minutes=1))]
+
+
+def test_normalize_window_inverse_restores_input(spark):
+    rows = [("s", 0, [1.0, 2.0, 4.0, 8.0]), ("s", 1, [3.0, 3.0, 3.0, 3.0]), ("s", 2, [1.0, None, 2.0, 3.0])]
+    w = spark.createDataFrame(rows, "series_id string, start long, x array<double>")
+    for last in (False, True):
+        norm = windows.normalize_window(w, subtract_last=last, weight=2.0, bias=0.5)
+        assert norm.count() == 2
+        back = {r["start"]: r["x"] for r in windows.denormalize_window(norm, weight=2.0, bias=0.5).collect()}
+        assert np.allclose(back[0], [1.0, 2.0, 4.0, 8.0]) and np.allclose(back[1], [3.0] * 4)
+
+
+def test_stream_forecast_state_survives_restart(spark):
+    from qosmos.streaming import jobs as sj
+
+    work = tempfile.mkdtemp(prefix="qosmos-sfc-")
+    t = dt.datetime(2026, 3, 2, 10, 0, 0)
+    schema = ", ".join(f"{c} {'timestamp' if c in ('timestamp', 'pipelines_status_start_time') else 'string' if c in ('cluster', 'pipeline_id') else 'double'}" for c in EXPORT_COLUMNS)
+    def part(rows, name):
+        df = spark.createDataFrame([tuple(r.get(c) for c in EXPORT_COLUMNS) for r in rows], schema)
+        df.coalesce(1).write.parquet(os.path.join(work, "landing", name))
+        return df
+    lat = "pipelines_status_realtime_pipeline_latency"
+    a = part([{"timestamp": t + dt.timedelta(seconds=30 * i), "cluster": "c1", lat: 0.1 * i} for i in range(5)], "p0")
+    sj.stream_forecast(spark, os.path.join(work, "landing"), work, a.schema, 1).awaitTermination()
+    first = {r["timestamp"]: r[lat] for r in sj.latest_forecast(spark, work).collect()}
+    assert len(first) == 10 and set(first.values()) == {0.4}
+    part([{"timestamp": t + dt.timedelta(seconds=150), "cluster": "c1", lat: 0.9},
+          {"timestamp": t + dt.timedelta(seconds=150), "cluster": "c1", lat: 0.7}], "p1")
+    sj.stream_forecast(spark, os.path.join(work, "landing"), work, a.schema, 1).awaitTermination()
+    second = sj.latest_forecast(spark, work).collect()
+    base = int(dt.datetime(2026, 3, 2, 10, 2, 30, tzinfo=dt.timezone.utc).timestamp())
+    assert sorted((r["timestamp"], round(r[lat], 9)) for r in second) == [(base + 30 * s, 0.8) for s in range(1, 11)]
