@@ -48,3 +48,26 @@ def test_sliding_windows_cover_every_start_once(spark, n, size, block):
     w = sequence.sliding_windows(df, ["key"], size, ["v"], block_rows=block).collect()
     got = sorted((r["start"], tuple(x["v"] for x in r["_w"])) for r in w)
     assert got == [(s, tuple(float(i) for i in range(s, s + size))) for s in range(n - size + 1)]
+
+
+def test_results_ignore_input_partitioning(spark):
+    import os
+
+    from qosmos.operators import aggregate, clean, prepare
+
+    tel = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "telemetry.parquet"))
+    jobs = {
+        "interpolate_fill": clean.interpolate_fill,
+        "frame_rate": clean.frame_rate,
+        "dedup": clean.dedup_ordered,
+        "summary": aggregate.qos_summary,
+        "training_set": prepare.training_set,
+    }
+    def rows(df):
+        # Sums may add in another order across partitions; compare to 9 significant digits.
+        def norm(v):
+            return float(f"{v:.9g}") if isinstance(v, float) and v == v else v
+        return sorted(repr(tuple(norm(v) for v in r)) for r in df.collect())
+
+    for name, job in jobs.items():
+        assert rows(job(tel.repartition(1))) == rows(job(tel.repartition(37))), name
