@@ -417,3 +417,34 @@ def test_ingest_batch_rerun_adds_nothing(spark):
     sj.ingest_batch(batch, archive, spark)
     sj.ingest_batch(batch, archive, spark)  # the same micro-batch again after a failure
     assert spark.read.parquet(archive).count() == 4
+
+
+def test_model_resolve_modes(spark):
+    t = dt.datetime(2026, 3, 1)
+    v = spark.createDataFrame(
+        [("m", 1, "Production", t, "r1", "s1"), ("m", 2, "Production", t, "r2", "s2"), ("m", 3, "None", t, "r3", "s3"),
+         ("n", 1, "Staging", t, "r4", "s4")],
+        "model_name string, version long, stage string, created timestamp, run_id string, source string")
+    def pick(mode):
+        return {r["model_name"]: r["version"] for r in runs.model_resolve(v, mode).collect()}
+
+    assert pick("latest") == {"m": 3, "n": 1}
+    assert pick("production") == {"m": 2}
+    assert pick(1) == {"m": 1, "n": 1}
+    assert pick("5") == {}
+
+
+def test_runs_search_status_and_age(spark):
+    now = dt.datetime(2026, 3, 1, 12, 0, 0)
+    rows = [(f"r{i}", "video-analytics", "x", st, now - dt.timedelta(seconds=age), end, {}, {})
+            for i, (st, age, end) in enumerate([
+                ("FINISHED", 10, now), ("RUNNING", 20, None), ("FINISHED", 1000, now - dt.timedelta(seconds=5)),
+                ("FAILED", 30, now - dt.timedelta(seconds=1))])]
+    df = spark.createDataFrame(rows, "run_id string, experiment string, run_name string, status string, "
+                                     "created timestamp, end_time timestamp, params map<string,string>, "
+                                     "metrics map<string,double>")
+    got = [(r["run_id"], r["rank"]) for r in runs.runs_search(df, now, statuses=["FINISHED", "RUNNING"], age_s=300)
+           .orderBy("rank").collect()]
+    assert got == [("r0", 1), ("r1", 2)]
+    got = [r["run_id"] for r in runs.runs_search(df, now, max_results=2).orderBy("rank").collect()]
+    assert got == ["r0", "r3"]
