@@ -64,7 +64,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     # Documents with equal sets are one item from here on, whatever their number.
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("node")), "classes")
-    items = usable.join(classes, "digest").where("doc_id = node").select("node", F.col("n_shingles").alias("size"), "bands")
+    items = usable.join(classes, "digest").where("doc_id = node").select("node", "bands")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = if_small(stored(nodes, "nodes"))

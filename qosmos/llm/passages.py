@@ -62,8 +62,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 25, shingle: int = 5,
                 sets = shingles(lines, shingle)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").take(pa.array(rows)), pa.array(starts), pc.add(pa.array(starts), pc.utf8_length(lines).cast(pa.int64())),
-                    pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
-                    long_lists([min_bands(s) for s in sets])], ["doc_id", "start", "stop", "size", "digest", "bands"])
+                    pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
+                    long_lists([min_bands(s) for s in sets])], ["doc_id", "start", "stop", "digest", "bands"])
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,11 +76,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 25, shingle: int = 5,
                                                   long_lists(shingles(lines.filter(asked), shingle))], ["node", "items"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    found = stored(texts.mapInArrow(sketch, "doc_id long, start long, stop long, size long, digest binary, bands array<long>")
+    found = stored(texts.mapInArrow(sketch, "doc_id long, start long, stop long, digest binary, bands array<long>")
                    .withColumn("node", F.monotonically_increasing_id()), "paragraphs")
     # Paragraphs with equal shingles are one item from here on, whatever their number.
     classes = stored(found.groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")), "classes")
-    items = found.join(classes.select("node"), "node", "left_semi").select("node", "size", "bands")
+    items = found.join(classes.select("node"), "node", "left_semi").select("node", "bands")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         places = found.join(nodes, "node", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("start", "node")).alias("places"))
