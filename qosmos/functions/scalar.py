@@ -118,7 +118,7 @@ CALENDAR_FIELDS_BY_FREQ = {
 
 def calendar_fields(ts: Column, freq: str = "h") -> dict[str, Column]:
     """Integer calendar fields; fields the frequency does not use are NULL."""
-    key = freq.lower()[-1:] if freq else "h"
+    key = freq.lower()
     if key not in CALENDAR_FIELDS_BY_FREQ:
         raise ValueError(f"unsupported frequency {freq!r}")
     chosen = CALENDAR_FIELDS_BY_FREQ[key]
@@ -148,7 +148,7 @@ CALENDAR_SCALED_BY_FREQ = {
 
 def calendar_scaled(ts: Column, freq: str = "h") -> dict[str, Column]:
     """Calendar features scaled to [-0.5, 0.5]; unused ones are NULL; unknown freq raises."""
-    key = freq.lower()[-1:] if freq else "h"
+    key = freq.lower()
     if key not in CALENDAR_SCALED_BY_FREQ:
         raise ValueError(f"unsupported frequency {freq!r}")
     chosen = CALENDAR_SCALED_BY_FREQ[key]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qosmos.functions.scalar import nan_to_null
@@ -34,6 +34,11 @@ def forecast_pairs(forecasts: DataFrame, telemetry: DataFrame) -> DataFrame:
     return fc.join(truth, [CLUSTER, "_sec"]).select(CLUSTER, "p", "t")
 
 
+def squares(value: str) -> Column:
+    """Sum of squared deviations from the mean; exactly 0 for equal values, where rounding would leave a rest."""
+    return F.when(F.min(value) == F.max(value), F.lit(0.0)).otherwise(F.var_pop(value) * F.count(value))
+
+
 def error_metrics(pairs: DataFrame, keys: Sequence[str], p: str = "p", t: str = "t",
                   count_name: str = "pairs") -> DataFrame:
     """MAE, MSE, RMSE, MAPE, MSPE (fractions, over t ≠ 0) and RSE per group."""
@@ -47,14 +52,10 @@ def error_metrics(pairs: DataFrame, keys: Sequence[str], p: str = "p", t: str =
         F.avg(F.abs(rel)).alias("mape"),
         F.avg(rel * rel).alias("mspe"),
         F.sum(e * e).alias("_sse"),
-        F.avg(t).alias("_tm"),
+        squares(t).alias("_sst"),
     )
-    sst = pairs.join(base.select(*keys, "_tm"), keys).groupBy(*keys).agg(
-        F.sum((F.col(t) - F.col("_tm")) * (F.col(t) - F.col("_tm"))).alias("_sst")
-    )
-    out = base.join(sst, keys)
     rse = F.when(F.col("_sst") != 0, F.sqrt("_sse") / F.sqrt("_sst"))
-    return out.select(*keys, F.col(count_name).cast("long"), "mae", "mse", F.sqrt("mse").alias("rmse"),
+    return base.select(*keys, F.col(count_name).cast("long"), "mae", "mse", F.sqrt("mse").alias("rmse"),
                       "mape", "mspe", rse.alias("rse"))
 
 
@@ -67,15 +68,11 @@ def r2_residuals(pairs: DataFrame, keys: Sequence[str] = (CLUSTER,)) -> DataFram
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("mse"),
         F.sum(e * e).alias("_sse"),
-        F.avg("t").alias("_tm"),
+        squares("t").alias("_sst"),
         F.avg(e).alias("mean_residual"),
     )
-    sst = pairs.join(base.select(*keys, "_tm"), keys).groupBy(*keys).agg(
-        F.sum((F.col("t") - F.col("_tm")) ** 2).alias("_sst")
-    )
-    out = base.join(sst, keys)
     r2 = F.when(F.col("_sst") != 0, F.lit(1.0) - F.col("_sse") / F.col("_sst"))
-    return out.select(*keys, F.col("pairs").cast("long"), "mae", "mse", r2.alias("r2"), "mean_residual")
+    return base.select(*keys, F.col("pairs").cast("long"), "mae", "mse", r2.alias("r2"), "mean_residual")
 
 
 def loss_metrics(pairs: DataFrame, keys: Sequence[str] = (CLUSTER,)) -> DataFrame:
@@ -111,11 +108,12 @@ def corr_metric(rows: DataFrame, eps: float = 0.0, scale: float = 1.0) -> DataFr
         F.sum(dt * dt * dp * dp).alias("_d4"),
         F.sum(dt * dt).alias("_tt"),
         F.sum(dp * dp).alias("_pp"),
+        ((F.min("y") == F.max("y")) | (F.min("yhat") == F.max("yhat"))).alias("_constant"),
     )
     div = F.sqrt("_d4") + F.lit(eps)
-    corr = F.when(div != 0, F.lit(scale) * F.col("_num") / div)
+    corr = F.when((div != 0) & ~F.col("_constant"), F.lit(scale) * F.col("_num") / div)
     pdiv = F.sqrt(F.col("_tt") * F.col("_pp"))
-    pearson = F.when(pdiv != 0, F.col("_num") / pdiv)
+    pearson = F.when((pdiv != 0) & ~F.col("_constant"), F.col("_num") / pdiv)
     return s.select("series_id", F.col("step").cast("int"), corr.alias("corr"), pearson.alias("pearson"))
 
 

@@ -72,7 +72,7 @@ def training_set(telemetry: DataFrame) -> DataFrame:
                      .otherwise(F.lit(0.0)))
     # (6) Latency clipped to [0, 1]; (7) QoS.
     j = j.withColumn(LATENCY, clip(F.col(LATENCY), 0.0, 1.0))
-    j = j.withColumn("QoS", qos_score(F.col(FPS), F.col(LATENCY)))
+    j = j.withColumn("QoS", qos_score(F.col(IDELTA_FPS), F.col(LATENCY)))
     return j.select(*TRAINING_COLUMNS)
 
 

@@ -76,8 +76,8 @@ def indexed_entries(m: Column, prefix: str) -> Column:
     pattern = f"^{prefix}[0-9]+$"
     entries = F.filter(F.map_entries(m), lambda e: e["key"].rlike(pattern))
     return F.transform(entries, lambda e: F.struct(
-        F.substring(e["key"], len(prefix) + 1, 1_000_000).cast("int").alias("idx"), e["value"].alias("value"),
-        F.substring(e["key"], len(prefix) + 1, 1_000_000).alias("suffix"),
+        F.substr(e["key"], F.lit(len(prefix) + 1)).cast("int").alias("idx"), e["value"].alias("value"),
+        F.substr(e["key"], F.lit(len(prefix) + 1)).alias("suffix"),
     ))
 
 

@@ -161,7 +161,7 @@ def standard_params(df: DataFrame, channels: Sequence[str] = LOAD_CHANNELS, frac
     """Per series and channel: mean and population deviation over the fit rows."""
     d = positions(df).filter(fit_rows(frac))
     wide = d.groupBy(KEY).agg(
-        *[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("sd")).alias(c) for c in channels]
+        *[F.struct(F.avg(c).alias("mean"), F.when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(F.stddev_pop(c)).alias("sd")).alias(c) for c in channels]
     )
     return wide.unpivot([KEY], list(channels), "channel", "_p").select(
         KEY, "channel", F.col("_p")["mean"].alias("mean"), F.col("_p")["sd"].alias("sd")

@@ -368,7 +368,7 @@ WITH x AS (
          count(*) OVER (PARTITION BY series_id) AS n
   FROM load_series WHERE ot IS NOT NULL
 ), r AS (
-  SELECT a.series_id, (b.t - a.t + a.n) % a.n AS lag, sum(a.v * b.v) AS corr, any_value(a.n) AS n
+  SELECT a.series_id, (b.t - a.t + a.n) % a.n AS lag, round(sum(a.v * b.v), 6) AS corr, any_value(a.n) AS n
   FROM x a JOIN x b ON a.series_id = b.series_id GROUP BY a.series_id, (b.t - a.t + a.n) % a.n
 ), k AS (
   SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY corr DESC, lag) AS rank,

@@ -234,8 +234,8 @@ SELECT "timestamp", cluster, pipeline_id, pipelines_status_avg_fps, pipelines_st
   pipelines_status_count_pipeline_latency, pipelines_status_elapsed_time, pipelines_status_frame_count,
   lat AS pipelines_status_realtime_pipeline_latency, pipelines_status_start_time, pipelines_status_sum_pipeline_latency,
   fps_new AS pipelines_status_idelta_fps, {", ".join(_NS)},
-  CASE WHEN pipelines_status_avg_fps < 20 OR pipelines_status_avg_fps > 30 OR lat < 0.001 OR lat > 0.2 THEN 0.0
-       ELSE 0.5 * (pipelines_status_avg_fps - 20) / 10 + 0.5 * (1 - (lat - 0.001) / 0.199) END AS "QoS"
+  CASE WHEN fps_new < 20 OR fps_new > 30 OR lat < 0.001 OR lat > 0.2 THEN 0.0
+       ELSE 0.5 * (fps_new - 20) / 10 + 0.5 * (1 - (lat - 0.001) / 0.199) END AS "QoS"
 FROM out
 """
 

@@ -45,9 +45,10 @@ def query_server_mem(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status metrics of running pipelines, one column per metric, per instant and cluster."""
-    aligned = mx.query_status_metrics(_samples(spark, tables_dir))
-    return mx.metric_pivot(aligned, list(mx.STATUS_EXPORT), ("ts", "cluster", "pipeline_id"))
+    """All metrics, one column each (mean over series), per instant and cluster."""
+    samples = _samples(spark, tables_dir)
+    names = [r["name"] for r in samples.select("name").distinct().orderBy("name").collect()]
+    return mx.metric_pivot(mx.metric_align(samples), names, ("ts", "cluster"))
 
 
 def telemetry_export(spark: SparkSession, tables_dir: str) -> DataFrame:

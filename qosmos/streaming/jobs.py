@@ -12,7 +12,7 @@ small versioned table next to the checkpoint (last rows per cluster, current sit
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,6 +89,14 @@ def qos_tumbling(stream: DataFrame, window: str = "5 minutes", delay: str = "3 h
     return g.select(F.col("w")["start"].alias("window_start"), CLUSTER, "avg", "max", "n")
 
 
+def qos_tumbling_sums(rows: DataFrame, window: str = "5 minutes") -> DataFrame:
+    """Latency sums and counts per window and cluster, which add up over batches."""
+    latency = nan_to_null(LATENCY)
+    return (rows.where(latency.isNotNull() & F.col(CLUSTER).isNotNull()).groupBy(F.window(TS, window).alias("w"), CLUSTER)
+            .agg(F.sum(latency).alias("lat_sum"), F.count(F.lit(1)).alias("lat_n"))
+            .select(F.col("w")["start"].alias("window_start"), CLUSTER, "lat_sum", "lat_n"))
+
+
 def write_batches(result: DataFrame, out: str, checkpoint: str, available_now: bool = True, mode: str = "append"):
     """Writes each micro-batch of a result to ``out/batch=<id>`` (rewritten if the batch reruns).
 
@@ -195,27 +203,20 @@ def latest_forecast(spark: SparkSession, work: str) -> DataFrame | None:
 
 # Placement walk ----------------------------------------------------------------------------
 
-def placement_walk(window_qos: list[tuple], start_site: str | None, plan: dict[str, str],
+def placement_walk(window_qos: Iterable[tuple], start_site: str | None, plan: dict[str, str],
                    types: dict[str, str]) -> tuple[list[tuple], str | None]:
-    """Walks finalised windows in time order; returns the moves and the site reached.
+    """Walks ``(window_start, cluster, qos)`` in time order; returns the moves and the site reached.
 
-    ``window_qos`` holds (window_start, cluster, qos) for the windows of one batch. Only
-    the current site's cluster is judged; a move takes effect from the next window.
+    Only the current site's cluster is judged; a move takes effect from the next window.
+    The rows are read one by one, so windows may come from an iterator of any length.
     """
     moves = []
     site = start_site
-    by_window: dict = {}
     for ws, cl, q in window_qos:
-        by_window.setdefault(ws, {})[cl] = q
-    for ws in sorted(by_window):
-        if site is None:
-            break
-        q = by_window[ws].get(site)
-        if q is None:
+        if cl != site or site not in plan or moves and moves[-1][0] == ws:
             continue
         t = types.get(site)
-        move = (t == "edge" and q > decide.EDGE_MAX_LATENCY) or (t == "cloud" and q < decide.CLOUD_MIN_LATENCY)
-        if move and site in plan:
+        if (t == "edge" and q > decide.EDGE_MAX_LATENCY) or (t == "cloud" and q < decide.CLOUD_MIN_LATENCY):
             moves.append((ws, site, plan[site], float(q)))
             site = plan[site]
     return moves, site
@@ -228,78 +229,53 @@ def initial_site(sites: DataFrame, services: DataFrame, app: str = decide.DEFAUL
     return named.groupBy().agg(F.min(F.struct("deployed_at", "service_id", "site_id"))["site_id"].alias("site_id"))
 
 
-SITE_STATE_SCHEMA = "site string, last_window timestamp"
-
-
-def _site_state(spark: SparkSession, work: str, before: int | None, start: str | None):
-    prev = _latest_version(spark, os.path.join(work, "site"), before)
-    if prev is None:
-        return start, None
-    row = spark.read.schema(SITE_STATE_SCHEMA).parquet(prev).first()
-    return row["site"], row["last_window"]
+MOVES_SCHEMA = "window_start timestamp, from_site string, to_site string, qos double"
+WINDOW_SUMS_SCHEMA = "window_start timestamp, cluster string, lat_sum double, lat_n bigint, batch bigint"
 
 
-def _save_placement(spark: SparkSession, work: str, version: int, site, last_window, moves, out: str) -> None:
-    spark.createDataFrame([(site, last_window)], SITE_STATE_SCHEMA).write.mode("overwrite").parquet(
-        os.path.join(work, "site", f"v={version}"))
-    spark.createDataFrame(moves, "window_start timestamp, from_site string, to_site string, qos double").write.mode(
-        "overwrite").parquet(os.path.join(work, "moves", out))
+def placement_batch(rows: DataFrame, batch_id: int, work: str, sites: DataFrame, start: str | None) -> None:
+    """Adds a batch of telemetry to the window sums and brings the table of moves up to date.
 
-
-def placement_batch(windows: DataFrame, batch_id: int, spark: SparkSession, work: str,
-                    plan: dict[str, str], types: dict[str, str], start: str | None) -> None:
-    """Applies the walk to one batch of finalised windows; the current site and the last
-    judged window are versioned state.
-
-    The batch holds one row per finalised (window, cluster): aggregated, bounded by the
-    number of clusters per window, and read on the driver because the walk is a single
-    sequential state machine per app.
+    State is one row of sums per batch, window and cluster, so rows count however late they
+    arrive, and a batch that runs again replaces its own sums. The moves are walked anew
+    over all windows: a late row may change a window that was judged before. Only windows
+    of worker sites that call for a move reach the driver, in time order and one partition
+    at a time.
     """
-    site, last = _site_state(spark, work, batch_id, start)
-    rows = [(r["window_start"], r["cluster"], r["avg"]) for r in windows.select("window_start", "cluster", "avg").collect()]
-    moves, site = placement_walk(rows, site, plan, types)
-    last = max([last, *[r[0] for r in rows]], key=lambda t: (t is not None, t)) if rows else last
-    _save_placement(spark, work, batch_id, site, last, moves, f"batch={batch_id}")
-
+    spark = rows.sparkSession
+    sums = qos_tumbling_sums(rows)
+    sums.write.mode("overwrite").parquet(os.path.join(work, "windows", f"batch={batch_id}"))
+    plan = decide.migration_plan(sites).select("site_id", "next_site_id")
+    targets = {r["site_id"]: r["next_site_id"] for r in plan.collect()}
+    types = {r["site_id"]: r["site_type"] for r in decide.worker_sites(sites).select("site_id", "site_type").collect()}
+    all_sums = spark.read.schema(WINDOW_SUMS_SCHEMA).parquet(os.path.join(work, "windows")).where(F.col("batch") <= batch_id)
+    qos = all_sums.groupBy("window_start", CLUSTER).agg((F.sum("lat_sum") / F.sum("lat_n")).alias("qos"))
+    judged = qos.join(decide.worker_sites(sites).select(F.col("site_id").alias(CLUSTER), "site_type"), CLUSTER)
+    breach = (((F.col("site_type") == "edge") & (F.col("qos") > decide.EDGE_MAX_LATENCY))
+              | ((F.col("site_type") == "cloud") & (F.col("qos") < decide.CLOUD_MIN_LATENCY)))
+    ordered = judged.where(breach).select("window_start", CLUSTER, "qos").orderBy("window_start", CLUSTER)
+    moves, _ = placement_walk(ordered.toLocalIterator(), start, targets, types)
+    spark.createDataFrame(moves, MOVES_SCHEMA).write.mode("overwrite").parquet(os.path.join(work, "moves", f"v={batch_id}"))
 
-def flush_placement(spark: SparkSession, landing: str, work: str, schema: StructType, sites: DataFrame,
-                    services: DataFrame, app: str = decide.DEFAULT_APP) -> None:
-    """At the end of a bounded input: judges the windows after the last final one.
 
-    Those windows are still open in the stream's watermark; here they are aggregated in
-    batch from the landed files (only timestamps after the last judged window are read)
-    and walked from the saved site, so the moves cover the whole input.
-    """
-    plan = {r["site_id"]: r["next_site_id"] for r in decide.migration_plan(sites).select(
-        "site_id", "next_site_id").collect()}  # worker sites
-    types = {r["site_id"]: r["site_type"] for r in decide.worker_sites(sites).select("site_id", "site_type").collect()}
-    start_row = initial_site(sites, services, app).first()
-    version = _latest_version(spark, os.path.join(work, "site"))
-    last_id = -1 if version is None else int(version.rstrip("/").rsplit("=", 1)[1])
-    site, last = _site_state(spark, work, None, None if start_row is None else start_row["site_id"])
-    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
-    windows = qos_tumbling(rows, delay="0 seconds")
-    if last is not None:
-        windows = windows.filter(F.col("window_start") > F.lit(last))
-    got = [(r["window_start"], r["cluster"], r["avg"]) for r in windows.select("window_start", "cluster", "avg").collect()]
-    moves, site = placement_walk(got, site, plan, types)
-    last = max([last, *[r[0] for r in got]], key=lambda t: (t is not None, t)) if got else last
-    # Stored as the next batch: a later run of the stream overwrites this provisional result.
-    _save_placement(spark, work, last_id + 1, site, last, moves, f"batch={last_id + 1}")
+def read_moves(spark: SparkSession, work: str) -> DataFrame:
+    """The current table of moves, one row each; empty before the first batch."""
+    path = _latest_version(spark, os.path.join(work, "moves"))
+    return spark.createDataFrame([], MOVES_SCHEMA) if path is None else spark.read.schema(MOVES_SCHEMA).parquet(path)
 
 
 def stream_placement(spark: SparkSession, landing: str, work: str, schema: StructType, sites: DataFrame,
                      services: DataFrame, app: str = decide.DEFAULT_APP, files_per_batch: int = 50,
-                     delay: str = "3 hours", available_now: bool = True):
-    """Tracks the app's site across five-minute windows; writes each move once."""
-    plan_rows = decide.migration_plan(sites).select("site_id", "next_site_id").collect()  # worker sites
-    plan = {r["site_id"]: r["next_site_id"] for r in plan_rows}
-    types = {r["site_id"]: r["site_type"] for r in decide.worker_sites(sites).select("site_id", "site_type").collect()}
+                     available_now: bool = True):
+    """Tracks the app's site across five-minute windows; ``read_moves`` has each move once.
+
+    A run without new files changes nothing, and a restart goes on from the saved sums.
+    """
     start_row = initial_site(sites, services, app).first()
     start = None if start_row is None else start_row["site_id"]
-    wq = qos_tumbling(telemetry_stream(spark, landing, schema, files_per_batch), delay=delay)
-    w = wq.writeStream.outputMode("append").option("checkpointLocation", os.path.join(work, "checkpoint")).foreachBatch(
-        lambda df, bid: placement_batch(df, bid, spark, work, plan, types, start))
+    w = telemetry_stream(spark, landing, schema, files_per_batch).writeStream.option(
+        "checkpointLocation", os.path.join(work, "checkpoint")).foreachBatch(
+        lambda df, bid: placement_batch(df, bid, work, sites, start))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
     return w.start()
 
@@ -318,8 +294,8 @@ def stream_monitor(spark: SparkSession, landing: str, log_dir: str, checkpoint:
                    available_now: bool = True):
     """Runs ``rule`` on each micro-batch and logs its outcome under ``log_dir/batch_id=<id>``."""
     def log(df: DataFrame, batch_id: int) -> None:
-        n = df.count()
-        out = rule(df).withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("rows", F.lit(n).cast("long"))
+        counted = df.select(F.count(F.lit(1)).alias("rows"))
+        out = rule(df).withColumn("batch_id", F.lit(batch_id).cast("long")).crossJoin(F.broadcast(counted))  # one row
         out.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
 
     s = telemetry_stream(spark, landing, schema, files_per_batch)

@@ -379,7 +379,7 @@ def test_upload_and_analysed_marks_update_only_their_run(spark):
     assert runs.runs_pending(marked.filter("run_id = 'r1'")).count() == 0
 
 
-def test_stream_placement_with_end_of_input_flush(spark):
+def test_stream_placement_admits_late_rows_and_writes_each_move_once(spark):
     work = tempfile.mkdtemp(prefix="qosmos-place-")
     # Made-up sites and services for the test.
     sites = spark.createDataFrame(
@@ -400,14 +400,24 @@ def test_stream_placement_with_end_of_input_flush(spark):
     landing = os.path.join(work, "landing")
     _land(spark, df, landing, [F.col("timestamp") < T0 + dt.timedelta(minutes=7),
                                F.col("timestamp") >= T0 + dt.timedelta(minutes=7)])
-    q = sj.stream_placement(spark, landing, work, df.schema, sites, services, files_per_batch=1)
-    q.awaitTermination()
-    sj.flush_placement(spark, landing, work, df.schema, sites, services)
-    moves = sorted(tuple(r) for r in sj.read_batches(spark, os.path.join(work, "moves"))
-                   .select("window_start", "from_site", "to_site").collect())
+
+    def run():
+        sj.stream_placement(spark, landing, work, df.schema, sites, services, files_per_batch=1).awaitTermination()
+        return sorted(tuple(r)[:3] for r in sj.read_moves(spark, work).collect())
+
     # e1 is too slow in its first window; c1 turns too fast in the first window whose
     # mean drops below 0.045 (the 01:05 window still averages 0.076); no window follows.
-    assert moves == [(dt.datetime(2026, 3, 2, 0, 55), "e1", "c1"), (dt.datetime(2026, 3, 2, 1, 10), "c1", "e1")]
+    expected = [(dt.datetime(2026, 3, 2, 0, 55), "e1", "c1"), (dt.datetime(2026, 3, 2, 1, 10), "c1", "e1")]
+    assert run() == expected
+    assert run() == expected  # a run without new files
+    # Rows that arrive long after the end lift the last window of c1, so it no longer moves.
+    late = []
+    for k in range(40):
+        r = node_row(26, 1.0, "c1")
+        r.update(pipeline_id="p", pipelines_status_realtime_pipeline_latency=0.2)
+        late.append(r)
+    telemetry(spark, late).write.mode("append").parquet(os.path.join(landing, "late"))
+    assert run() == expected[:1]
 
 
 def test_ingest_batch_rerun_adds_nothing(spark):
@@ -448,3 +458,31 @@ def test_runs_search_status_and_age(spark):
     assert got == [("r0", 1), ("r1", 2)]
     got = [r["run_id"] for r in runs.runs_search(df, now, max_results=2).orderBy("rank").collect()]
     assert got == ["r0", "r3"]
+
+
+def test_constant_groups_have_no_relative_error_or_correlation(spark):
+    from qosmos.operators import evaluate
+
+    rows = spark.createDataFrame([("a", 0, k, 0.1, 0.1 * k) for k in range(3)], "series_id string, step int, start long, y double, yhat double")
+    pairs = rows.select("series_id", F.col("yhat").alias("p"), F.col("y").alias("t"))
+    assert evaluate.error_metrics(pairs, ["series_id"]).first()["rse"] is None
+    assert evaluate.r2_residuals(pairs, ["series_id"]).first()["r2"] is None
+    got = evaluate.corr_metric(rows).first()
+    assert (got["corr"], got["pearson"]) == (None, None)
+
+
+def test_unknown_frequencies_are_errors():
+    from qosmos.functions import scalar
+
+    for bad in ("month", "days", "x", ""):
+        with pytest.raises(ValueError):
+            scalar.calendar_fields(F.col("t"), bad)
+        with pytest.raises(ValueError):
+            scalar.calendar_scaled(F.col("t"), bad)
+
+
+def test_constant_channel_has_no_deviation(spark):
+    from qosmos.operators import windows
+
+    rows = spark.createDataFrame([("s", T0 + dt.timedelta(hours=k), 7.7) for k in range(50)], "series_id string, date timestamp, ot double")
+    assert windows.standard_params(rows, ["ot"]).first()["sd"] == 0.0
