@@ -71,7 +71,7 @@ def document_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tupl
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, width: int,
-                penalty: float = 1e-3, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+                penalty: float = 2e-4, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds of the cumulative-link model for sparse ``(row, column, value)`` data.
 
     Minimises the mean log loss of the tests "grade > k" plus a quadratic penalty on the
@@ -84,7 +84,7 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
     for step in range(1, steps + 1):
         score = np.bincount(rows, state[:width][columns] * values, len(grades))
         error = (1 / (1 + np.exp(np.clip(state[width:] - score[:, None], -30, 30))) - above) / len(grades)
-        slope = np.concatenate([np.bincount(columns, error.sum(axis=1)[rows] * values, width) + penalty * state[:width] / max(1, width) ** 0.5, -error.sum(axis=0)])
+        slope = np.concatenate([np.bincount(columns, error.sum(axis=1)[rows] * values, width) + penalty * state[:width], -error.sum(axis=0)])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         state = state - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         state[width:] = np.sort(state[width:])
