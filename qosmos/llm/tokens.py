@@ -17,7 +17,7 @@ from qosmos.llm.text import slices, stored
 from qosmos.sources.tables import work_dir
 
 #: Pieces of text whose tokens a worker remembers, 16 bytes and their ids each.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_500_000
 #: Texts with any of these are encoded in one go: runs of white space, blanks other than the
 #: space and line feed, and what may start a special token.
 UNEVEN = r"[ \n][ \n]|[\x00-\x09\x0B-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|<\|"

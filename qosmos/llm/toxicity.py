@@ -19,6 +19,8 @@ from qosmos.llm.text import slices, words
 SAMPLE = 20_000
 #: Features kept: those that tell toxic from other documents most clearly.
 FEATURES = 2_000
+#: A feature must be this many times more common in toxic documents than in others.
+LIFT = 1.2
 #: A word is described by itself and by its first letters, for languages that inflect.
 STEMS = (4, 5, 6)
 #: Severity grades: 0 clean, 1 toxic, 2 severe (denser than the median toxic document).
@@ -38,10 +40,10 @@ class SeverityModel:
     thresholds: np.ndarray
 
 
-def word_features(word: str) -> set[int]:
+def word_features(word: str) -> list[int]:
     """Hashes of the word and of its stems, as signed 64-bit numbers."""
-    names = {f"={word}", *(f"^{word[:n]}" for n in STEMS if len(word) >= n)}
-    return {xxhash.xxh3_64_intdigest(n) - 2**63 for n in names}
+    names = [f"={word}", *(f"^{word[:n]}" for n in STEMS if len(word) >= n)]
+    return [xxhash.xxh3_64_intdigest(n) - 2**63 for n in names]
 
 
 def document_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +73,7 @@ def document_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tupl
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, width: int,
-                penalty: float = 2e-4, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+                penalty: float = 2e-5, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds of the cumulative-link model for sparse ``(row, column, value)`` data.
 
     Minimises the mean log loss of the tests "grade > k" plus a quadratic penalty on the
@@ -124,7 +126,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Se
         counts.unpersist()
         return SeverityModel(np.empty(0, np.int64), np.empty(0), np.full(GRADES - 1, 30.0))
     odds = F.log((F.col("bad") + 0.5) / size["bad"] / ((F.col("good") + 0.5) / max(1, size["good"])))
-    telling = (counts.where("feature <> 0 and bad >= 3").withColumn("weight", F.col("bad") * odds).where("weight > 0")
+    telling = (counts.where("feature <> 0 and bad >= 3").where(odds >= np.log(LIFT).item()).withColumn("weight", F.col("bad") * odds)
                .orderBy(F.desc("weight"), "feature").limit(FEATURES).select("feature").toPandas())
     counts.unpersist()
     features = np.sort(telling["feature"].to_numpy(np.int64))
@@ -158,7 +160,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            for part, texts in slices(batch, "text", 16 << 20):
+            for part, texts in slices(batch, "text", 8 << 20):
                 row, place, n, _ = document_features(texts, own.features)
                 total = np.bincount(row, own.weights[place] * np.log1p(n), len(texts))
                 above = 1 / (1 + np.exp(np.clip(own.thresholds - total[:, None], -30, 30)))
