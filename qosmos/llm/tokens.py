@@ -13,8 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qosmos.llm.text import slices, stored
-from qosmos.sources.tables import work_dir
+from qosmos.llm.text import output_dir, slices, stored
 
 #: Pieces of text whose tokens a worker remembers, 16 bytes and their ids each.
 REMEMBERED = 1_500_000
@@ -179,6 +178,6 @@ def token_index(tokens: DataFrame) -> DataFrame:
 def token_files(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """Writes the token files of a corpus to the shared folder and returns the index read back from them."""
     spark = docs.sparkSession
-    path = work_dir(spark, "tokens")
+    path = output_dir(spark, "tokens")
     write_tokens(docs, path, tokenizer, end)
     return token_index(read_tokens(spark, path))
