@@ -37,6 +37,8 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
         self.tokenizer = Tokenizer.from_file(path)
+        # A text between line ends with an id of its own tells apart pieces that are encoded together.
+        self.mark, self.mark_id = next(((m, own[0]) for m in ("\n", "\n|\n") if len(own := self._ids([m])[0]) == 1), ("", -1))
         self._forget()
 
     @classmethod
@@ -50,13 +52,28 @@ class Encoder:
         self.keys = np.empty((0, 2), np.uint64)  # sorted by the first half of the hash
         self.starts, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint32)
 
-    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of ids of each text, and all ids."""
-        lengths, ids = np.empty(len(texts), np.int32), []
-        for at in range(0, len(texts), 2000):
-            own = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts[at:at + 2000], add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encoded(self, texts: list[str], together: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and all ids.
+
+        ``together`` encodes many texts in one call, with marks between them. If a text holds
+        the mark's id itself, its neighbours and it are encoded one by one.
+        """
+        lengths, ids = np.empty(len(texts), np.int64), []
+        for at in range(0, len(texts), 1000):
+            part = texts[at:at + 1000]
+            if together:
+                joined = self._ids([self.mark.join([*part, ""])])[0]
+                marks = np.flatnonzero(joined == self.mark_id)
+                if len(marks) == len(part):
+                    lengths[at:at + len(part)] = np.diff(marks, prepend=-1) - 1
+                    ids.append(np.delete(joined, marks))
+                    continue
+            own = self._ids(part)
             lengths[at:at + len(own)] = [len(i) for i in own]
-            ids.append(np.concatenate(own) if own else np.empty(0, np.uint32))
+            ids += own
         return lengths, np.concatenate(ids) if ids else np.empty(0, np.uint32)
 
     def _known(self, hashes: np.ndarray) -> np.ndarray:
@@ -75,7 +92,11 @@ class Encoder:
             if len(self.keys) + len(new) > REMEMBERED:
                 self._forget()
                 new = np.arange(len(pieces))
-            lengths, ids = self._encoded([pieces[i] for i in new])
+            blank = np.array([not pieces[i] or pieces[i].isspace() for i in new])
+            new = np.concatenate([new[blank], new[~blank]])  # white space would run into the marks
+            own = [self._encoded([pieces[i] for i in new[:blank.sum()]]),
+                   self._encoded([pieces[i] for i in new[blank.sum():]], together=bool(self.mark))]
+            lengths, ids = (np.concatenate(x) for x in zip(*own, strict=True))
             starts = len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths
             keys = np.concatenate([self.keys, hashes[new]])
             order = np.argsort(keys[:, 0], kind="stable")
