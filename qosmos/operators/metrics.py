@@ -84,6 +84,11 @@ def _grid_us(t: dt.datetime) -> int:
     return int((t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t).timestamp() * 1_000_000)
 
 
+def _between(after_us: int, to_us: int) -> Column:
+    """``after < ts <= to`` against literals, which the Parquet scan can use to skip row groups."""
+    return (F.col("ts") > F.timestamp_micros(F.lit(after_us))) & (F.col("ts") <= F.timestamp_micros(F.lit(to_us)))
+
+
 def _ceil_div(a: Column, b: int) -> Column:
     return F.ceil(a.cast("double") / F.lit(float(b))).cast("long")
 
@@ -92,9 +97,8 @@ def metric_align(samples: DataFrame, start: dt.datetime = GRID_START, end: dt.da
                  step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
     """Each series' latest sample within the look-back at every grid instant it covers."""
     s0, s1, step, lb = _grid_us(start), _grid_us(end), step_s * 1_000_000, lookback_s * 1_000_000
-    d = clean_samples(samples)
     # Keep the samples that can reach the grid: valid at some instant in [start, end].
-    d = d.filter((_us(F.col("ts")) > F.lit(s0 - lb)) & (_us(F.col("ts")) <= F.lit(s1)))
+    d = clean_samples(samples.filter(_between(s0 - lb, s1)))
     d = seq.scan(d, SERIES, [F.col("ts").asc()], seq.time_block("ts"), lead=["ts"])
     t_us = _us(F.col("ts"))
     until = F.when(F.col("_next_exists"), F.least(_us(F.col("_next_ts")), t_us + F.lit(lb))).otherwise(t_us + F.lit(lb))
@@ -119,8 +123,7 @@ def metric_rate(samples: DataFrame, start: dt.datetime = GRID_START, end: dt.dat
     """
     s0, s1, step, rg = _grid_us(start), _grid_us(end), step_s * 1_000_000, range_s * 1_000_000
     d = samples.filter(F.col("name").endswith("_total")) if counters_only else samples
-    d = clean_samples(d)
-    d = d.filter((_us(F.col("ts")) > F.lit(s0 - rg)) & (_us(F.col("ts")) <= F.lit(s1)))
+    d = clean_samples(d.filter(_between(s0 - rg, s1)))
     d = seq.scan(d, SERIES, [F.col("ts").asc()], seq.time_block("ts"), lag=["ts", "value"])
     t_us = _us(F.col("ts"))
     delta = F.when(F.col("_prev_exists"),
@@ -218,35 +221,64 @@ def metric_pivot(aligned: DataFrame, names: Sequence[str], index: Sequence[str]
     return d.groupBy(*index).pivot("name", list(names)).agg(F.avg("value"))
 
 
-STATUS_EXPORT = {
-    "pipelines_status_avg_fps": "pipelines_status_avg_fps",
-    "pipelines_status_realtime_pipeline_latency": "pipelines_status_realtime_pipeline_latency",
-    "pipelines_status_frame_count": "pipelines_status_frame_count",
-    "pipelines_status_elapsed_time": "pipelines_status_elapsed_time",
-}
+STATUS_EXPORT = [
+    "pipelines_status_avg_fps",
+    "pipelines_status_realtime_pipeline_latency",
+    "pipelines_status_frame_count",
+    "pipelines_status_elapsed_time",
+]
+
+
+def _has_labels(labels: Mapping[str, str]) -> Column:
+    found = F.lit(True)
+    for k, v in labels.items():
+        found = found & F.coalesce(F.col("labels")[k] == F.lit(v), F.lit(False))
+    return found
 
 
 def telemetry_export(samples: DataFrame, start: dt.datetime = GRID_START, end: dt.datetime = GRID_END) -> DataFrame:
     """Wide telemetry rows from raw samples: node/server rows per (timestamp, cluster) and
-    pipeline rows per (timestamp, cluster, pipeline id), in export column order."""
+    pipeline rows per (timestamp, cluster, pipeline id), in export column order.
+
+    All gauges are aligned in one pass and all counters rated in another.
+    """
     from qosmos.schema import EXPORT_COLUMNS
 
-    cpu = query_node_cpu(samples, start, end)
-    mem = query_node_mem(samples, start, end).groupBy("ts", "cluster").agg(F.sum("node_mem_usage").alias("node_mem_usage"))
-    scpu = query_server_cpu(samples, start, end)
-    smem = query_server_mem(samples, start, end)
-    nodes = cpu.join(mem, ["ts", "cluster"], "full").join(scpu, ["ts", "cluster"], "full").join(smem, ["ts", "cluster"], "full")
-    status = query_status_metrics(samples, start, end)
-    pipes = status.groupBy("ts", "cluster", "pipeline_id").pivot("name", list(STATUS_EXPORT)).agg(F.avg("value"))
-    rows = nodes.unionByName(pipes, allowMissingColumns=True).withColumnRenamed("ts", "timestamp")
-    types = {c: "timestamp" for c in ("timestamp", "pipelines_status_start_time")}
-    types.update({c: "string" for c in ("cluster", "pipeline_id")})
+    memory = [MEM_TOTAL, *MEM_SUBTRACT]
+    name = F.col("name")
+    is_status, on_server = name.isin(STATUS_EXPORT), _has_labels(SERVER_LABELS)
+    key = [F.col("labels")["cluster"].alias("cluster"),
+           F.when(is_status, F.col("labels")["pipeline_id"]).alias("pipeline_id"), is_status.alias("_status")]
+
+    gauges = samples.filter(name.isin(memory) | ((name == SERVER_MEM) & on_server) | (is_status & _has_labels(STATUS_LABELS)))
+    aligned = with_series_key(metric_align(gauges, start, end)).select("ts", "_lk", "name", "value", *key)
+    used = F.max(F.when(name == MEM_TOTAL, F.col("value")))
+    for operand in MEM_SUBTRACT:  # NULL unless the series has all operands
+        used = used - F.max(F.when(name == operand, F.col("value")))
+    series = aligned.groupBy("ts", "_lk", "cluster", "pipeline_id", "_status").agg(
+        used.alias("node_mem_usage"),
+        *[F.max(F.when(name == n, F.col("value"))).alias(c)
+          for n, c in [(SERVER_MEM, "pipelines_server_mem_usage"), *zip(STATUS_EXPORT, STATUS_EXPORT, strict=True)]])
+    levels = series.groupBy("ts", "cluster", "pipeline_id", "_status").agg(
+        F.sum("node_mem_usage").alias("node_mem_usage"),
+        *[F.avg(c).alias(c) for c in ("pipelines_server_mem_usage", *STATUS_EXPORT)])
+
+    counters = samples.filter(((name == NODE_CPU) & _has_labels({"mode": "user"})) | ((name == SERVER_CPU) & on_server))
+    rates = metric_rate(counters, start, end).groupBy("ts", *key).agg(
+        F.sum(F.when(name == NODE_CPU, F.col("rate"))).alias("node_cpu_usage"),
+        F.avg(F.when(name == SERVER_CPU, F.col("rate"))).alias("pipelines_server_cpu_usage"))
+
+    both = levels.unionByName(rates, allowMissingColumns=True)
+    values = [c for c in both.columns if c not in ("ts", "cluster", "pipeline_id", "_status")]
+    rows = both.groupBy("ts", "cluster", "pipeline_id", "_status").agg(*[F.max(c).alias(c) for c in values])
+    rows = rows.filter(F.coalesce(*values).isNotNull()).withColumnRenamed("ts", "timestamp")
     return rows.select(*[
-        (F.col(c) if c in rows.columns else F.lit(None)).cast(types.get(c, "double")).alias(c) for c in EXPORT_COLUMNS
+        F.col(c) if c in rows.columns else F.lit(None).cast("timestamp" if c == "pipelines_status_start_time" else "double").alias(c)
+        for c in EXPORT_COLUMNS
     ])
 
 
 def write_export(rows: DataFrame, out_dir: str) -> None:
     """Writes export rows as `;`-separated CSV with a header, timestamps as 'yyyy-MM-dd HH:mm:ss'."""
-    (rows.write.mode("overwrite").option("sep", ";").option("header", "true")
+    (rows.write.option("sep", ";").option("header", "true")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(out_dir))

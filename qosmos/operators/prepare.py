@@ -1,11 +1,11 @@
-"""Preparation pipelines: training set, inference set, model windows, archive appends."""
+"""Preparation pipelines: training set, inference set, model windows, scoring."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -126,15 +126,18 @@ def inference_rows(telemetry: DataFrame) -> DataFrame:
 
 
 def inference_set(telemetry: DataFrame, min_rows: int = 10, min_span_s: int = 270) -> tuple[DataFrame, DataFrame]:
-    """Complete per-cluster inference series and the NULL report taken before gating."""
+    """Complete per-cluster inference series and the NULL report taken before gating.
+
+    The gates and the series both read the aggregated rows, so these are computed once.
+    """
     rows = inference_rows(telemetry)
-    agg = rows.groupBy(TS, CLUSTER).agg(
+    agg = materialize(rows.groupBy(TS, CLUSTER).agg(
         F.avg(FPS).alias(FPS),
         F.avg("pipelines_status_avg_pipeline_latency").alias("pipelines_status_avg_pipeline_latency"),
         *[F.avg(c).alias(c) for c in NODE_SERVER],
         F.count(F.lit(1)).alias("number_pipelines"),
         F.avg(LATENCY).alias(LATENCY),
-    ).select(*INFERENCE_COLUMNS)
+    ).select(*INFERENCE_COLUMNS))
     value_cols = [c for c in INFERENCE_COLUMNS if c not in (TS, CLUSTER)]
     # One row per (timestamp, cluster), so one per-cluster aggregation yields the NULL
     # report and both gates (row count = distinct timestamps).
@@ -152,8 +155,8 @@ def inference_set(telemetry: DataFrame, min_rows: int = 10, min_span_s: int = 27
 
 
 def write_by_cluster(df: DataFrame, out_dir: str) -> None:
-    """One output folder per cluster (cluster=<id>/), replacing earlier output."""
-    df.write.mode("overwrite").partitionBy(CLUSTER).option("header", "true").option("sep", ";").csv(out_dir)
+    """One output folder per cluster (cluster=<id>/); an existing path is refused."""
+    df.write.partitionBy(CLUSTER).option("header", "true").option("sep", ";").csv(out_dir)
 
 
 def naive_forecast(series: DataFrame, horizon: int = 10, step_s: int = 30, output_len: int | None = None,
@@ -259,12 +262,20 @@ def lstm_training_set(telemetry: DataFrame, seq_len: int = 10,
     return cluster_windows(scaled, seq_len), params
 
 
+def is_fitted_on() -> Column:
+    """Training windows; a first window belongs to them unless it is its cluster's only one."""
+    return (F.col("split") == "train") | (F.col("window") == 0)
+
+
 def fit_window_models(windows: DataFrame, ridge: float = 1e-3) -> DataFrame:
-    """Per cluster linear model on the flattened window inputs (ridge least squares)."""
+    """Per cluster linear model on the flattened window inputs (ridge least squares).
+
+    A cluster with a single window has no training split; its model is fitted on that window.
+    """
     from qosmos.operators.forecast import fit_linear
 
     feats = F.flatten(F.array(*[F.col(f"x_{c}") for c in LSTM_INPUTS]))
-    d = windows.filter(F.col("split") == "train").withColumn("_f", feats).withColumn("_t", F.array("y"))
+    d = windows.filter(is_fitted_on()).withColumn("_f", feats).withColumn("_t", F.array("y"))
     n = 10 * len(LSTM_INPUTS)
     p = fit_linear(d.withColumnRenamed(CLUSTER, "series_id"), "_f", "_t", n, 1, ridge=ridge)
     return p.withColumnRenamed("series_id", CLUSTER)
@@ -308,6 +319,20 @@ def score_windows(windows: DataFrame, params: DataFrame, models: DataFrame | Cal
     return d.select(CLUSTER, "window", "target_ts", pred.alias("pred")).join(cnt, CLUSTER)
 
 
+def save_predictor(path: str, scalers: DataFrame, models: DataFrame) -> None:
+    """Stores one model version: the scaler parameters and the model of every cluster.
+
+    ``path`` is the version's folder, as a model registry names it; an existing one is refused.
+    """
+    scalers.write.parquet(f"{path}/scalers")
+    models.write.parquet(f"{path}/models")
+
+
+def load_predictor(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(scalers, models)`` of a stored model version."""
+    return spark.read.parquet(f"{path}/scalers"), spark.read.parquet(f"{path}/models")
+
+
 def batch_scoring(telemetry: DataFrame, params: DataFrame, models: DataFrame | Callable,
                   buckets: DataFrame | None = None) -> DataFrame:
     """Windows scaled with stored parameters (not refitted), scored per cluster."""
@@ -317,82 +342,17 @@ def batch_scoring(telemetry: DataFrame, params: DataFrame, models: DataFrame | C
     return score_windows(cluster_windows(scaled), params, models)
 
 
-# Archive -----------------------------------------------------------------------------
-
-class ArchiveRefused(ValueError):
-    """A batch that would not advance the archive, or does not match its schema."""
-
-
-def archive_merge(archive: DataFrame, batch: DataFrame, keys: tuple[str, ...] = (TS, CLUSTER, PIPELINE_ID)) -> DataFrame:
-    """Archive ∪ batch with one row per key: archived rows win, then the earlier/lesser row."""
-    if [(f.name, f.dataType) for f in archive.schema.fields] != [(f.name, f.dataType) for f in batch.schema.fields]:
-        raise ArchiveRefused("batch columns or types differ from the archive")
-    a = archive.withColumn("_src", F.lit(0))
-    b = batch.withColumn("_src", F.lit(1))
-    u = a.unionByName(b)
-    cols = archive.columns
-    order = F.struct(F.col("_src"), telemetry_order_struct(u.drop("_src"), first=("exported_at", "source_file")))
-    row = F.struct(*[F.col(c) for c in cols])
-    out = u.groupBy(*keys).agg(F.min_by(row, order).alias("_r"))
-    return out.select(*[F.col("_r")[c].alias(c) for c in cols])
-
-
-def check_advances(archive: DataFrame, batch: DataFrame, ts: str = TS) -> None:
-    """Raises unless the batch is non-empty and its newest time is later than the archive's."""
-    row = archive.select(F.max(ts).alias("a")).crossJoin(batch.select(F.max(ts).alias("b"), F.count(F.lit(1)).alias("n"))).first()
-    if row["n"] == 0:
-        raise ArchiveRefused("empty batch")
-    if row["a"] is not None and not row["b"] > row["a"]:
-        raise ArchiveRefused("batch adds no newer timestamp")
-
-
-def archive_append(spark: SparkSession, archive_path: str, batch: DataFrame, keys=(TS, CLUSTER, PIPELINE_ID)) -> DataFrame:
-    """Merges ``batch`` into the Parquet archive at ``archive_path`` and writes a new version.
-
-    Each append writes the merged archive to a new version folder and returns it; the
-    previous version stays, so a failed or refused append leaves the archive unchanged.
-    """
-    import os
-    import uuid
-
-    latest = _latest_version(spark, archive_path)
-    if latest is None:
-        merged = batch
-    else:
-        archive = spark.read.parquet(latest)
-        check_advances(archive, batch)
-        merged = archive_merge(archive, batch, keys)
-    target = os.path.join(archive_path, f"v-{uuid.uuid4().hex}")
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
-
-
-def _latest_version(spark: SparkSession, archive_path: str) -> str | None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(archive_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    best = None
-    for st in fs.listStatus(jvm_path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v-") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            if best is None or st.getModificationTime() > best[0]:
-                best = (st.getModificationTime(), st.getPath().toString())
-    return None if best is None else best[1]
-
-
 __all__ = [
-    "ArchiveRefused",
-    "archive_append",
-    "archive_merge",
     "batch_scoring",
-    "check_advances",
     "first_telemetry_per_key",
     "fit_window_models",
     "forecast_qos",
     "inference_set",
+    "is_fitted_on",
+    "load_predictor",
     "lstm_training_set",
     "naive_forecast",
+    "save_predictor",
     "score_windows",
     "training_set",
     "write_by_cluster",

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qosmos.operators import decide, prepare
+from qosmos.operators import archive, decide, prepare
 from qosmos.plans.telemetry import PLACEMENT_CTES, TELEMETRY_ORDER_SQL
-from qosmos.sources.tables import materialize, read_table
+from qosmos.sources.tables import materialize, output_dir, read_table
 
 
 def _telemetry(spark, tables_dir):
     return read_table(spark, tables_dir, "telemetry")
 
 
-def training_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.training_set(_telemetry(spark, tables_dir))
+def training_set_build(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Appends the training rows of the telemetry to the training archive (a new one by default) and returns it."""
+    rows = prepare.training_set(_telemetry(spark, tables_dir))
+    return archive.archive_append(spark, archive_dir or output_dir(spark, "training-archive"), rows, ("timestamp", "cluster"))
 
 
 def inference_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,30 +48,38 @@ def lstm_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.lstm_training_set(_telemetry(spark, tables_dir))[0]
 
 
-def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores the windows with scalers and per-cluster linear models fitted on the same
-    table; a deployment passes its stored parameters and models to ``prepare.batch_scoring``."""
+def batch_scoring(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Scores the windows of the telemetry with the scalers and models stored in ``model_dir``.
+
+    Nothing is refitted; a cluster without stored state is an error. Without a folder, a
+    first model version is fitted on the same telemetry and stored before it scores.
+    """
     tel = _telemetry(spark, tables_dir)
     buckets = materialize(prepare.resample_training(prepare.training_set(tel)))
-    windows, params = prepare.lstm_training_set(tel, buckets=buckets)
-    params = materialize(params)
-    models = materialize(prepare.fit_window_models(windows))
-    return prepare.batch_scoring(tel, params, models, buckets=buckets)
+    if model_dir is None:
+        model_dir = output_dir(spark, "predictor")
+        windows, scalers = prepare.lstm_training_set(tel, buckets=buckets)
+        prepare.save_predictor(model_dir, scalers, prepare.fit_window_models(windows))
+    return prepare.batch_scoring(tel, *prepare.load_predictor(spark, model_dir), buckets=buckets)
 
 
 def forecast_model_training(spark: SparkSession, tables_dir: str,
-                            ridges: tuple[float, ...] = (1e-4, 1e-2, 1.0)) -> DataFrame:
+                            ridges: tuple[float, ...] = (1e-4, 1e-2, 1.0), model_dir: str | None = None) -> DataFrame:
     """Per cluster, candidate ridge models on the windowed training set; the best by
-    validation loss is kept (later candidate wins ties), with its losses."""
+    validation loss is kept (later candidate wins ties), with its losses.
+
+    The kept models and their scalers are stored as a model version in ``model_dir`` (a new
+    folder by default), from which ``batch_scoring`` loads them.
+    """
     from qosmos.operators import forecast as fc
 
-    windows, _ = prepare.lstm_training_set(_telemetry(spark, tables_dir))
+    windows, scalers = prepare.lstm_training_set(_telemetry(spark, tables_dir))
     windows = materialize(windows)
     feats = F.flatten(F.array(*[F.col(f"x_{c}") for c in prepare.LSTM_INPUTS]))
     w = windows.withColumn("_f", feats).withColumn("_t", F.array("y")).withColumnRenamed("cluster", "series_id")
     n = 10 * len(prepare.LSTM_INPUTS)
     cands = []
-    gram = materialize(fc.gram_table(w.filter(F.col("split") == "train"), "_f", "_t", n, 1))
+    gram = materialize(fc.gram_table(w.filter(prepare.is_fitted_on()), "_f", "_t", n, 1))
     for i, r in enumerate(ridges):
         p = fc.solve_gram(gram, n, 1, ridge=r)
         scored = w.join(p, "series_id").withColumn("_p", F.element_at(fc.linear_yhat("_f"), 1))
@@ -85,20 +95,20 @@ def forecast_model_training(spark: SparkSession, tables_dir: str,
     u = u.filter(F.col("val_loss").isNotNull())
     best = u.groupBy("series_id").agg(F.max(F.struct((-F.col("val_loss")).alias("_nl"), F.col("_ord"))).alias("_b"))
     out = u.join(best, "series_id").filter(F.col("_ord") == F.col("_b")["_ord"])
-    return out.select(F.col("series_id").alias("cluster"), "ridge", "W", "b", "train_loss", "val_loss")
+    model_dir = model_dir or output_dir(spark, "predictor")
+    prepare.save_predictor(model_dir, scalers, out.select(F.col("series_id").alias("cluster"), "ridge", "W", "b", "train_loss", "val_loss"))
+    return prepare.load_predictor(spark, model_dir)[1]
 
 
-def archive_append(spark: SparkSession, tables_dir: str, cutoff_hours: float = 24.0) -> DataFrame:
+def archive_append(spark: SparkSession, tables_dir: str, cutoff_hours: float = 24.0, archive_dir: str | None = None) -> DataFrame:
     """The archive after appending the newest exports: rows exported within ``cutoff_hours``
-    of the latest export form the batch, earlier rows the archive."""
+    of the latest export form the batch, earlier rows the archive (a new one by default)."""
     tel = _telemetry(spark, tables_dir)
-    cut = tel.groupBy().agg(F.max("exported_at").alias("_c")).select(
-        (F.col("_c") - F.make_dt_interval(secs=F.lit(int(cutoff_hours * 3600)))).alias("_c"))
-    d = tel.crossJoin(F.broadcast(cut))  # one row
-    archive = d.filter(F.col("exported_at") <= F.col("_c")).drop("_c")
-    batch = d.filter(F.col("exported_at") > F.col("_c")).drop("_c")
-    prepare.check_advances(archive, batch)
-    return prepare.archive_merge(archive, batch)
+    latest = tel.agg(F.unix_micros(F.max("exported_at"))).first()[0]
+    cut = F.timestamp_micros(F.lit(latest - int(cutoff_hours * 3_600_000_000)))
+    path = archive_dir or output_dir(spark, "archive")
+    archive.archive_append(spark, path, tel.filter(F.col("exported_at") <= cut))
+    return archive.archive_append(spark, path, tel.filter(F.col("exported_at") > cut))
 
 
 # Reference SQL (DuckDB dialect) over the tables as views, used to test the jobs above.

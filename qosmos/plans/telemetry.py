@@ -109,14 +109,14 @@ def reactive_migration(spark: SparkSession, tables_dir: str, agg_name: str = "av
 
 def publish_decisions(decisions: DataFrame, out_dir: str, app: str = decide.DEFAULT_APP) -> None:
     """Writes the decision table (Parquet) and a JSON report line per service (text)."""
-    decisions.write.mode("overwrite").parquet(f"{out_dir}/decisions")
+    decisions.write.parquet(f"{out_dir}/decisions")
     report = decisions.select(
         F.to_json(F.struct(
             F.concat(F.lit(f"{app} - "), F.col("display_name")).alias("service"),
             "qos", "migrate", F.col("destination_site_id").alias("destination"),
         )).alias("value")
     )
-    report.write.mode("overwrite").text(f"{out_dir}/report")
+    report.write.text(f"{out_dir}/report")
 
 
 # Reference SQL (DuckDB dialect) over the tables as views, used to test the jobs above.

@@ -114,5 +114,5 @@ def quarantine_rejected(lines: DataFrame, headers: DataFrame, out_dir: str) -> D
     """Copies the lines of rejected files into ``out_dir`` (Parquet, by file); inputs stay untouched."""
     rejected = headers.filter(F.col("status") == "rejected").select("file_path")
     bad = lines.join(rejected, "file_path", "left_semi")
-    bad.write.mode("overwrite").parquet(out_dir)
+    bad.write.parquet(out_dir)
     return bad

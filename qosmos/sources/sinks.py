@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ";") -> None:
-    """Writes a result as Parquet (default) or `;`-separated CSV with a header, replacing it."""
-    w = df.write.mode("overwrite")
+    """Writes a result as Parquet (default) or `;`-separated CSV with a header; an existing path is refused."""
+    w = df.write
     if fmt == "csv":
         w.option("header", "true").option("sep", sep).option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
     elif fmt == "parquet":
@@ -20,8 +20,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ";")
 
 
 def write_by_key(df: DataFrame, path: str, key: str, fmt: str = "csv") -> None:
-    """One folder per key value (``key=<value>/``), replacing earlier output for the whole path."""
-    w = df.write.mode("overwrite").partitionBy(key)
+    """One folder per key value (``key=<value>/``); an existing path is refused."""
+    w = df.write.partitionBy(key)
     if fmt == "csv":
         w.option("header", "true").option("sep", ";").csv(path)
     else:
@@ -30,7 +30,7 @@ def write_by_key(df: DataFrame, path: str, key: str, fmt: str = "csv") -> None:
 
 def save_params(params: DataFrame, path: str) -> None:
     """Stores fitted per-key state (scalers, weights) as a Parquet table."""
-    params.write.mode("overwrite").parquet(path)
+    params.write.parquet(path)
 
 
 def load_params(spark: SparkSession, path: str, keys: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ hand-worked values or a brute-force pandas computation.
 """
 
 import datetime as dt
+import glob
 import math
 import os
 import random
@@ -17,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qosmos.functions.scalar import qos_score
-from qosmos.operators import clean, decide, evaluate, forecast, prepare, runs, sequence, series, windows
+from qosmos.operators import archive, clean, decide, evaluate, forecast, prepare, runs, sequence, series, windows
 from qosmos.schema import TELEMETRY_COLUMNS
 from qosmos.streaming import jobs as sj
 
@@ -333,29 +334,23 @@ def test_union_sorted_fills_missing_columns(spark):
     assert [(r["timestamp"], r["a"], r["b"]) for r in out] == [(1, None, 5.0), (2, "x", None)]
 
 
-def test_archive_refuses_batches_that_do_not_advance_or_differ(spark):
-    old = telemetry(spark, [node_row(i, 1.0) for i in range(5)])
-    same_time = telemetry(spark, [dict(node_row(4, 9.0), source_file="new")])
-    with pytest.raises(prepare.ArchiveRefused):
-        prepare.check_advances(old, same_time)
-    with pytest.raises(prepare.ArchiveRefused):
-        prepare.check_advances(old, same_time.limit(0))
-    with pytest.raises(prepare.ArchiveRefused):
-        prepare.archive_merge(old, same_time.drop("source_file"))
+def test_archive_grows_by_batches_that_advance_it(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="qosmos-archive-"), "a")
+    with pytest.raises(archive.ArchiveRefused):
+        archive.archive_append(spark, path, telemetry(spark, [node_row(0, 1.0)]).limit(0))
+    first = telemetry(spark, [node_row(i, 1.0) for i in range(5)] + [dict(node_row(4, 8.0), source_file="z")])
+    assert archive.archive_append(spark, path, first).count() == 5  # repeated keys of the first batch, too
+    for refused in (dict(node_row(4, 9.0), source_file="new"), dict(node_row(1, 9.0))):
+        with pytest.raises(archive.ArchiveRefused):
+            archive.archive_append(spark, path, telemetry(spark, [refused]))
     newer = telemetry(spark, [dict(node_row(4, 9.0), source_file="a"), dict(node_row(5, 2.0), source_file="a")])
-    prepare.check_advances(old, newer)
-    merged = prepare.archive_merge(old, newer).orderBy("timestamp").collect()
-    assert [r["node_cpu_usage"] for r in merged] == [1.0, 1.0, 1.0, 1.0, 1.0, 2.0]  # archived row wins
-
-
-def test_archive_append_writes_versions(spark):
-    work = tempfile.mkdtemp(prefix="qosmos-archive-")
-    first = telemetry(spark, [node_row(i, 1.0) for i in range(3)])
-    prepare.archive_append(spark, os.path.join(work, "a"), first)
-    out = prepare.archive_append(spark, os.path.join(work, "a"), telemetry(spark, [node_row(7, 3.0)]))
-    assert out.count() == 4
-    with pytest.raises(prepare.ArchiveRefused):
-        prepare.archive_append(spark, os.path.join(work, "a"), telemetry(spark, [node_row(1, 3.0)]))
+    with pytest.raises(archive.ArchiveRefused):
+        archive.archive_append(spark, path, newer.drop("source_file"))
+    before = set(glob.glob(path + "/**/*.parquet", recursive=True))
+    got = archive.archive_append(spark, path, newer)
+    assert [r["node_cpu_usage"] for r in got.orderBy("timestamp").collect()] == [1.0, 1.0, 1.0, 1.0, 1.0, 2.0]  # archived row wins
+    assert got.schema == first.schema
+    assert before < set(glob.glob(path + "/**/*.parquet", recursive=True)) and archive.batch_numbers(spark, path) == [1, 2]
 
 
 def test_upload_and_analysed_marks_update_only_their_run(spark):
