@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qosmos.sources import export as ex
-from qosmos.sources.tables import read_table
+from qosmos.sources.tables import output_dir, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_lines")
 
 
-def header_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.header_validation(_lines(spark, tables_dir)).select("file_path", "status", "fields")
+def header_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The header check of every file; lines of rejected files go to ``quarantine_dir`` (a new folder by default)."""
+    lines = _lines(spark, tables_dir)
+    checked = ex.header_validation(lines).select("file_path", "status", "fields")
+    ex.quarantine_rejected(lines, checked, quarantine_dir or output_dir(spark, "quarantine"))
+    return checked
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from qosmos.operators import evaluate as ev
 from qosmos.operators import forecast as fc
 from qosmos.operators import series as sr
 from qosmos.operators import windows as wn
-from qosmos.sources.tables import read_table
+from qosmos.sources.sinks import delivered, save_params
+from qosmos.sources.tables import output_dir, read_table
 
 
 def _load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +67,18 @@ def patchify(spark: SparkSession, tables_dir: str, patch_len: int = 16, stride:
     return wn.patchify(wn.windows_seq2seq(_load(spark, tables_dir)), patch_len, stride)
 
 
-def scale_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scale_minmax(spark: SparkSession, tables_dir: str, scaler_dir: str | None = None) -> DataFrame:
+    """Channels scaled by their range, which is stored in ``scaler_dir`` (a new folder by default)."""
     d = _load(spark, tables_dir)
-    return wn.apply_minmax(d, wn.minmax_params(d)).select(d.columns)
+    params = delivered(wn.minmax_params(d), scaler_dir or output_dir(spark, "minmax-scalers"))
+    return wn.apply_minmax(d, params).select(d.columns)
 
 
-def scale_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scale_standard(spark: SparkSession, tables_dir: str, scaler_dir: str | None = None) -> DataFrame:
+    """Channels scaled by mean and deviation, which are stored in ``scaler_dir`` (a new folder by default)."""
     d = _load(spark, tables_dir)
-    return wn.apply_standard(d, wn.standard_params(d)).select(d.columns)
+    params = delivered(wn.standard_params(d), scaler_dir or output_dir(spark, "standard-scalers"))
+    return wn.apply_standard(d, params).select(d.columns)
 
 
 def normalize_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,12 +156,16 @@ def forecaster_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
-def fit_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fc.fit_per_series(_load(spark, tables_dir))
+def fit_per_series(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """One model per series, stored in ``model_dir`` (a new folder by default)."""
+    return delivered(fc.fit_per_series(_load(spark, tables_dir)), model_dir or output_dir(spark, "series-models"))
 
 
-def seq2seq_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wn.seq2seq_training_set(_load(spark, tables_dir))[0]
+def seq2seq_training_set(spark: SparkSession, tables_dir: str, scaler_dir: str | None = None) -> DataFrame:
+    """Scaled windows with their calendar marks; the scalers are stored in ``scaler_dir`` (a new folder by default)."""
+    windows, scalers = wn.seq2seq_training_set(_load(spark, tables_dir))
+    save_params(scalers, scaler_dir or output_dir(spark, "seq2seq-scalers"))
+    return windows
 
 
 # Reference SQL (DuckDB dialect) over the tables as views, used to test the jobs above.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qosmos.operators import archive, decide, prepare
-from qosmos.plans.telemetry import PLACEMENT_CTES, TELEMETRY_ORDER_SQL
+from qosmos.plans.telemetry import PLACEMENT_CTES, TELEMETRY_ORDER_SQL, publish_decisions
+from qosmos.sources.sinks import delivered, save_params
 from qosmos.sources.tables import materialize, output_dir, read_table
 
 
@@ -20,13 +21,17 @@ def training_set_build(spark: SparkSession, tables_dir: str, archive_dir: str |
     return archive.archive_append(spark, archive_dir or output_dir(spark, "training-archive"), rows, ("timestamp", "cluster"))
 
 
-def inference_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.inference_set(_telemetry(spark, tables_dir))[0]
+def inference_set_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete series for the predictor, written as one folder per cluster to ``out_dir`` (a new one by default)."""
+    series = prepare.inference_set(_telemetry(spark, tables_dir))[0]
+    prepare.write_by_cluster(series, out_dir or output_dir(spark, "inference-set"))
+    return series
 
 
-def forecast_publish(spark: SparkSession, tables_dir: str, output_len: int = 10) -> DataFrame:
+def forecast_publish(spark: SparkSession, tables_dir: str, output_len: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The next latencies of each cluster, written to ``out_dir`` (a new folder by default)."""
     series = prepare.inference_set(_telemetry(spark, tables_dir))[0]
-    return prepare.naive_forecast(series, output_len=output_len)
+    return delivered(prepare.naive_forecast(series, output_len=output_len), out_dir or output_dir(spark, "forecast"))
 
 
 def forecast_rows(spark: SparkSession, tables_dir: str, output_len: int = 10) -> DataFrame:
@@ -35,17 +40,24 @@ def forecast_rows(spark: SparkSession, tables_dir: str, output_len: int = 10) ->
 
 
 def proactive_migration(spark: SparkSession, tables_dir: str, agg: str = "avg",
-                        app: str = decide.DEFAULT_APP) -> DataFrame:
-    """Forecast each cluster's latency, aggregate the forecast, decide by site rule and next site."""
-    series = prepare.inference_set(_telemetry(spark, tables_dir))[0]
-    qos = prepare.forecast_qos(prepare.naive_forecast(series), agg)
+                        app: str = decide.DEFAULT_APP, out_dir: str | None = None) -> DataFrame:
+    """Forecast each cluster's latency, aggregate the forecast, decide by site rule and next site.
+
+    The forecast and the decisions are written to ``out_dir`` (a new folder by default).
+    """
+    out_dir = out_dir or output_dir(spark, "proactive-decisions")
+    forecast = forecast_publish(spark, tables_dir, out_dir=f"{out_dir}/forecast")
+    qos = prepare.forecast_qos(forecast, agg)
     sites = read_table(spark, tables_dir, "sites")
     services = read_table(spark, tables_dir, "services")
-    return decide.decide(qos, sites, services, app)
+    return publish_decisions(decide.decide(qos, sites, services, app), out_dir, app)
 
 
-def lstm_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.lstm_training_set(_telemetry(spark, tables_dir))[0]
+def lstm_training_set(spark: SparkSession, tables_dir: str, scaler_dir: str | None = None) -> DataFrame:
+    """Scaled windows per cluster; the scaler parameters are stored in ``scaler_dir`` (a new folder by default)."""
+    windows, scalers = prepare.lstm_training_set(_telemetry(spark, tables_dir))
+    save_params(scalers, scaler_dir or output_dir(spark, "window-scalers"))
+    return windows
 
 
 def batch_scoring(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:

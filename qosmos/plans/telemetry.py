@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from qosmos.operators import aggregate as agg
 from qosmos.operators import clean, decide, series
-from qosmos.sources.tables import read_table
+from qosmos.sources.sinks import delivered
+from qosmos.sources.tables import output_dir, read_table
 
 
 def _telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,12 +27,23 @@ def dedup_ordered(spark: SparkSession, tables_dir: str, keep: str = "last") -> D
     return clean.dedup_ordered(_telemetry(spark, tables_dir), keep=keep)
 
 
-def gate_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.gate_nulls_report(_telemetry(spark, tables_dir))
+def _gated(rows: DataFrame, report: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the gate's report and the rows of the clusters that pass; returns the report."""
+    report = delivered(report, f"{out_dir}/report")
+    clean.drop_gated(rows, report).write.parquet(f"{out_dir}/rows")
+    return report
 
 
-def gate_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.gate_complete_report(_telemetry(spark, tables_dir))
+def gate_nulls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """NULL counts per cluster; the rows of clusters without any go to ``rows`` in ``out_dir`` (a new folder by default)."""
+    rows = _telemetry(spark, tables_dir)
+    return _gated(rows, clean.gate_nulls_report(rows), out_dir or output_dir(spark, "gate-nulls"))
+
+
+def gate_complete(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Length of each cluster's series; the rows of long enough ones go to ``rows`` in ``out_dir`` (a new folder by default)."""
+    rows = _telemetry(spark, tables_dir)
+    return _gated(rows, clean.gate_complete_report(rows), out_dir or output_dir(spark, "gate-complete"))
 
 
 def interpolate_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,15 +113,19 @@ def sla_breach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reactive_migration(spark: SparkSession, tables_dir: str, agg_name: str = "avg",
-                       app: str = decide.DEFAULT_APP) -> DataFrame:
-    """Which clusters should give up the app, and where it should go: the flagship decision."""
-    return decide.reactive_decision(_telemetry(spark, tables_dir), _sites(spark, tables_dir),
-                                    _services(spark, tables_dir), agg_name, app)
+                       app: str = decide.DEFAULT_APP, out_dir: str | None = None) -> DataFrame:
+    """Which clusters should give up the app, and where it should go: the flagship decision.
+
+    The decisions and their report are published in ``out_dir`` (a new folder by default).
+    """
+    decisions = decide.reactive_decision(_telemetry(spark, tables_dir), _sites(spark, tables_dir),
+                                         _services(spark, tables_dir), agg_name, app)
+    return publish_decisions(decisions, out_dir or output_dir(spark, "reactive-decisions"), app)
 
 
-def publish_decisions(decisions: DataFrame, out_dir: str, app: str = decide.DEFAULT_APP) -> None:
-    """Writes the decision table (Parquet) and a JSON report line per service (text)."""
-    decisions.write.parquet(f"{out_dir}/decisions")
+def publish_decisions(decisions: DataFrame, out_dir: str, app: str = decide.DEFAULT_APP) -> DataFrame:
+    """Writes the decision table (Parquet) and a JSON report line per service (text); returns the stored table."""
+    decisions = delivered(decisions, f"{out_dir}/decisions")
     report = decisions.select(
         F.to_json(F.struct(
             F.concat(F.lit(f"{app} - "), F.col("display_name")).alias("service"),
@@ -117,6 +133,7 @@ def publish_decisions(decisions: DataFrame, out_dir: str, app: str = decide.DEFA
         )).alias("value")
     )
     report.write.text(f"{out_dir}/report")
+    return decisions
 
 
 # Reference SQL (DuckDB dialect) over the tables as views, used to test the jobs above.

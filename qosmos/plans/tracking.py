@@ -9,7 +9,9 @@ from qosmos.operators import decide
 from qosmos.operators import evaluate as ev
 from qosmos.operators import runs as rn
 from qosmos.operators.aggregate import qos_summary
-from qosmos.sources.tables import read_table
+from qosmos.plans.telemetry import publish_decisions
+from qosmos.sources.sinks import delivered
+from qosmos.sources.tables import output_dir, read_table
 
 
 def _runs(spark, tables_dir):
@@ -78,19 +80,29 @@ def select_best(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qos_upload(spark: SparkSession, tables_dir: str, experiment: str = rn.VIDEO_EXPERIMENT,
-               run_name: str = "edge-team") -> DataFrame:
+               run_name: str = "edge-team", out_dir: str | None = None) -> DataFrame:
+    """Forecast QoS logged on the latest run; ``out_dir`` (a new folder by default) gets the upload and the updated run records."""
+    out_dir = out_dir or output_dir(spark, "qos-upload")
     runs = _runs(spark, tables_dir)
     d = runs.crossJoin(F.broadcast(_now(runs)))  # one row
-    return rn.qos_upload(_forecasts(spark, tables_dir), d, F.col("_now"), experiment, run_name)
+    upload = delivered(rn.qos_upload(_forecasts(spark, tables_dir), d, F.col("_now"), experiment, run_name), f"{out_dir}/upload")
+    rn.log_upload(runs, upload).write.parquet(f"{out_dir}/runs")
+    return upload
 
 
 def placement_decision(spark: SparkSession, tables_dir: str, agg: str = "avg",
-                       app: str = decide.DEFAULT_APP) -> DataFrame:
-    pairs = rn.pending_pairs(_runs(spark, tables_dir), agg=agg)
+                       app: str = decide.DEFAULT_APP, out_dir: str | None = None) -> DataFrame:
+    """Decisions for the pending run; ``out_dir`` (a new folder by default) gets them, their report and the run records marked as analysed."""
+    out_dir = out_dir or output_dir(spark, "placement-decisions")
+    runs = _runs(spark, tables_dir)
+    pairs = rn.pending_pairs(runs, agg=agg)
     sites = read_table(spark, tables_dir, "sites")
     services = read_table(spark, tables_dir, "services")
     out = decide.decide(pairs.select("run_id", "idx", "cluster", "qos"), sites, services, app)
-    return out.select("run_id", "idx", "cluster", "display_name", "site_type", "qos", "migrate", "destination_site_id")
+    out = out.select("run_id", "idx", "cluster", "display_name", "site_type", "qos", "migrate", "destination_site_id")
+    decisions = publish_decisions(out, out_dir, app)
+    rn.mark_analysed(runs, decisions).write.parquet(f"{out_dir}/runs")
+    return decisions
 
 
 def error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,12 @@ def write_by_key(df: DataFrame, path: str, key: str, fmt: str = "csv") -> None:
         w.parquet(path)
 
 
+def delivered(df: DataFrame, path: str) -> DataFrame:
+    """Writes a job's result as Parquet and reads it back, so it is computed once; an existing path is refused."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_params(params: DataFrame, path: str) -> None:
     """Stores fitted per-key state (scalers, weights) as a Parquet table."""
     params.write.parquet(path)
