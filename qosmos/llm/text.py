@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,16 +38,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for a job's files in the shared checkpoint folder.
-
-    A session on a single machine that names none gets a temporary one; a cluster must name its own.
-    """
-    if checkpoint_dir(spark) is None and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="qosmos-"))
-    return work_dir(spark, name)
-
-
 def if_small(df: DataFrame) -> DataFrame:
     """Marks a stored table of ids for broadcast if it has at most BROADCAST_ROWS rows."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -13,7 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qosmos.llm.text import output_dir, slices, stored
+from qosmos.llm.text import slices, stored
+from qosmos.sources.tables import output_dir
 
 #: Pieces of text whose tokens a worker remembers, 16 bytes and their ids each.
 REMEMBERED = 1_500_000
@@ -187,8 +188,9 @@ def token_index(tokens: DataFrame) -> DataFrame:
                 pa.array([crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())],
                 ["doc_id", "n_tokens", "ids_crc32"])
 
-    sizes = stored(tokens.mapInArrow(measure, "doc_id long, n_tokens long, ids_crc32 long")
-                   .repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "token-sizes")
+    # Stored before the range shuffle, which reads its input twice: once to find the ranges.
+    measured = stored(tokens.mapInArrow(measure, "doc_id long, n_tokens long, ids_crc32 long"), "token-sizes")
+    sizes = stored(measured.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "token-ranges")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each part
     parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("total")).select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     inside = Window.partitionBy("part").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
