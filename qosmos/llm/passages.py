@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from qosmos.llm.similar import link_similar
 from qosmos.llm.text import if_small, long_lists, mixed, shingles, slices, stored
+from qosmos.llm.word_runs import repeated_runs
 
 #: Hash functions and how many must agree in a band: 10 bands of 2. Paragraphs of similarity 0.8 miss
 #: each other with a probability of 4 in 100,000; unrelated ones share no run of five words, so none is needed to part them.
@@ -43,17 +44,39 @@ def paragraphs(texts: pa.Array, least_words: int) -> tuple[np.ndarray, np.ndarra
     return rows[keep], starts[keep], lines.filter(long_)
 
 
+def outside(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``spans`` without those clusters whose every span lies inside spans of one cluster of ``others``."""
+    around = others.select("doc_id", F.col("start").alias("from"), F.col("stop").alias("to"), F.col("cluster_id").alias("other"))
+    inside = (spans.join(around, "doc_id").where("from <= start and stop <= to")
+              .groupBy("cluster_id", "other").agg(F.count("*").alias("n")))
+    covered = inside.join(spans.groupBy("cluster_id").agg(F.count("*").alias("n")), ["cluster_id", "n"], "left_semi")
+    return spans.join(if_small(stored(covered.select("cluster_id").distinct(), "covered")), "cluster_id", "left_anti").select(spans.columns)
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 25, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Finds paragraphs that stand in several documents and says which occurrence stays.
-
-    A paragraph is a line of at least ``least_words`` words; shorter ones repeat by chance.
-    Two are alike if their runs of ``shingle`` words have a Jaccard similarity of
-    ``percent`` or more, with A-Z lower-cased. Returns one row per occurrence of a
-    paragraph that has its like in another document: ``doc_id``, ``start`` and ``stop``
-    (code points in the text), ``cluster_id`` and ``kept``, true for the occurrence with the
-    smallest doc_id and start. Documents without such a paragraph have no row. Null texts
-    have no paragraphs and rows with a null doc_id are passed over; rows that repeat a
-    doc_id count as one document. Other columns are ignored.
+    """Finds passages that stand in several documents and says which occurrence stays.
+
+    These are all runs of ``least_words`` or more words that another document holds word for
+    word, across line breaks and whatever surrounds them, and paragraphs that are alike.
+    Returns one row per occurrence: ``doc_id``, ``start`` and ``stop`` (code points in the
+    text), ``cluster_id`` and ``kept``, true for one occurrence of each cluster, the first by
+    doc_id and start. What lies inside the passages of one other cluster everywhere has no rows of its own.
+    Documents without such a passage have no row. Null texts have no passages and rows with
+    a null doc_id are passed over; rows that repeat a doc_id count as one document. Other
+    columns are ignored.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    alike = stored(similar_paragraphs(texts, least_words, shingle, percent), "similar-paragraphs")
+    runs = stored(outside(stored(repeated_runs(texts, least_words), "repeated-runs"), alike), "other-runs")
+    return outside(alike, runs).unionByName(runs)
+
+
+def similar_paragraphs(texts: DataFrame, least_words: int, shingle: int, percent: int) -> DataFrame:
+    """Paragraphs of ``texts (doc_id, text)`` that have their like in another document.
+
+    A paragraph is a line of at least ``least_words`` words. Two are alike if their runs of
+    ``shingle`` words have a Jaccard similarity of ``percent`` or more, with A-Z lower-cased.
+    The columns are those of ``repeated_passages``.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +98,6 @@ def repeated_passages(docs: DataFrame, least_words: int = 25, shingle: int = 5,
                 yield pa.RecordBatch.from_arrays([pa.array([n for n in nodes if n is not None], pa.int64()),
                                                   long_lists(shingles(lines.filter(asked), shingle))], ["node", "items"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     found = stored(texts.mapInArrow(sketch, "doc_id long, start long, stop long, digest binary, bands array<long>")
                    .withColumn("node", F.monotonically_increasing_id()), "paragraphs")
     # Paragraphs with equal shingles are one item from here on, whatever their number.

@@ -76,6 +76,14 @@ def word_hashes(coded: pa.DictionaryArray) -> np.ndarray:
     return own[coded.indices.to_numpy(zero_copy_only=False)]
 
 
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` neighbouring words."""
+    runs = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
+        runs = runs * CHAIN + hashes[k:len(hashes) - size + 1 + k] if len(runs) else runs
+    return mixed(runs)
+
+
 def shingles(texts: pa.Array, size: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``size`` words.
 
@@ -84,10 +92,7 @@ def shingles(texts: pa.Array, size: int) -> list[np.ndarray]:
     coded, rows = words(texts)
     hashes = word_hashes(coded)
     bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-    runs = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
-    for k in range(size):
-        runs = runs * CHAIN + hashes[k:len(hashes) - size + 1 + k] if len(runs) else runs
-    runs = mixed(runs)
+    runs = run_hashes(hashes, size)
     out = []
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
         if b - a >= size:
