@@ -27,6 +27,8 @@ ASIDE_NAMES = re.compile(
 HOLDERS = {"article", "main", "section", "div", "td", "body"}
 #: Elements that close an open one of the same kind.
 SIBLINGS = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Share of a page's dense text that its main region holds at least; the rest may be teasers, adverts and notices.
+MAIN_SHARE = 0.8
 #: Lines over which the text-to-tag ratio is smoothed (standard deviation).
 SIGMA = 1.0
 BLANK = re.compile(r"\s+")
@@ -125,23 +127,28 @@ _KERNEL /= _KERNEL.sum()
 
 
 def content_lines(ratios: list[float]) -> list[bool]:
-    """Lines of content: those whose smoothed text-to-tag ratio is nearer to the dense than to the sparse cluster."""
-    smooth = np.convolve([ratios[0]] * _REACH + ratios + [ratios[-1]] * _REACH, _KERNEL, mode="valid").tolist()
+    """Lines of content: those whose text-to-tag ratio, smoothed or their own, is nearer to the dense than to the sparse cluster.
+
+    Ratios are compared by their logarithms, so one very long line doesn't make the others sparse.
+    """
+    smooth = np.log1p(np.convolve([ratios[0]] * _REACH + ratios + [ratios[-1]] * _REACH, _KERNEL, mode="valid")).tolist()
     threshold, before = sum(smooth) / len(smooth), None
     while threshold != before:  # two means: the threshold lies half-way between the clusters
         dense, sparse = [x for x in smooth if x >= threshold], [x for x in smooth if x < threshold]
         if not dense or not sparse:
             break
         before, threshold = threshold, (sum(dense) / len(dense) + sum(sparse) / len(sparse)) / 2
-    return [x >= threshold for x in smooth] if max(smooth) >= threshold else [True] * len(smooth)
+    nearest = np.maximum(smooth, np.log1p(ratios)).tolist()  # a paragraph beside a heading counts by its own ratio
+    return [x >= threshold for x in nearest] if max(nearest) >= threshold else [True] * len(nearest)
 
 
 def main_text(html: str) -> str:
     """The article of a page, its blocks joined by an empty line; empty if the page has none.
 
     Dense regions say where the article is. Its text is then read from the smallest element
-    that holds most of them, so that short paragraphs and headings between or beside dense
-    ones stay.
+    that holds nearly all of them, so that short paragraphs and headings between or beside
+    dense ones stay. If an ``<article>`` around that element holds as much, it is read
+    instead. Several articles that share the text are read together.
     """
     parser = LineParser()
     parser.feed(html)
@@ -154,9 +161,9 @@ def main_text(html: str) -> str:
     for (line, text), chosen in zip(lines, dense, strict=True):
         for holder in line.holders if chosen else ():
             weight[holder] = weight.get(holder, 0) + len(text)
-    most = max(weight.values())
-    articles = [h for h in weight if parser.kinds[h] == "article"]
-    holder = max(articles, key=weight.get) if articles else max(h for h, w in weight.items() if w > 0.6 * most)
+    # Elements that hold so much lie inside each other; later ones are further in.
+    regions = [h for h, w in weight.items() if w >= MAIN_SHARE * weight[0]]
+    holder = min((h for h in regions if parser.kinds[h] == "article"), default=max(regions))
     return "\n\n".join(text for line, text in lines if holder in line.holders)
 
 
