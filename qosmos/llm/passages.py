@@ -21,15 +21,16 @@ FUNCTIONS, BAND = 20, 2
 _SEEDS = mixed(np.arange(101, 101 + FUNCTIONS, dtype=np.uint64)) | np.uint64(1)
 
 
-def min_bands(items: np.ndarray) -> np.ndarray:
-    """The MinHash band hashes of a set of 64-bit hashes."""
-    low = np.full(FUNCTIONS, ~np.uint64(0))
-    for at in range(0, len(items), 4096):
-        np.minimum(low, (_SEEDS[:, None] * items[None, at:at + 4096]).min(axis=1), out=low)
-    bands = np.arange(FUNCTIONS // BAND, dtype=np.uint64)
-    for row in mixed(low).reshape(BAND, -1):
-        bands = mixed(bands + row)
-    return bands
+def min_bands(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The MinHash band hashes of sets of 64-bit hashes, none of them empty."""
+    if not sets:
+        return []
+    flat, first = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+    low = np.array([np.minimum.reduceat(flat * seed, first) for seed in _SEEDS])
+    bands = np.arange(FUNCTIONS // BAND, dtype=np.uint64)[:, None]
+    for part in mixed(low).reshape(BAND, FUNCTIONS // BAND, len(sets)):
+        bands = mixed(bands + part)
+    return list(bands.T)
 
 
 def paragraphs(texts: pa.Array, least_words: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -86,7 +87,7 @@ def similar_paragraphs(texts: DataFrame, least_words: int, shingle: int, percent
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").take(pa.array(rows)), pa.array(starts), pc.add(pa.array(starts), pc.utf8_length(lines).cast(pa.int64())),
                     pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
-                    long_lists([min_bands(s) for s in sets])], ["doc_id", "start", "stop", "digest", "bands"])
+                    long_lists(min_bands(sets))], ["doc_id", "start", "stop", "digest", "bands"])
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qosmos.llm.text import if_small, mixed, run_hashes, slices, stored, word_hashes, words
+from qosmos.llm.text import CHAIN, if_small, mixed, run_hashes, slices, stored, word_hashes, words
 
 #: Words in a fingerprint. Each run is represented by the least fingerprint inside it, so equal runs
 #: have equal ones, and neighbouring runs mostly share theirs.
@@ -44,21 +45,40 @@ def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points[first] - before, points[last + 1] - before
 
 
-def runs_in(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the hash of each word; the words at which a run of ``size`` words starts, and its fingerprint."""
+@dataclass(frozen=True)
+class Stretches:
+    """The runs of some texts: the row of each word, the word at which each run starts, its hash and
+    fingerprint; and stretches of neighbouring runs with one fingerprint: their first runs, lengths and hashes."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    runs: np.ndarray
+    prints: np.ndarray
+    first: np.ndarray
+    lengths: np.ndarray
+    hashes: np.ndarray
+
+
+def stretches(texts: pa.Array, size: int) -> Stretches:
+    """Cuts texts into runs of ``size`` words and stretches of them."""
     coded, rows = words(texts)
-    hashes = word_hashes(coded)
     if len(rows) < size:
-        return rows, hashes, np.empty(0, np.int64), np.empty(0, np.uint64)
+        none, codes = np.empty(0, np.int64), np.empty(0, np.uint64)
+        return Stretches(rows, none, codes, codes, none, none, codes)
+    hashes, part = word_hashes(coded), min(FINGERPRINT, size)
     starts = np.flatnonzero(rows[:len(rows) - size + 1] == rows[size - 1:])
-    part = min(FINGERPRINT, size)
-    return rows, hashes, starts, least_of(run_hashes(hashes, part), size - part + 1)[starts]
+    prints, runs = least_of(run_hashes(hashes, part), size - part + 1)[starts], run_hashes(hashes, size)[starts]
+    first = np.flatnonzero(breaks(rows[starts], prints, at=starts, after=starts + 1))
+    lengths = np.diff(np.append(first, len(starts)))
+    within = (np.arange(len(starts)) - np.repeat(first, lengths)).astype(np.uint64)
+    sums = np.add.reduceat(mixed(runs + within * CHAIN), first) if len(first) else runs
+    return Stretches(rows, starts, runs, prints, first, lengths, sums)
 
 
-def breaks(*columns: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """True where a row doesn't continue the one before it: another value in a column, or a gap in ``at``."""
+def breaks(*columns: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """True where a row doesn't continue the one before it: another value in a column, or ``at`` beyond the last ``after``."""
     new = np.ones(len(at), bool)
-    new[1:] = at[1:] - at[:-1] > 1
+    new[1:] = at[1:] > after[:-1]
     for column in columns:
         new[1:] |= column[1:] != column[:-1]
     return new
@@ -66,17 +86,17 @@ def breaks(*columns: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def with_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds to rows sorted by ``source`` and ``source_at`` the first place of the unbroken stretch that they are in."""
-    before = np.empty((3, 0), np.int64)
+    before = np.empty((4, 0), np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
-        own = [batch.column(c).to_numpy() for c in ("source", "source_at")]
-        source, at = (np.append(b, o) for b, o in zip(before, own))
-        new = breaks(source, at=at)
+        own = [batch.column(c).to_numpy() for c in ("source", "source_at", "after")]
+        source, at, after = (np.append(b, o) for b, o in zip(before, own))
+        new = breaks(source, at=at, after=after)
         origin = at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
         if before.size:
-            origin[np.cumsum(new) == 1] = before[2, 0]
-        before = np.array([[source[-1]], [at[-1]], [origin[-1]]])
+            origin[np.cumsum(new) == 1] = before[3, 0]
+        before = np.array([[source[-1]], [at[-1]], [after[-1]], [origin[-1]]])
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(origin[len(at) - batch.num_rows:])], [*batch.schema.names, "origin"])
 
 
@@ -84,16 +104,16 @@ def whole_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins neighbouring runs, sorted by ``doc_id`` and ``at``, that have the same source."""
     names = ["doc_id", "start", "stop", "source", "origin", "kept"]
     span = lambda rows: pa.RecordBatch.from_arrays([*(pa.array(r) for r in rows[:5]), pa.array(rows[5].astype(bool))], names)
-    open_, last = np.empty((6, 0), np.int64), np.empty(0, np.int64)
+    open_, last = np.empty((6, 0), np.int64), np.empty((2, 0), np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
         own = np.array([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in names])
-        rows, at = np.append(open_, own, axis=1), np.append(last, batch.column("at").to_numpy())
-        first = np.flatnonzero(breaks(rows[0], *rows[3:], at=at))
+        rows, (at, after) = np.append(open_, own, axis=1), np.append(last, [batch.column(c).to_numpy() for c in ("at", "after")], axis=1)
+        first = np.flatnonzero(breaks(rows[0], *rows[3:], at=at, after=after))
         spans = rows[:, first]
         spans[2] = rows[2, np.append(first[1:], len(at)) - 1]
-        open_, last = spans[:, -1:], at[-1:]
+        open_, last = spans[:, -1:], np.array([at[-1:], after[-1:]])
         yield span(spans[:, :-1])
     yield span(open_)
 
@@ -111,36 +131,44 @@ def repeated_runs(texts: DataFrame, size: int) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, own in slices(batch, "text"):
-                rows, _, starts, prints = runs_in(own, size)
-                new = breaks(rows[starts], prints, at=np.zeros(len(starts), np.int64))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows[starts[new]])), pa.array(prints[new].view(np.int64))], ["doc_id", "print"])
+                x = stretches(own, size)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(x.rows[x.starts[x.first]])), pa.array(x.prints[x.first].view(np.int64)),
+                                                  pa.array(x.hashes.view(np.int64))], ["doc_id", "print", "stretch"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows to compare: whole stretches where all with their fingerprint are equal, single runs elsewhere."""
         for batch in batches:
             for part, own in slices(batch, "text"):
-                rows, hashes, starts, prints = runs_in(own, size)
-                starts = starts[np.isin(prints, part.column("prints").flatten().to_numpy().view(np.uint64))]
-                row, run = rows[starts], run_hashes(hashes, size)[starts] if len(starts) else np.empty(0, np.uint64)
+                x = stretches(own, size)
+                whole, single = (np.isin(x.prints[x.first], part.column(c).flatten().to_numpy().view(np.uint64)) for c in ("equal", "mixed"))
+                take = np.repeat(single, x.lengths)
+                take[x.first[whole]] = True
+                lengths, codes = np.ones(len(x.starts), np.int64), x.runs.copy()
+                lengths[x.first[whole]], codes[x.first[whole]] = x.lengths[whole], x.hashes[whole]
+                starts, lengths, codes = x.starts[take], lengths[take], codes[take]
+                row = x.rows[starts]
                 # Different texts under one doc_id get places far apart.
-                base = np.array([(xxhash.xxh3_64_intdigest(t) >> 33) << 32 for t in own.to_pylist()], np.int64) - np.searchsorted(rows, np.arange(len(own)))
+                base = np.array([(xxhash.xxh3_64_intdigest(t) >> 49) << 40 for t in own.to_pylist()], np.int64) - np.searchsorted(x.rows, np.arange(len(own)))
                 at = base[row] + starts
-                _, first, same = np.unique(mixed(run + mixed(row.astype(np.uint64))), return_index=True, return_inverse=True)
+                _, first, same = np.unique(mixed(codes + mixed(row.astype(np.uint64))), return_index=True, return_inverse=True)
                 start, stop = word_places(own)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(run.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(at), pa.array(at[first[same]]),
-                    pa.array(start[starts]), pa.array(stop[starts + size - 1])], ["run", "doc_id", "at", "first_at", "start", "stop"])
-
-    prints = stored(texts.mapInArrow(sample, "doc_id long, print long"), "fingerprints")
-    shared = prints.groupBy("print").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    asked = prints.join(shared, "print", "left_semi").groupBy("doc_id").agg(F.collect_set("print").alias("prints"))
+                    pa.array(codes.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(at), pa.array(lengths), pa.array(at[first[same]]),
+                    pa.array(start[starts]), pa.array(stop[starts + lengths + size - 2])], ["run", "doc_id", "at", "n", "first_at", "start", "stop"])
+
+    prints = stored(texts.mapInArrow(sample, "doc_id long, print long, stretch long"), "fingerprints")
+    shared = (prints.groupBy("print").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), (F.min("stretch") == F.max("stretch")).alias("alike"))
+              .where("lo < hi").select("print", "alike"))
+    asked = (prints.select("doc_id", "print").join(shared, "print").groupBy("doc_id")
+             .agg(F.collect_set(F.when(F.col("alike"), F.col("print"))).alias("equal"), F.collect_set(F.when(~F.col("alike"), F.col("print"))).alias("mixed")))
     runs = stored(texts.join(if_small(stored(asked, "shared-fingerprints")), "doc_id")
-                  .mapInArrow(compared, "run long, doc_id long, at long, first_at long, start long, stop long"), "runs")
-    sources = (runs.groupBy("run").agg(F.min("doc_id").alias("source"), F.min_by("first_at", "doc_id").alias("source_at"), F.max("doc_id").alias("last"))
-               .where("source < last").select("run", "source", "source_at")
+                  .mapInArrow(compared, "run long, doc_id long, at long, n long, first_at long, start long, stop long"), "runs")
+    sources = (runs.groupBy("run").agg(F.min("doc_id").alias("source"), F.min_by("first_at", "doc_id").alias("source_at"), F.max("doc_id").alias("last"), F.max("n").alias("n"))
+               .where("source < last").select("run", "source", "source_at", (F.col("source_at") + F.col("n")).alias("after"))
                .repartition("source").sortWithinPartitions("source", "source_at")
-               .mapInArrow(with_origin, "run long, source long, source_at long, origin long"))
+               .mapInArrow(with_origin, "run long, source long, source_at long, after long, origin long").drop("after"))
     spans = (runs.join(sources, "run")
-             .select("doc_id", "at", "start", "stop", "source", "origin", ((F.col("doc_id") == F.col("source")) & (F.col("at") == F.col("source_at"))).alias("kept"))
+             .select("doc_id", "at", (F.col("at") + F.col("n")).alias("after"), "start", "stop", "source", "origin", ((F.col("doc_id") == F.col("source")) & (F.col("at") == F.col("source_at"))).alias("kept"))
              .repartition("doc_id").sortWithinPartitions("doc_id", "at")
              .mapInArrow(whole_spans, "doc_id long, start long, stop long, source long, origin long, kept boolean"))
     return spans.select("doc_id", "start", "stop", F.bitwise_not(F.shiftrightunsigned(F.xxhash64("source", "origin"), 1)).alias("cluster_id"), "kept")
