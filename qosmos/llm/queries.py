@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +13,12 @@ from qosmos.llm.exact_duplicates import exact_duplicates
 from qosmos.llm.near_duplicates import near_duplicates
 from qosmos.llm.packing import cut_documents, pack
 from qosmos.llm.passages import repeated_passages
+from qosmos.llm.quality import fit_quality, judge_quality
 from qosmos.llm.secrets import BASE_RULES, find_secrets
 from qosmos.llm.suffix_tree import score_documents
 from qosmos.llm.tokens import token_files
 from qosmos.llm.toxicity import fit_severity, score_severity
+from qosmos.llm.vector_codes import compress
 from qosmos.llm.web_pages import extract_pages
 from qosmos.sources.tables import read_table
 
@@ -91,3 +94,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of all documents in training sequences of 1024 tokens."""
     return pack(cut_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end=2, capacity=SEQUENCE), SEQUENCE)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of documents and whether they are good enough to keep, by rules and by trees fitted on the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    judged = judge_quality(docs, fit_quality(docs, read_table(spark, tables_dir, "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings as four bytes each, with their errors and a checksum of the codebooks."""
+    coded, books = compress(read_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.reshape(-1).tolist()).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c.cast("long")), 2, "0"))), "")
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -43,6 +43,24 @@ def if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, size: str) -> DataFrame:
+    """Adds the columns of a stored table with one row for each key of ``rows``; null keys match.
+
+    ``size`` names its column with the key's number of rows, which isn't added. If the table
+    is too large for a broadcast, only keys with a notable share of all rows are broadcast,
+    so that none of them meets in one task; the others are shuffled.
+    """
+    def joined(own: DataFrame, part: DataFrame, how: str) -> DataFrame:
+        part = part.drop(size).withColumnRenamed(key, "_key")
+        return own.join(part, own[key].eqNullSafe(part["_key"]), how).drop("_key")
+
+    if table.count() <= BROADCAST_ROWS:
+        return joined(rows, F.broadcast(table), "inner")
+    least = table.agg(F.sum(size)).first()[0] / BROADCAST_ROWS
+    hot, others = table.where(F.col(size) > least), table.where(F.col(size) <= least)
+    return joined(rows, F.broadcast(hot), "inner").unionByName(joined(joined(rows, F.broadcast(hot), "left_anti"), others, "inner"))
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Splits a batch into runs of rows with at most ``limit`` bytes of text (or one row); null texts become empty."""
     texts = batch.column(column).fill_null("")
