@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from qosmos.functions.scalar import telemetry_order_struct
 from qosmos.schema import CLUSTER, PIPELINE_ID, TS
 from qosmos.sources.tables import materialize
+from qosmos.sources.versions import numbered_folders
 
 KEYS = (TS, CLUSTER, PIPELINE_ID)
 BATCH, DAY = "archive_batch", "archive_day"
@@ -33,12 +34,7 @@ def one_per_key(rows: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
 def batch_numbers(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
     """The numbers of the batches, oldest first; ``complete`` leaves out those whose append failed."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith(f"{BATCH}=")]
-    return sorted(int(p.getName().split("=")[1]) for p in found if not complete or fs.exists(p.suffix("/_SUCCESS")))
+    return numbered_folders(spark, path, BATCH, complete)
 
 
 def _read(spark: SparkSession, path: str, numbers: Sequence[int]) -> DataFrame:

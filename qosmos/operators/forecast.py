@@ -11,6 +11,8 @@ expressions evaluated JVM-side.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qosmos.operators import windows as win
-from qosmos.schema import LOAD_TARGET
+from qosmos.schema import LOAD_CHANNELS, LOAD_TARGET
 
 KEY = win.KEY
 DATE = win.DATE
@@ -181,6 +183,40 @@ def forecast_linear(df: DataFrame, seq_len: int = 10, pred_len: int = 3, relativ
     return forecast_rows(test, yhat)
 
 
+def forecast_all_channels(df: DataFrame, seq_len: int = 10, pred_len: int = 3, mode: str = "M") -> DataFrame:
+    """One affine map per series, shared by its standardised channels, from their last values to the next ones.
+
+    In mode ``M`` all channels are fitted and forecast, in mode ``MS`` only the target. The
+    map is solved from products summed over all train windows and channels. A window with a
+    NULL in any channel drops. Returns one row per test window, step and channel, in the
+    channel's own units.
+    """
+    if mode not in ("M", "MS"):
+        raise ValueError("mode must be 'M' or 'MS'")
+    channels = LOAD_CHANNELS if mode == "M" else [LOAD_TARGET]
+    size = seq_len + pred_len
+    w = win.windows(df, size, LOAD_CHANNELS).filter(
+        F.forall("_w", lambda r: reduce(and_, (r[c].isNotNull() for c in LOAD_CHANNELS))))
+    bounds = win.overlap_bounds(F.col("_n"), seq_len)
+    tags = [F.when((F.col("start") >= a) & (F.col("start") + size <= b), F.lit(name)) for name, (a, b) in bounds.items() if name != "validation"]
+    w = w.withColumn("split", F.explode(F.filter(F.array(*tags), lambda s: s.isNotNull())))
+    scales = win.standard_params(df, channels).groupBy(KEY).agg(F.map_from_entries(F.collect_list(
+        F.struct("channel", F.struct("mean", F.when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd")).alias("sd"))))).alias("_scales"))
+    each = w.join(scales, KEY).withColumn("_c", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("channel"), win.seq.field_array("_w", c).alias("own")) for c in channels])))
+    each = each.withColumn("_s", F.col("_scales")[F.col("_c")["channel"]])
+    scaled = F.transform(F.col("_c")["own"], lambda v: (v - F.col("_s")["mean"]) / F.col("_s")["sd"])
+    each = each.select(
+        KEY, "start", "split", F.col("_c")["channel"].alias("channel"), "_s", F.slice(scaled, 1, seq_len).alias("x"), F.slice(scaled, seq_len + 1, pred_len).alias("_t"),
+        F.slice(F.col("_c")["own"], seq_len + 1, pred_len).alias("y"), F.slice(win.seq.field_array("_w", DATE), seq_len + 1, pred_len).alias("dates"))
+    params = fit_linear(each.filter(F.col("split") == "train"), "x", "_t", seq_len, pred_len)
+    test = each.filter(F.col("split") == "test").join(params, KEY)
+    yhat = F.transform(linear_yhat("x"), lambda v: v * F.col("_s")["sd"] + F.col("_s")["mean"])
+    rows = test.select(KEY, "start", "channel", F.posexplode(F.arrays_zip("dates", "y", yhat.alias("yhat"))).alias("_i", "_r"))
+    return rows.select(KEY, F.col("start").cast("long").alias("start"), (F.col("_i") + 1).cast("int").alias("step"), "channel",
+                       F.col("_r")["dates"].alias("date"), F.col("_r")["y"].alias("y"), F.col("_r")["yhat"].alias("yhat"))
+
+
 def moving_trend(x: Column, length: int, kernel: int = 25) -> Column:
     """Centred moving average inside one window, padded with copies of its first/last value."""
     p = (kernel - 1) // 2

@@ -13,6 +13,7 @@ from qosmos.functions.scalar import clip, nans_to_nulls, qos_score, telemetry_or
 from qosmos.operators import sequence as seq
 from qosmos.operators.aggregate import bucket_start
 from qosmos.operators.clean import dedup_ordered, is_telemetry_row, time_block
+from qosmos.operators.series import chain_offsets, shift_rows, split_name
 from qosmos.sources.tables import materialize
 from qosmos.schema import (
     CLUSTER,
@@ -125,19 +126,37 @@ def inference_rows(telemetry: DataFrame) -> DataFrame:
     return seq.drop_scan_columns(j)
 
 
-def inference_set(telemetry: DataFrame, min_rows: int = 10, min_span_s: int = 270) -> tuple[DataFrame, DataFrame]:
-    """Complete per-cluster inference series and the NULL report taken before gating.
-
-    The gates and the series both read the aggregated rows, so these are computed once.
-    """
+def inference_series(telemetry: DataFrame) -> DataFrame:
+    """One row per (timestamp, cluster): means over its gap-filled pipeline rows, and their number; stored."""
     rows = inference_rows(telemetry)
-    agg = materialize(rows.groupBy(TS, CLUSTER).agg(
+    return materialize(rows.groupBy(TS, CLUSTER).agg(
         F.avg(FPS).alias(FPS),
         F.avg("pipelines_status_avg_pipeline_latency").alias("pipelines_status_avg_pipeline_latency"),
         *[F.avg(c).alias(c) for c in NODE_SERVER],
         F.count(F.lit(1)).alias("number_pipelines"),
         F.avg(LATENCY).alias(LATENCY),
     ).select(*INFERENCE_COLUMNS))
+
+
+def latency_training_set(telemetry: DataFrame, test_size: float = 0.2, val_size: float = 0.1) -> DataFrame:
+    """The series of all clusters on one timeline (``date``), each split in time order for a latency forecaster.
+
+    Clusters follow each other in ascending order, every one from 09:00 on the day after the
+    one before; distances in time within a cluster stay.
+    """
+    rows = inference_series(telemetry)
+    placed = seq.with_position(rows, [CLUSTER], [F.col(TS).asc()], time_block(), out="_row", length=True)
+    chained = shift_rows(placed.withColumn("date", F.col(TS)), chain_offsets(rows), CLUSTER, ts="date")
+    return chained.select("date", CLUSTER, TS, *[c for c in INFERENCE_COLUMNS if c not in (TS, CLUSTER)],
+                          split_name(F.col("_row"), F.col("_n"), test_size, val_size).alias("split"))
+
+
+def inference_set(telemetry: DataFrame, min_rows: int = 10, min_span_s: int = 270) -> tuple[DataFrame, DataFrame]:
+    """Complete per-cluster inference series and the NULL report taken before gating.
+
+    The gates and the series both read the aggregated rows, so these are computed once.
+    """
+    agg = inference_series(telemetry)
     value_cols = [c for c in INFERENCE_COLUMNS if c not in (TS, CLUSTER)]
     # One row per (timestamp, cluster), so one per-cluster aggregation yields the NULL
     # report and both gates (row count = distinct timestamps).
@@ -154,11 +173,6 @@ def inference_set(telemetry: DataFrame, min_rows: int = 10, min_span_s: int = 27
     return agg.join(keep, CLUSTER, "left_semi").select(*INFERENCE_COLUMNS), report
 
 
-def write_by_cluster(df: DataFrame, out_dir: str) -> None:
-    """One output folder per cluster (cluster=<id>/); an existing path is refused."""
-    df.write.partitionBy(CLUSTER).option("header", "true").option("sep", ";").csv(out_dir)
-
-
 def naive_forecast(series: DataFrame, horizon: int = 10, step_s: int = 30, output_len: int | None = None,
                    with_step: bool = False) -> DataFrame:
     """Per cluster, ``horizon`` steps after its latest timestamp, each repeating the latest latency.
@@ -355,6 +369,5 @@ __all__ = [
     "save_predictor",
     "score_windows",
     "training_set",
-    "write_by_cluster",
 ]
 

@@ -13,7 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qosmos.functions.scalar import nan_to_null
+from qosmos.operators import sequence as seq
 from qosmos.operators.aggregate import string_rank
+from qosmos.operators.review import forecast_steps
+from qosmos.schema import CLUSTER, LATENCY, NO_CLUSTER
 
 VIDEO_EXPERIMENT = "video-analytics"
 PREDICTOR_EXPERIMENT = "predictor"
@@ -192,6 +196,30 @@ def qos_upload(forecasts: DataFrame, runs: DataFrame, now: dt.datetime | Column,
     return d.select("run_id", "idx", "cluster", F.col("avg").alias("avg_qos"), F.col("max").alias("max_qos"))
 
 
+def forecast_run_log(forecasts: DataFrame, runs: DataFrame, experiment: str = VIDEO_EXPERIMENT, run_name: str = "edge-team") -> DataFrame:
+    """The steps of each forecast file as metrics of the run that had finished last when the file was written.
+
+    Returns ``source_file``, ``cluster``, ``step``, ``run_id``, ``metric``, ``value`` (mean
+    latency of the step) and ``logged_at`` (when the file was written). Files written before
+    any run of that name had finished give no rows.
+    """
+    files = forecasts.groupBy("source_file").agg(F.max("written_at").alias("logged_at"))
+    finished = runs.filter((F.col("experiment") == experiment) & (F.col("run_name") == run_name) & F.col("end_time").isNotNull())
+    linked = seq.latest_before(files, finished.select(F.col("end_time").alias("logged_at"), "run_id"), [], "logged_at", seq.time_block("logged_at", 3_600))
+    linked = linked.select("source_file", "logged_at", F.col("latest")["run_id"].alias("run_id")).filter(F.col("run_id").isNotNull())
+    steps = forecast_steps(forecasts.withColumn(CLUSTER, F.coalesce(CLUSTER, F.lit(NO_CLUSTER))))
+    values = steps.groupBy("source_file", CLUSTER, "step").agg(F.avg(nan_to_null(LATENCY)).alias("value")).filter(F.col("value").isNotNull())
+    metric = F.concat(F.lit("prediction_"), CLUSTER, F.lit("_step"), F.col("step").cast("string"))
+    return values.join(linked, "source_file").select("source_file", CLUSTER, "step", "run_id", metric.alias("metric"), "value", "logged_at")
+
+
+def log_metrics(runs: DataFrame, logged: DataFrame) -> DataFrame:
+    """The run table with the metrics ``(run_id, metric, value, logged_at, source_file)``; of a metric logged several times, the latest value counts."""
+    latest = logged.groupBy("run_id", "metric").agg(F.max_by("value", F.struct("logged_at", "source_file")).alias("value"))
+    per_run = latest.groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"))
+    return _merge_maps(runs, per_run.select("run_id", F.create_map().cast("map<string,string>").alias("params"), "metrics"))
+
+
 def pending_pairs(runs: DataFrame, experiment: str = VIDEO_EXPERIMENT, agg: str = "avg") -> DataFrame:
     """(run_id, idx, cluster, qos) of the experiment's newest run when it is pending."""
     newest = newest_runs(runs.filter(F.col("experiment") == experiment))
@@ -237,7 +265,7 @@ def log_upload(runs: DataFrame, upload: DataFrame) -> DataFrame:
 
 
 def mark_analysed(runs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The run table after marking each decided run with ``analysed = 'True'``."""
+    """The run table after marking each run of ``decided (run_id)`` with ``analysed = 'True'``."""
     ids = decided.select("run_id").distinct().select(
         "run_id",
         F.create_map(F.lit("analysed"), F.lit("True")).alias("params"),

@@ -177,6 +177,21 @@ def with_position(
     return d if out == RN else d.withColumnRenamed(RN, out)
 
 
+def latest_before(asks: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, block: Column, strict: bool = False) -> DataFrame:
+    """As-of join: each row of ``asks`` with the latest row of ``facts`` that has the same keys, as the struct ``latest``.
+
+    Both have the columns ``keys`` and ``at``; facts of the same time are ordered by their
+    other columns, and the greatest counts. A fact at the very time of the question counts
+    unless ``strict``. Without an earlier fact ``latest`` is NULL. Both sides are merged into
+    one series, so work grows with their rows, not with pairs.
+    """
+    own, known = ([c for c in d.columns if c not in (*keys, at)] for d in (asks, facts))
+    merged = asks.withColumn("_side", F.lit(0 if strict else 2)).unionByName(
+        facts.select(*keys, at, F.struct(*known).alias("_fact"), F.lit(1).alias("_side")), allowMissingColumns=True)
+    d = scan(merged, keys, [F.col(at).asc(), F.col("_side").asc(), F.col("_fact").asc()], block, fill=["_fact"])
+    return d.filter(F.col("_side") != 1).select(*keys, at, *own, F.col("_pv__fact").alias("latest"))
+
+
 def interpolated(c: str, backfill: bool = False, forwardfill: bool = True) -> Column:
     """Linear interpolation by position between the neighbours found by ``scan(fill=...)``.
 

@@ -24,6 +24,11 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.csv_scan(_lines(spark, tables_dir))
 
 
+def project_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of all files that name their columns, whatever the order or number of these."""
+    return ex.declared_rows(_lines(spark, tables_dir))
+
+
 def latest_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.latest_file_scan(_lines(spark, tables_dir))
 
@@ -73,6 +78,20 @@ _KINDS = {"timestamp": _ts, "pipelines_status_start_time": _ts, "cluster": _str,
 _COLS = [c.strip().strip("'") for c in _FULL_HEADER.strip("[]").split(",")]
 _PARSED = ", ".join(_KINDS.get(c, _num)(c) for c in _COLS)
 
+_DECLARED = ", ".join(_KINDS.get(c, _num)(c) for c in _COLS if c != "pipelines_status_idelta_fps")
+
+PROJECT_DECLARED_SQL = """
+WITH h AS (
+  SELECT DISTINCT file_path, string_split(regexp_replace(line, '\\r$', ''), ';') AS header
+  FROM export_lines WHERE line_no = 1 AND ends_with(file_path, '.csv')
+), c AS (
+  SELECT l.file_path, l.line_no, string_split(regexp_replace(l.line, '\\r$', ''), ';') AS f, h.header
+  FROM export_lines l JOIN h USING (file_path)
+  WHERE list_contains(h.header, 'timestamp') AND list_contains(h.header, 'cluster')
+    AND l.line_no > 1 AND regexp_replace(l.line, '\\r$', '') <> ''
+)
+SELECT """ + _DECLARED + ", file_path, line_no FROM c WHERE len(f) = len(header)"
+
 _PARSE = """
 , body AS (
   SELECT l.file_path, l.line_no, string_split(regexp_replace(l.line, '\\r$', ''), ';') AS f, hv.header

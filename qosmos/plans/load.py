@@ -109,6 +109,11 @@ def forecast_nlinear(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.forecast_linear(_load(spark, tables_dir), relative=True)
 
 
+def forecast_all_channels(spark: SparkSession, tables_dir: str, mode: str = "M") -> DataFrame:
+    """Forecasts of all loads and the oil temperature by one map per station."""
+    return fc.forecast_all_channels(_load(spark, tables_dir), mode=mode)
+
+
 def forecast_dlinear(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.forecast_dlinear(_load(spark, tables_dir))
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from qosmos.operators import archive, decide, prepare
 from qosmos.plans.telemetry import PLACEMENT_CTES, TELEMETRY_ORDER_SQL, publish_decisions
-from qosmos.sources.sinks import delivered, save_params
+from qosmos.sources.sinks import save_params
 from qosmos.sources.tables import materialize, output_dir, read_table
+from qosmos.sources.versions import replace_output, replaced
 
 
 def _telemetry(spark, tables_dir):
@@ -22,16 +23,30 @@ def training_set_build(spark: SparkSession, tables_dir: str, archive_dir: str |
 
 
 def inference_set_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Complete series for the predictor, written as one folder per cluster to ``out_dir`` (a new one by default)."""
-    series = prepare.inference_set(_telemetry(spark, tables_dir))[0]
-    prepare.write_by_cluster(series, out_dir or output_dir(spark, "inference-set"))
+    """Complete series for the predictor, one folder per cluster, and the numbers of NULLs before clusters were dropped.
+
+    They become the newest versions of ``series`` and ``nulls`` in ``out_dir`` (a new folder by default).
+    """
+    out_dir = out_dir or output_dir(spark, "inference-set")
+    series, nulls = prepare.inference_set(_telemetry(spark, tables_dir))
+    replace_output(nulls, f"{out_dir}/nulls")
+    replace_output(series, f"{out_dir}/series", key="cluster", fmt="csv")
     return series
 
 
+def latency_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training, validation and test rows of the latency forecaster, each set in a folder of its own.
+
+    They become the newest version in ``out_dir`` (a new folder by default).
+    """
+    rows = prepare.latency_training_set(_telemetry(spark, tables_dir))
+    return spark.read.schema(rows.schema).parquet(replace_output(rows, out_dir or output_dir(spark, "latency-training-set"), key="split"))
+
+
 def forecast_publish(spark: SparkSession, tables_dir: str, output_len: int = 10, out_dir: str | None = None) -> DataFrame:
-    """The next latencies of each cluster, written to ``out_dir`` (a new folder by default)."""
+    """The next latencies of each cluster, written as the newest version in ``out_dir`` (a new folder by default)."""
     series = prepare.inference_set(_telemetry(spark, tables_dir))[0]
-    return delivered(prepare.naive_forecast(series, output_len=output_len), out_dir or output_dir(spark, "forecast"))
+    return replaced(prepare.naive_forecast(series, output_len=output_len), out_dir or output_dir(spark, "forecast"))
 
 
 def forecast_rows(spark: SparkSession, tables_dir: str, output_len: int = 10) -> DataFrame:
@@ -200,6 +215,17 @@ latest AS (
 
 INFERENCE_SET_BUILD_SQL = _INFERENCE_CTES + "SELECT * FROM inference"
 
+LATENCY_TRAINING_SET_SQL = _INFERENCE_CTES + """
+, s AS (SELECT cluster, min("timestamp") AS a, max("timestamp") AS b, row_number() OVER (ORDER BY cluster) AS k FROM agg GROUP BY cluster),
+days AS (SELECT *, CASE WHEN k > 1 THEN floor((32400 + epoch(b) - epoch(a)) / 86400) + 1 ELSE floor(epoch(b) / 86400) + 1 END AS used FROM s),
+moved AS (SELECT cluster, CASE WHEN k > 1 THEN to_seconds((sum(used) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) * 86400 + 32400 - epoch(a))::BIGINT) ELSE INTERVAL 0 SECOND END AS shift FROM days),
+r AS (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY "timestamp") - 1 AS r, floor(count(*) OVER (PARTITION BY cluster) * 0.8::DOUBLE) AS t FROM agg)
+SELECT r."timestamp" + shift AS date, cluster, "timestamp", pipelines_status_avg_fps, pipelines_status_avg_pipeline_latency, node_cpu_usage, node_mem_usage,
+  pipelines_server_cpu_usage, pipelines_server_mem_usage, number_pipelines, pipelines_status_realtime_pipeline_latency,
+  CASE WHEN r < floor(t * 0.9::DOUBLE) THEN 'train' WHEN r < t THEN 'validation' ELSE 'test' END AS split
+FROM r JOIN moved USING (cluster)
+"""
+
 FORECAST_PUBLISH_SQL = _INFERENCE_CTES + 'SELECT "timestamp", cluster, pipelines_status_realtime_pipeline_latency FROM fc'
 
 FORECAST_ROWS_SQL = _INFERENCE_CTES + 'SELECT "timestamp", cluster, step, pipelines_status_realtime_pipeline_latency FROM fc'

@@ -84,15 +84,32 @@ def qos_upload(spark: SparkSession, tables_dir: str, experiment: str = rn.VIDEO_
     """Forecast QoS logged on the latest run; ``out_dir`` (a new folder by default) gets the upload and the updated run records."""
     out_dir = out_dir or output_dir(spark, "qos-upload")
     runs = _runs(spark, tables_dir)
-    d = runs.crossJoin(F.broadcast(_now(runs)))  # one row
+    finished = runs.filter((F.col("experiment") == experiment) & (F.col("run_name") == run_name) & F.col("end_time").isNotNull())
+    d = runs.crossJoin(F.broadcast(_now(finished)))  # one row
     upload = delivered(rn.qos_upload(_forecasts(spark, tables_dir), d, F.col("_now"), experiment, run_name), f"{out_dir}/upload")
     rn.log_upload(runs, upload).write.parquet(f"{out_dir}/runs")
     return upload
 
 
+def forecast_run_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Logs forecast steps as metrics of tracking runs.
+
+    ``out_dir`` (a new folder by default) gets every logged value (``metrics``) and the
+    updated run records (``runs``).
+    """
+    out_dir = out_dir or output_dir(spark, "forecast-run-log")
+    runs = _runs(spark, tables_dir)
+    logged = delivered(rn.forecast_run_log(_forecasts(spark, tables_dir), runs), f"{out_dir}/metrics")
+    rn.log_metrics(runs, logged).write.parquet(f"{out_dir}/runs")
+    return logged.drop("logged_at")
+
+
 def placement_decision(spark: SparkSession, tables_dir: str, agg: str = "avg",
                        app: str = decide.DEFAULT_APP, out_dir: str | None = None) -> DataFrame:
-    """Decisions for the pending run; ``out_dir`` (a new folder by default) gets them, their report and the run records marked as analysed."""
+    """Decisions for the pending run; ``out_dir`` (a new folder by default) gets them, their report and the run records.
+
+    There the pending run is marked as analysed, also if none of its clusters is placed on a site.
+    """
     out_dir = out_dir or output_dir(spark, "placement-decisions")
     runs = _runs(spark, tables_dir)
     pairs = rn.pending_pairs(runs, agg=agg)
@@ -101,7 +118,7 @@ def placement_decision(spark: SparkSession, tables_dir: str, agg: str = "avg",
     out = decide.decide(pairs.select("run_id", "idx", "cluster", "qos"), sites, services, app)
     out = out.select("run_id", "idx", "cluster", "display_name", "site_type", "qos", "migrate", "destination_site_id")
     decisions = publish_decisions(out, out_dir, app)
-    rn.mark_analysed(runs, decisions).write.parquet(f"{out_dir}/runs")
+    rn.mark_analysed(runs, rn.runs_pending(runs.filter(F.col("experiment") == rn.VIDEO_EXPERIMENT))).write.parquet(f"{out_dir}/runs")
     return decisions
 
 
@@ -245,10 +262,25 @@ rows AS (SELECT coalesce(o.cluster, 'no_cluster') AS cluster, o.pipelines_status
 s AS (SELECT cluster, avg(l) AS avg_qos, max(l) AS max_qos FROM rows GROUP BY cluster),
 r AS (SELECT *, (row_number() OVER (ORDER BY cluster) - 1)::INTEGER AS idx FROM s),
 run AS (SELECT run_id FROM runs WHERE experiment = 'video-analytics' AND run_name = 'edge-team' AND end_time IS NOT NULL
-        AND created > (SELECT max(created) FROM runs) - INTERVAL 300 SECOND ORDER BY end_time DESC, run_id DESC LIMIT 1)
+        AND created > (SELECT max(created) FROM runs WHERE experiment = 'video-analytics' AND run_name = 'edge-team'
+                         AND end_time IS NOT NULL) - INTERVAL 300 SECOND ORDER BY end_time DESC, run_id DESC LIMIT 1)
 SELECT run.run_id, idx, cluster, avg_qos, max_qos FROM r CROSS JOIN run
 """
 
+FORECAST_RUN_LOG_SQL = """
+WITH f AS (
+  SELECT source_file, coalesce(cluster, 'no_cluster') AS cluster, pipelines_status_realtime_pipeline_latency AS l,
+    dense_rank() OVER (PARTITION BY source_file, coalesce(cluster, 'no_cluster') ORDER BY timestamp)::INTEGER AS step
+  FROM forecast_output
+), w AS (SELECT source_file, max(written_at) AS written FROM forecast_output GROUP BY ALL),
+linked AS (
+  SELECT source_file, arg_max(run_id, (end_time, run_id)) AS run_id
+  FROM w JOIN runs ON end_time <= written WHERE experiment = 'video-analytics' AND run_name = 'edge-team' GROUP BY ALL
+)
+SELECT source_file, cluster, step, run_id, 'prediction_' || cluster || '_step' || step AS metric, avg(l) AS value
+FROM f JOIN linked USING (source_file) WHERE CAST(l AS VARCHAR) NOT ILIKE '%nan' GROUP BY ALL
+"""
+
 PLACEMENT_DECISION_SQL = """
 WITH newest AS (
   SELECT * FROM runs WHERE experiment = 'video-analytics' ORDER BY created DESC, run_id DESC LIMIT 1

@@ -52,6 +52,9 @@ EXPORT_COLUMNS = [
     "pipelines_server_mem_usage",
 ]
 
+# Columns read by name from files whatever their header's order; the frame rate is derived anew.
+DECLARED_COLUMNS = [c for c in EXPORT_COLUMNS if c != IDELTA_FPS]
+
 # Header of a file that carries node and server metrics only.
 TELEMETRY_ONLY_COLUMNS = ["timestamp", "cluster", *NODE_SERVER]
 

@@ -8,11 +8,13 @@ no file is opened on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qosmos.functions.scalar import nan_to_null
-from qosmos.schema import EXPORT_COLUMNS, STRING_COLUMNS, TELEMETRY_ONLY_COLUMNS, TIMESTAMP_COLUMNS
+from qosmos.schema import CLUSTER, DECLARED_COLUMNS, EXPORT_COLUMNS, STRING_COLUMNS, TELEMETRY_ONLY_COLUMNS, TIMESTAMP_COLUMNS, TS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -68,8 +70,8 @@ def header_validation(lines: DataFrame, suffix: str = ".csv") -> DataFrame:
     return out
 
 
-def parse_export_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Parses the data lines of accepted files into typed telemetry rows.
+def parse_export_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """Parses the data lines of accepted files into typed telemetry rows with ``columns``.
 
     Lines drop when empty or when their field count differs from the header's. Fields map
     to columns by header name; absent columns are NULL; unparsable values become NULL.
@@ -82,7 +84,7 @@ def parse_export_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     d = body.join(accepted, "file_path").withColumn("_f", F.split("_line", ";", -1))
     d = d.filter(F.size("_f") == F.size("header"))
     cols = []
-    for c in EXPORT_COLUMNS:
+    for c in columns:
         idx = F.array_position(F.col("header"), F.lit(c)).cast("int")
         raw = F.when(idx > 0, F.element_at(F.col("_f"), F.greatest(idx, F.lit(1))))
         if c in TIMESTAMP_COLUMNS:
@@ -100,6 +102,20 @@ def csv_scan(lines: DataFrame) -> DataFrame:
     return parse_export_lines(lines, header_validation(lines))
 
 
+def declared_rows(lines: DataFrame, columns: Sequence[str] = DECLARED_COLUMNS, needed: Sequence[str] = (TS, CLUSTER)) -> DataFrame:
+    """Typed rows of every export file that names at least the ``needed`` columns, read by column name.
+
+    A header may list columns in any order, lack some (they become NULL) and hold others
+    (they are left out). Of a name that occurs twice, the first field counts.
+    """
+    headers = header_validation(lines)
+    named = F.lit(True)
+    for c in needed:
+        named = named & F.array_contains("header", c)
+    status = F.when(F.coalesce(named, F.lit(False)), "accepted").otherwise("rejected")
+    return parse_export_lines(lines.filter(F.col("file_path").endswith(".csv")), headers.withColumn("status", status), columns)
+
+
 def latest_file_scan(lines: DataFrame, suffix: str = ".csv") -> DataFrame:
     """Typed rows of the newest export file only (greatest modified, then file_path)."""
     csv = lines.filter(F.col("file_path").endswith(suffix))

@@ -5,6 +5,7 @@ import pytest
 from qosmos.plans import exports as X
 from qosmos.plans import load as L
 from qosmos.plans import pipelines as P
+from qosmos.plans import review as R
 from qosmos.plans import samples as S
 from qosmos.plans import telemetry as T
 from qosmos.plans import tracking as K
@@ -83,6 +84,13 @@ CASES = {
     "decompose_multi": (L.decompose_multi, L.DECOMPOSE_MULTI_SQL),
     "top_periods": (L.top_periods, L.TOP_PERIODS_SQL),
     "metrics_encode": (K.metrics_encode, K.METRICS_ENCODE_SQL),
+    "project_declared": (X.project_declared, X.PROJECT_DECLARED_SQL),
+    "forecast_run_log": (K.forecast_run_log, K.FORECAST_RUN_LOG_SQL),
+    "latency_training_set": (P.latency_training_set, P.LATENCY_TRAINING_SET_SQL),
+    "proactive_decision_review": (R.proactive_decision_review, R.PROACTIVE_DECISION_REVIEW_SQL),
+    "forecast_skill": (R.forecast_skill, R.FORECAST_SKILL_SQL),
+    "latency_incidents": (R.latency_incidents, R.LATENCY_INCIDENTS_SQL),
+    "migration_replay": (R.migration_replay, R.MIGRATION_REPLAY_SQL),
     "archive_append": (P.archive_append, P.ARCHIVE_APPEND_SQL),
 }
 
