@@ -17,6 +17,8 @@ from qosmos.llm.text import slices, words
 
 #: Labelled documents that a model is fitted on, at most, and words of each that are looked at.
 SAMPLE = 20_000
+#: Text handled at once inside a task: each of its words has several features.
+PART_BYTES = 2 << 20
 #: Features kept: those that tell toxic from other documents most clearly.
 FEATURES = 2_000
 #: A feature must be this many times more common in toxic documents than in others.
@@ -110,7 +112,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Se
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of either label with each feature, and in feature 0's place the number of documents."""
         for batch in batches:
-            for part, own in slices(batch, "text"):
+            for part, own in slices(batch, "text", PART_BYTES):
                 toxic = part.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
                 row, feature, _, _ = document_features(own)
                 names, at = np.unique(feature, return_inverse=True)
@@ -134,7 +136,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Se
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, own in slices(batch, "text"):
+            for part, own in slices(batch, "text", PART_BYTES):
                 row, place, n, sizes = document_features(own, shared.value)
                 bounds = np.searchsorted(row, np.arange(len(own) + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(x.astype(np.int64))) for x in (place, n)]
@@ -160,7 +162,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            for part, texts in slices(batch, "text", 8 << 20):
+            for part, texts in slices(batch, "text", PART_BYTES):
                 row, place, n, _ = document_features(texts, own.features)
                 total = np.bincount(row, own.weights[place] * np.log1p(n), len(texts))
                 above = 1 / (1 + np.exp(np.clip(own.thresholds - total[:, None], -30, 30)))

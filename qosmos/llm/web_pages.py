@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -17,12 +19,14 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of the main text.
-ASIDE = set("aside button dialog footer form head iframe menu nav noscript object option script select style svg template textarea title".split())
-#: Names in class, id and role attributes of menus, notices, adverts, comments and the like.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|legal|masthead|menu|modal|"
-    r"nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+ASIDE = set("aside button dialog footer head iframe menu nav noscript object option script select style svg template textarea title".split())
+#: Words in class, id and role attributes of menus, notices, adverts and the like, and of readers' comments.
+ASIDE_WORDS = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|complementary|consent|contentinfo|cookies?|footer|legal|masthead|menu|modal|nav\w*|newsletter|notice|pager|"
+    r"pagination|popup|promo\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget")
+COMMENT_WORDS = re.compile(r"comments?|disqus|replies|respond")
+#: At the start or end of a name these say how a page is laid out: has-sidebar, comments-open.
+LAYOUT_WORDS = set("closed disabled enabled has hide is no not open show with without".split())
 #: Elements that can hold an article.
 HOLDERS = {"article", "main", "section", "div", "td", "body"}
 #: Elements that close an open one of the same kind.
@@ -36,29 +40,54 @@ BLANK = re.compile(r"\s+")
 
 @dataclass
 class Line:
-    """One block of text: the holders around it, outermost first, its pieces, the tags before and among them, and linked characters."""
+    """One block of text: the element around it, its pieces, the tags before and among them, and linked characters."""
 
-    holders: tuple[int, ...]
+    element: int
     text: list[str] = field(default_factory=list)
     tags: int = 1
     linked: int = 0
 
 
+@lru_cache(maxsize=10_000)
+def named_aside(names: str) -> str:
+    """What an element's names say: ``comments``, ``aside`` or nothing."""
+    found = ""
+    for name in names.lower().split():
+        parts = re.split("[_-]+", name)
+        if parts[0] in LAYOUT_WORDS or parts[-1] in LAYOUT_WORDS:
+            continue
+        if any(COMMENT_WORDS.fullmatch(p) for p in parts):
+            return "comments"
+        if any(ASIDE_WORDS.fullmatch(p) for p in parts):
+            found = "aside"
+    return found
+
+
 class LineParser(HTMLParser):
-    """Turns parser events into lines of text with their tag counts; text that stands aside is passed over."""
+    """Turns parser events into lines of text with their tag counts.
+
+    Elements that can hold an article, or may stand aside, are numbered: ``kinds`` has the
+    name of each, ``parents`` the number of the element around it, and ``asides`` what its
+    names say. Text of elements that always stand aside is passed over.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # name, aside, holder number or 0
+        self.open: list[tuple[str, bool, int]] = []  # name, passed over, number of the innermost numbered element
+        self.counts: Counter[str] = Counter()  # open elements by name
         self.lines: list[Line] = []
-        self.kinds = ["document"]
+        self.kinds, self.parents, self.asides = ["document"], [0], [""]
         self.line: Line | None = None  # starts with its first text
         self.tags = 1
-        self.links = 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers of the source aren't needed
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pages have no marked sections: whatever looks like one ends at the next bracket, like a comment."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def _break(self) -> None:
         self.line, self.tags = None, 1
 
@@ -70,10 +99,10 @@ class LineParser(HTMLParser):
 
     def _close(self, at: int) -> bool:
         """Closes the open elements from a place on; true if one of them was a block."""
-        closed = self.open[at:]
+        closed = [name for name, _, _ in self.open[at:]]
         del self.open[at:]
-        self.links -= sum(name == "a" for name, _, _ in closed)
-        return any(name in BLOCKS for name, _, _ in closed)
+        self.counts.subtract(closed)
+        return any(name in BLOCKS for name in closed)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SIBLINGS and self.open and self.open[-1][0] in SIBLINGS[tag]:
@@ -85,22 +114,25 @@ class LineParser(HTMLParser):
             elif tag == "hr":
                 self._break()
             return
-        aside = bool(self.open) and self.open[-1][1] or tag in ASIDE
-        if tag == "header":
-            aside = aside or not any(name in ("article", "main") for name, _, _ in self.open)
-        if attrs and not aside and tag not in ("html", "body", "article", "main"):
-            aside = bool(ASIDE_NAMES.search(" ".join(v for k, v in attrs if v and k in ("class", "id", "role"))))
-        number = 0
-        if tag in HOLDERS:
-            number = len(self.kinds)
+        _, passed, number = self.open[-1] if self.open else ("", False, 0)
+        passed = passed or tag in ASIDE or tag == "header" and not self.counts["article"] and not self.counts["main"]
+        aside = "aside" if tag == "form" else ""
+        if attrs and not passed and tag not in ("html", "body", "article", "main"):
+            aside = named_aside(" ".join(v for k, v in attrs if v and k in ("class", "id", "role"))) or aside
+        if not passed and (tag in HOLDERS or aside):
             self.kinds.append(tag)
-        self.open.append((tag, aside, number))
-        self.links += tag == "a"
+            self.parents.append(number)
+            self.asides.append(aside)
+            number = len(self.kinds) - 1
+        self.open.append((tag, passed, number))
+        self.counts[tag] += 1
         if tag in BLOCKS:
             self._break()
         self._tag()
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.counts[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             name = self.open[at][0]
             if name == tag:
@@ -111,16 +143,33 @@ class LineParser(HTMLParser):
                 return  # an inline end tag can't close what lies outside its block
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][1] or self.line is None and not data.strip():
+        _, passed, number = self.open[-1] if self.open else ("", False, 0)
+        if passed or self.line is None and not data.strip():
             return
         if self.line is None:
-            self.line = Line((0, *(number for _, _, number in self.open if number)), tags=self.tags)
+            self.line = Line(number, tags=self.tags)
             self.lines.append(self.line)
         self.line.text.append(data)
-        if self.links:
+        if self.counts["a"]:
             self.line.linked += len(data)
 
 
+def held(parents: list[int], own: dict[int, float]) -> list[float]:
+    """The weight of each element with all that it holds; elements come after the one around them."""
+    total = [own.get(k, 0.0) for k in range(len(parents))]
+    for k in range(len(parents) - 1, 0, -1):
+        total[parents[k]] += total[k]
+    return total
+
+
+def within(parents: list[int], chosen: set[int]) -> list[bool]:
+    """Whether each element is one of the chosen or lies in one."""
+    inside = [0 in chosen]
+    for k in range(1, len(parents)):
+        inside.append(k in chosen or inside[parents[k]])
+    return inside
+
+
 _REACH = int(np.ceil(3 * SIGMA))
 _KERNEL = np.exp(-0.5 * (np.arange(-_REACH, _REACH + 1) / SIGMA) ** 2)
 _KERNEL /= _KERNEL.sum()
@@ -142,29 +191,43 @@ def content_lines(ratios: list[float]) -> list[bool]:
     return [x >= threshold for x in nearest] if max(nearest) >= threshold else [True] * len(nearest)
 
 
+def by_element(lines: list[tuple[Line, str]], weights: list[float]) -> dict[int, float]:
+    """Weights of lines summed over the element right around them."""
+    sums: dict[int, float] = {}
+    for (line, _), weight in zip(lines, weights, strict=True):
+        sums[line.element] = sums.get(line.element, 0) + weight
+    return sums
+
+
 def main_text(html: str) -> str:
     """The article of a page, its blocks joined by an empty line; empty if the page has none.
 
-    Dense regions say where the article is. Its text is then read from the smallest element
-    that holds nearly all of them, so that short paragraphs and headings between or beside
-    dense ones stay. If an ``<article>`` around that element holds as much, it is read
-    instead. Several articles that share the text are read together.
+    Forms and elements named like menus or adverts are left out, unless one holds nearly all
+    of the page: then it is a wrapper. Comments always are. Dense regions say where the
+    article is. Its text is then read from the smallest element that holds nearly all of
+    them, so that short paragraphs and headings between or beside dense ones stay. If an
+    ``<article>`` around that element holds as much, it is read instead. Several articles
+    that share the text are read together.
     """
     parser = LineParser()
     parser.feed(html)
     parser.close()
+    parents = parser.parents
     lines = [(line, BLANK.sub(" ", "".join(line.text)).strip()) for line in parser.lines]
+    out = within(parents, {k for k, kind in enumerate(parser.asides) if kind == "comments"})
+    lines = [(line, text) for line, text in lines if not out[line.element]]
+    plain = held(parents, by_element(lines, [max(0, len(text) - line.linked) for line, text in lines]))
+    out = within(parents, {k for k, kind in enumerate(parser.asides) if kind == "aside" and plain[k] < MAIN_SHARE * max(plain[0], 1)})
+    lines = [(line, text) for line, text in lines if not out[line.element]]
     if not lines:
         return ""
     dense = content_lines([max(0, len(text) - line.linked) / line.tags for line, text in lines])
-    weight: dict[int, float] = {}
-    for (line, text), chosen in zip(lines, dense, strict=True):
-        for holder in line.holders if chosen else ():
-            weight[holder] = weight.get(holder, 0) + len(text)
+    weight = held(parents, by_element(lines, [len(text) * chosen for (_, text), chosen in zip(lines, dense, strict=True)]))
     # Elements that hold so much lie inside each other; later ones are further in.
-    regions = [h for h, w in weight.items() if w >= MAIN_SHARE * weight[0]]
-    holder = min((h for h in regions if parser.kinds[h] == "article"), default=max(regions))
-    return "\n\n".join(text for line, text in lines if holder in line.holders)
+    regions = [k for k, w in enumerate(weight) if w >= MAIN_SHARE * weight[0]]
+    holder = min((k for k in regions if parser.kinds[k] == "article"), default=max(regions))
+    inside = within(parents, {holder})
+    return "\n\n".join(text for line, text in lines if inside[line.element])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
