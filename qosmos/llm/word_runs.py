@@ -153,8 +153,9 @@ def repeated_runs(texts: DataFrame, size: int) -> DataFrame:
                 _, first, same = np.unique(mixed(codes + mixed(row.astype(np.uint64))), return_index=True, return_inverse=True)
                 start, stop = word_places(own)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(codes.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(at), pa.array(lengths), pa.array(at[first[same]]),
-                    pa.array(start[starts]), pa.array(stop[starts + lengths + size - 2])], ["run", "doc_id", "at", "n", "first_at", "start", "stop"])
+                    pa.array(codes.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(at), pa.array(lengths.astype(np.int32)), pa.array(at - at[first[same]]),
+                    pa.array(start[starts].astype(np.int32)), pa.array((stop[starts + lengths + size - 2] - start[starts]).astype(np.int32))],
+                    ["run", "doc_id", "at", "n", "since_first", "start", "chars"])
 
     prints = stored(texts.mapInArrow(sample, "doc_id long, print long, stretch long"), "fingerprints")
     shared = (prints.groupBy("print").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), (F.min("stretch") == F.max("stretch")).alias("alike"))
@@ -162,13 +163,13 @@ def repeated_runs(texts: DataFrame, size: int) -> DataFrame:
     asked = (prints.select("doc_id", "print").join(shared, "print").groupBy("doc_id")
              .agg(F.collect_set(F.when(F.col("alike"), F.col("print"))).alias("equal"), F.collect_set(F.when(~F.col("alike"), F.col("print"))).alias("mixed")))
     runs = stored(texts.join(if_small(stored(asked, "shared-fingerprints")), "doc_id")
-                  .mapInArrow(compared, "run long, doc_id long, at long, n long, first_at long, start long, stop long"), "runs")
-    sources = (runs.groupBy("run").agg(F.min("doc_id").alias("source"), F.min_by("first_at", "doc_id").alias("source_at"), F.max("doc_id").alias("last"), F.max("n").alias("n"))
+                  .mapInArrow(compared, "run long, doc_id long, at long, n int, since_first long, start int, chars int"), "runs")
+    sources = (runs.groupBy("run").agg(F.min("doc_id").alias("source"), F.min_by(F.col("at") - F.col("since_first"), "doc_id").alias("source_at"), F.max("doc_id").alias("last"), F.max("n").alias("n"))
                .where("source < last").select("run", "source", "source_at", (F.col("source_at") + F.col("n")).alias("after"))
                .repartition("source").sortWithinPartitions("source", "source_at")
                .mapInArrow(with_origin, "run long, source long, source_at long, after long, origin long").drop("after"))
     spans = (runs.join(sources, "run")
-             .select("doc_id", "at", (F.col("at") + F.col("n")).alias("after"), "start", "stop", "source", "origin", ((F.col("doc_id") == F.col("source")) & (F.col("at") == F.col("source_at"))).alias("kept"))
+             .select("doc_id", "at", (F.col("at") + F.col("n")).alias("after"), F.col("start").cast("long").alias("start"), (F.col("start") + F.col("chars")).cast("long").alias("stop"), "source", "origin", ((F.col("doc_id") == F.col("source")) & (F.col("at") == F.col("source_at"))).alias("kept"))
              .repartition("doc_id").sortWithinPartitions("doc_id", "at")
              .mapInArrow(whole_spans, "doc_id long, start long, stop long, source long, origin long, kept boolean"))
     return spans.select("doc_id", "start", "stop", F.bitwise_not(F.shiftrightunsigned(F.xxhash64("source", "origin"), 1)).alias("cluster_id"), "kept")
