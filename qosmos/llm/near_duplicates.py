@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qosmos.llm.similar import link_similar
-from qosmos.llm.text import if_small, long_lists, mixed, shingles, slices, stored
+from qosmos.llm.text import SMALL_SLICE_BYTES, if_small, long_lists, mixed, shingles, slices, stored
 
 #: Hash functions; each gives two signature values, the smallest and the largest hash of the set.
 FUNCTIONS = 75
@@ -47,7 +47,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, "text"):
+            for part, texts in slices(batch, "text", SMALL_SLICE_BYTES):
                 sets = shingles(texts, shingle)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(map(len, sets), pa.int64()),
@@ -56,7 +56,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, "text"):
+            for part, texts in slices(batch, "text", SMALL_SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), long_lists(shingles(texts, shingle))], ["node", "items"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

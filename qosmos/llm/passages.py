@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qosmos.llm.similar import link_similar
-from qosmos.llm.text import if_small, long_lists, mixed, shingles, slices, stored
+from qosmos.llm.text import SMALL_SLICE_BYTES, if_small, long_lists, mixed, shingles, slices, stored
 from qosmos.llm.word_runs import repeated_runs
 
 #: Hash functions and how many must agree in a band: 10 bands of 2. Paragraphs of similarity 0.8 miss
@@ -81,7 +81,7 @@ def similar_paragraphs(texts: DataFrame, least_words: int, shingle: int, percent
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, "text"):
+            for part, texts in slices(batch, "text", SMALL_SLICE_BYTES):
                 rows, starts, lines = paragraphs(texts, least_words)
                 sets = shingles(lines, shingle)
                 yield pa.RecordBatch.from_arrays([
@@ -91,7 +91,7 @@ def similar_paragraphs(texts: DataFrame, least_words: int, shingle: int, percent
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, "text"):
+            for part, texts in slices(batch, "text", SMALL_SLICE_BYTES):
                 rows, starts, lines = paragraphs(texts, least_words)
                 wanted = [{p["start"]: p["node"] for p in own} for own in part.column("places").to_pylist()]
                 nodes = [wanted[row].get(start) for row, start in zip(rows.tolist(), starts.tolist(), strict=True)]

@@ -16,6 +16,8 @@ from qosmos.sources.tables import checkpoint_dir, work_dir
 
 #: Text handled at once inside a task; a single longer text is handled alone.
 SLICE_BYTES = 4 << 20
+#: The same for steps that hold several numbers for each word.
+SMALL_SLICE_BYTES = 1 << 20
 #: Tables up to this many rows of a few numbers each may be broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 500_000
 #: Odd multiplier that chains the hashes of consecutive words.

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qosmos.llm.text import CHAIN, if_small, mixed, run_hashes, slices, stored, word_hashes, words
+from qosmos.llm.text import CHAIN, SMALL_SLICE_BYTES, if_small, mixed, run_hashes, slices, stored, word_hashes, words
 
 #: Words in a fingerprint. Each run is represented by the least fingerprint inside it, so equal runs
 #: have equal ones, and neighbouring runs mostly share theirs.
@@ -130,7 +130,7 @@ def repeated_runs(texts: DataFrame, size: int) -> DataFrame:
     """
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, own in slices(batch, "text"):
+            for part, own in slices(batch, "text", SMALL_SLICE_BYTES):
                 x = stretches(own, size)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(x.rows[x.starts[x.first]])), pa.array(x.prints[x.first].view(np.int64)),
                                                   pa.array(x.hashes.view(np.int64))], ["doc_id", "print", "stretch"])
@@ -138,7 +138,7 @@ def repeated_runs(texts: DataFrame, size: int) -> DataFrame:
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows to compare: whole stretches where all with their fingerprint are equal, single runs elsewhere."""
         for batch in batches:
-            for part, own in slices(batch, "text"):
+            for part, own in slices(batch, "text", SMALL_SLICE_BYTES):
                 x = stretches(own, size)
                 whole, single = (np.isin(x.prints[x.first], part.column(c).flatten().to_numpy().view(np.uint64)) for c in ("equal", "mixed"))
                 take = np.repeat(single, x.lengths)
