@@ -23,6 +23,8 @@ from qosmos.operators import decide
 from qosmos.schema import CLUSTER, LATENCY, NO_CLUSTER, PIPELINE_ID, TS
 
 KEYS = [TS, CLUSTER, PIPELINE_ID]
+#: The time of the row that ends an input.
+END = "2200-01-01 00:00:00"
 
 
 def telemetry_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 50,
@@ -81,12 +83,21 @@ def stream_ingest(spark: SparkSession, landing: str, archive: str, checkpoint: s
 
 
 def qos_tumbling(stream: DataFrame, window: str = "5 minutes", delay: str = "3 hours") -> DataFrame:
-    """Per (5-minute window, cluster): avg and max latency and rows, emitted once final."""
-    rows = stream.select(TS, F.coalesce(F.col(CLUSTER), F.lit(NO_CLUSTER)).alias(CLUSTER),
-                         nan_to_null(LATENCY).alias(LATENCY)).filter(F.col(LATENCY).isNotNull())
+    """Per (5-minute window, cluster): avg and max latency and rows, final once rows ``delay`` later have come."""
+    rows = stream.select(TS, F.coalesce(F.col(CLUSTER), F.lit(NO_CLUSTER)).alias(CLUSTER), nan_to_null(LATENCY).alias(LATENCY))
+    # Rows without a latency tell the time too; a filter on them would run before the watermark.
     g = rows.withWatermark(TS, delay).groupBy(F.window(TS, window).alias("w"), CLUSTER).agg(
-        F.avg(LATENCY).alias("avg"), F.max(LATENCY).alias("max"), F.count(F.lit(1)).alias("n"))
-    return g.select(F.col("w")["start"].alias("window_start"), CLUSTER, "avg", "max", "n")
+        F.avg(LATENCY).alias("avg"), F.max(LATENCY).alias("max"), F.count(LATENCY).alias("n"))
+    return g.filter("n > 0").select(F.col("w")["start"].alias("window_start"), CLUSTER, "avg", "max", "n")
+
+
+def end_input(spark: SparkSession, landing: str, schema: StructType) -> None:
+    """Lands a last file whose only row is far in the future and otherwise empty, so that jobs with a watermark close all windows.
+
+    For input that ends, such as a replayed week; whatever lands afterwards is late.
+    """
+    row = spark.range(1).select(*[(F.lit(END).cast("timestamp") if f.name == TS else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
+    row.write.mode("append").parquet(os.path.join(landing, "end-of-input"))
 
 
 def qos_tumbling_sums(rows: DataFrame, window: str = "5 minutes") -> DataFrame:
@@ -97,16 +108,12 @@ def qos_tumbling_sums(rows: DataFrame, window: str = "5 minutes") -> DataFrame:
             .select(F.col("w")["start"].alias("window_start"), CLUSTER, "lat_sum", "lat_n"))
 
 
-def write_batches(result: DataFrame, out: str, checkpoint: str, available_now: bool = True, mode: str = "append"):
-    """Writes each micro-batch of a result to ``out/batch=<id>`` (rewritten if the batch reruns).
-
-    In update mode a key may be written by several batches; ``read_latest`` keeps the
-    version from the newest batch, which is final once the watermark has passed it.
-    """
+def write_batches(result: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Writes what each micro-batch makes final to ``out/batch=<id>`` (rewritten if the batch reruns)."""
     def sink(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
-    w = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+    w = result.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
     return w.start()
 
@@ -115,26 +122,16 @@ def read_batches(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.option("basePath", out).parquet(out)
 
 
-def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """One row per key: the version written by the newest batch."""
-    d = read_batches(spark, out)
-    cols = [c for c in d.columns if c not in keys and c != "batch"]
-    g = d.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
-    return g.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
-
-
 def stream_qos_tumbling(spark: SparkSession, landing: str, work: str, schema: StructType, files_per_batch: int = 50,
                         delay: str = "7 days", available_now: bool = True):
-    """Per-cluster latency over five-minute windows, kept current as files land.
+    """Per-cluster latency over five-minute windows; ``read_batches`` of ``work/out`` has each window once, when it is final.
 
-    Update mode rewrites a window while rows for it can still arrive; after the
-    watermark passes it the window is final. ``read_latest`` gives the current table.
-    The watermark only bounds state here (one row per open window and cluster), so it
-    is set wide enough to admit rows exported days late.
+    A window is final, and leaves the state, once a row ``delay`` later has been read; rows
+    for it that land after that are too late. ``delay`` must cover the longest time between a
+    row and its export. ``end_input`` makes the last windows final where the input ends.
     """
     s = telemetry_stream(spark, landing, schema, files_per_batch)
-    return write_batches(qos_tumbling(s, delay=delay), os.path.join(work, "out"), os.path.join(work, "checkpoint"),
-                         available_now, mode="update")
+    return write_batches(qos_tumbling(s, delay=delay), os.path.join(work, "out"), os.path.join(work, "checkpoint"), available_now)
 
 
 # Live naive forecast --------------------------------------------------------------------
@@ -230,32 +227,38 @@ def initial_site(sites: DataFrame, services: DataFrame, app: str = decide.DEFAUL
 
 
 MOVES_SCHEMA = "window_start timestamp, from_site string, to_site string, qos double"
-WINDOW_SUMS_SCHEMA = "window_start timestamp, cluster string, lat_sum double, lat_n bigint, batch bigint"
+WINDOW_SUMS_SCHEMA = "window_start timestamp, cluster string, lat_sum double, lat_n bigint, batch bigint, day date"
 
 
 def placement_batch(rows: DataFrame, batch_id: int, work: str, sites: DataFrame, start: str | None) -> None:
     """Adds a batch of telemetry to the window sums and brings the table of moves up to date.
 
-    State is one row of sums per batch, window and cluster, so rows count however late they
-    arrive, and a batch that runs again replaces its own sums. The moves are walked anew
-    over all windows: a late row may change a window that was judged before. Only windows
-    of worker sites that call for a move reach the driver, in time order and one partition
-    at a time.
+    State is the table of moves, which says where the app is, and one row of sums per batch,
+    window and cluster, so rows count however late they arrive and a batch that runs again
+    replaces its own sums. Moves before the first window that the batch touches stand; from
+    there on they are judged anew, reading the sums of those days only. Of these, the
+    windows of worker sites that call for a move reach the driver, in time order and one
+    partition at a time.
     """
     spark = rows.sparkSession
-    sums = qos_tumbling_sums(rows)
-    sums.write.mode("overwrite").parquet(os.path.join(work, "windows", f"batch={batch_id}"))
-    plan = decide.migration_plan(sites).select("site_id", "next_site_id")
-    targets = {r["site_id"]: r["next_site_id"] for r in plan.collect()}
-    types = {r["site_id"]: r["site_type"] for r in decide.worker_sites(sites).select("site_id", "site_type").collect()}
-    all_sums = spark.read.schema(WINDOW_SUMS_SCHEMA).parquet(os.path.join(work, "windows")).where(F.col("batch") <= batch_id)
-    qos = all_sums.groupBy("window_start", CLUSTER).agg((F.sum("lat_sum") / F.sum("lat_n")).alias("qos"))
-    judged = qos.join(decide.worker_sites(sites).select(F.col("site_id").alias(CLUSTER), "site_type"), CLUSTER)
-    breach = (((F.col("site_type") == "edge") & (F.col("qos") > decide.EDGE_MAX_LATENCY))
-              | ((F.col("site_type") == "cloud") & (F.col("qos") < decide.CLOUD_MIN_LATENCY)))
-    ordered = judged.where(breach).select("window_start", CLUSTER, "qos").orderBy("window_start", CLUSTER)
-    moves, _ = placement_walk(ordered.toLocalIterator(), start, targets, types)
-    spark.createDataFrame(moves, MOVES_SCHEMA).write.mode("overwrite").parquet(os.path.join(work, "moves", f"v={batch_id}"))
+    own = os.path.join(work, "windows", f"batch={batch_id}")
+    qos_tumbling_sums(rows).withColumn("day", F.to_date("window_start")).write.mode("overwrite").partitionBy("day").parquet(own)
+    first = spark.read.schema(WINDOW_SUMS_SCHEMA).parquet(own).agg(F.min("window_start")).first()[0]
+    before = _latest_version(spark, os.path.join(work, "moves"), batch_id)
+    moves = spark.createDataFrame([], MOVES_SCHEMA) if before is None else spark.read.schema(MOVES_SCHEMA).parquet(before)
+    if first is not None:
+        moves = moves.where(F.col("window_start") < F.lit(first))
+        last = moves.orderBy(F.desc("window_start")).select("to_site").first()
+        targets = {r["site_id"]: r["next_site_id"] for r in decide.migration_plan(sites).select("site_id", "next_site_id").collect()}
+        types = {r["site_id"]: r["site_type"] for r in decide.worker_sites(sites).select("site_id", "site_type").collect()}
+        sums = spark.read.schema(WINDOW_SUMS_SCHEMA).parquet(os.path.join(work, "windows"))
+        sums = sums.where((F.col("batch") <= batch_id) & (F.col("day") >= F.to_date(F.lit(first))) & (F.col("window_start") >= F.lit(first)))
+        qos = sums.groupBy("window_start", CLUSTER).agg((F.sum("lat_sum") / F.sum("lat_n")).alias("qos"))
+        judged = qos.join(decide.worker_sites(sites).select(F.col("site_id").alias(CLUSTER), "site_type"), CLUSTER)
+        ordered = judged.where(decide.migrate_flag(F.col("site_type"), F.col("qos"))).select("window_start", CLUSTER, "qos").orderBy("window_start", CLUSTER)
+        new, _ = placement_walk(ordered.toLocalIterator(), last["to_site"] if last else start, targets, types)
+        moves = moves.unionByName(spark.createDataFrame(new, MOVES_SCHEMA))
+    moves.write.mode("overwrite").parquet(os.path.join(work, "moves", f"v={batch_id}"))
 
 
 def read_moves(spark: SparkSession, work: str) -> DataFrame:

@@ -270,9 +270,14 @@ def test_stream_tumbling_equals_batch(spark):
     landing = os.path.join(work, "landing")
     _land(spark, df, landing, [F.col("timestamp") < T0 + dt.timedelta(minutes=10),
                                F.col("timestamp") >= T0 + dt.timedelta(minutes=10)])
-    sj.stream_qos_tumbling(spark, landing, work, df.schema, 1).awaitTermination()
-    got = sorted(tuple(r) for r in sj.read_latest(spark, os.path.join(work, "out"), ["window_start", "cluster"])
-                 .select("window_start", "cluster", "avg", "max", "n").collect())
+    run = lambda: sj.stream_qos_tumbling(spark, landing, work, df.schema, 1, delay="4 minutes").awaitTermination()
+    read = lambda: sorted(tuple(r) for r in sj.read_batches(spark, os.path.join(work, "out")).select("window_start", "cluster", "avg", "max", "n").collect())
+    run()
+    early = read()
+    sj.end_input(spark, landing, df.schema)
+    run()  # goes on from its checkpoint
+    got = read()
+    assert 0 < len(early) < len(got) and set(early) <= set(got)  # final windows are never written again
     b = df.select("timestamp", F.coalesce("cluster", F.lit("no_cluster")).alias("cluster"),
                   "pipelines_status_realtime_pipeline_latency")
     exp = sorted(tuple(r) for r in b.groupBy(F.window("timestamp", "5 minutes")["start"].alias("w"), "cluster").agg(
