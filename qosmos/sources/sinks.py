@@ -1,4 +1,4 @@
-"""Writers for results and fitted parameters."""
+"""Writers for results and fitted parameters; output that replaces earlier output is in ``versions``."""
 
 from __future__ import annotations
 
@@ -8,26 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", sep: str = ";") -> None:
-    """Writes a result as Parquet (default) or `;`-separated CSV with a header; an existing path is refused."""
-    w = df.write
-    if fmt == "csv":
-        w.option("header", "true").option("sep", sep).option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
-    elif fmt == "parquet":
-        w.parquet(path)
-    else:
-        raise ValueError("fmt must be 'parquet' or 'csv'")
-
-
-def write_by_key(df: DataFrame, path: str, key: str, fmt: str = "csv") -> None:
-    """One folder per key value (``key=<value>/``); an existing path is refused."""
-    w = df.write.partitionBy(key)
-    if fmt == "csv":
-        w.option("header", "true").option("sep", ";").csv(path)
-    else:
-        w.parquet(path)
-
-
 def delivered(df: DataFrame, path: str) -> DataFrame:
     """Writes a job's result as Parquet and reads it back, so it is computed once; an existing path is refused."""
     df.write.parquet(path)
