@@ -64,7 +64,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, size: str) -> DataFrame
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Splits a batch into runs of rows with at most ``limit`` bytes of text (or one row); null texts become empty."""
+    """Splits a batch into runs of rows with at most ``limit`` bytes of text (or one row); null texts become empty.
+
+    Workers live on between jobs, so what Arrow no longer uses goes back to the machine after each run.
+    """
     texts = batch.column(column).fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
@@ -72,6 +75,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
