@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qosmos.llm.contamination import find_contamination
 from qosmos.llm.exact_duplicates import exact_duplicates
@@ -14,30 +17,41 @@ from qosmos.llm.toxicity import fit_severity, score_severity
 from qosmos.sources.tables import read_table
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't in ``ids``; documents without a doc_id stay."""
-    return docs.join(if_small(stored(ids.select("doc_id").where("doc_id is not null").distinct(), "dropped")), "doc_id", "left_anti").select(docs.columns)
+def without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose doc_id isn't in what ``rejected`` returns for them.
+
+    Each row is judged on its own: if a doc_id is missing or repeated, rows are numbered
+    in a stored copy, and the numbers stand for the doc_ids. An empty table stays empty.
+    """
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.join(if_small(stored(rejected(rows).select("doc_id").distinct(), "dropped")), "doc_id", "left_anti")
+
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        return keep(docs).select(docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("document")), "numbered")
+    return keep(rows.withColumn("text", F.col("document.text"))).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the severity model takes for toxic; it learns from the labels of the corpus."""
     model = fit_severity(docs, read_table(spark, sf_dir, "labels"))
-    return without(docs, score_severity(docs, model).where("toxic"))
+    return without(docs, lambda rows: score_severity(rows, model).where("toxic"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of texts that are equal apart from white space."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    return without(docs, lambda rows: exact_duplicates(rows).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group that shares most runs of five words."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    return without(docs, lambda rows: near_duplicates(rows).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold passages of the benchmark."""
-    return without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("size(items) > 0"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return without(docs, lambda rows: find_contamination(rows, benchmark).where("size(items) > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
