@@ -302,14 +302,14 @@ def _ar_select(batches):
         yield pd.DataFrame(rows, columns=[KEY, "c", "phi", "order"])
 
 
-def fit_autoreg(df: DataFrame, target: str = LOAD_TARGET) -> DataFrame:
-    """Per series: AR order 0..5 on first differences of the train rows, chosen by AIC."""
-    size = MAX_AR + 2  # values giving MAX_AR + 1 differences
+def fit_autoreg(df: DataFrame, target: str = LOAD_TARGET, season: int = 1) -> DataFrame:
+    """Per series: AR order 0..5 on the train rows' differences from the value ``season`` rows before, chosen by AIC."""
+    size = MAX_AR + 1 + season  # values giving MAX_AR + 1 differences
     w = win.windows(df, size, [target])
     vals = win.seq.field_array("_w", target)
     tr = F.floor(F.col("_n").cast("double") * F.lit(0.7))
     w = w.filter((F.col("start") + F.lit(size) <= tr) & F.forall(vals, lambda v: v.isNotNull()))
-    diffs = F.transform(F.sequence(F.lit(2), F.lit(size)), lambda i: F.element_at(vals, i) - F.element_at(vals, i - 1))
+    diffs = F.transform(F.sequence(F.lit(season + 1), F.lit(size)), lambda i: F.element_at(vals, i) - F.element_at(vals, i - season))
     # z = [1, d_{t-1}, ..., d_{t-5}, d_t]
     z = F.concat(F.array(F.lit(1.0)), F.reverse(F.slice(diffs, 1, MAX_AR)), F.slice(diffs, MAX_AR + 1, 1))
     d = w.withColumn("_z", z)
@@ -319,30 +319,26 @@ def fit_autoreg(df: DataFrame, target: str = LOAD_TARGET) -> DataFrame:
     return g.mapInPandas(_ar_select, f"{KEY} string, c double, phi array<double>, order int")
 
 
-def autoreg_yhat(pred_len: int) -> Column:
-    x = F.col("x")
-    diffs = F.transform(F.sequence(F.lit(2), F.size(x)), lambda i: F.element_at(x, i) - F.element_at(x, i - 1))
-
+def autoreg_yhat(pred_len: int, season: int = 1) -> Column:
+    """Continues x step by step: the value ``season`` steps before plus the difference that the model expects."""
     def step(acc, _h):
-        nxt = F.col("c") + F.aggregate(
-            F.sequence(F.lit(1), F.lit(MAX_AR)),
-            F.lit(0.0),
-            lambda s, k: s + F.element_at(F.col("phi"), k) * F.coalesce(F.element_at(acc, -k), F.lit(0.0)),
-        )
-        return F.concat(acc, F.array(nxt))
-
-    path = F.aggregate(F.sequence(F.lit(1), F.lit(pred_len)), diffs, step)
-    pred = F.slice(path, -pred_len, pred_len)
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(pred_len)),
-        lambda h: F.element_at(x, -1) + F.aggregate(F.slice(pred, 1, h), F.lit(0.0), lambda a, v: a + v),
-    )
+        def difference(k):
+            return F.coalesce(F.try_element_at(acc, -k) - F.try_element_at(acc, -k - season), F.lit(0.0))
+
+        expected = sum((F.element_at("phi", k) * difference(F.lit(k)) for k in range(1, MAX_AR + 1)), F.col("c"))
+        return F.concat(acc, F.array(F.element_at(acc, -season) + expected))
+
+    path = F.aggregate(F.sequence(F.lit(1), F.lit(pred_len)), F.col("x"), step)
+    return F.slice(path, -pred_len, pred_len)
 
 
-def forecast_autoreg(df: DataFrame, seq_len: int = 10, pred_len: int = 3) -> DataFrame:
-    params = fit_autoreg(df)
+def forecast_autoreg(df: DataFrame, seq_len: int = 10, pred_len: int = 3, season: int = 1) -> DataFrame:
+    """Autoregression on differences; with a ``season`` above 1, windows need that many values and MAX_AR more."""
+    if season > 1 and seq_len < season + MAX_AR:
+        raise ValueError("windows are too short for the season")
+    params = fit_autoreg(df, season=season)
     test = forecast_windows(df, seq_len, pred_len).join(params, KEY)
-    return forecast_rows(test, autoreg_yhat(pred_len))
+    return forecast_rows(test, autoreg_yhat(pred_len, season))
 
 
 # Tree ensembles (MLlib) ----------------------------------------------------------------

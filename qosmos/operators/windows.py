@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qosmos.functions.scalar import calendar_scaled
 from qosmos.operators import sequence as seq
 from qosmos.schema import LOAD_CHANNELS, LOAD_FEATURES, LOAD_TARGET
+from qosmos.sources.tables import materialize
 
 KEY = "series_id"
 DATE = "date"
@@ -234,6 +235,47 @@ def one_hot(df: DataFrame, cols: Sequence[str], fit: Column | None = None) -> Da
     return df.select(*new_cols, *df.columns)
 
 
+def category_places(df: DataFrame, cols: Sequence[str], fit: Column | None = None) -> DataFrame:
+    """Numbers the distinct values of text columns in the fit rows: ``(column, value, n, place)``.
+
+    Places count from 0 by column, then value. The table may be as large as the data:
+    sorted parts number their own rows, and only the sizes of the parts meet in one task.
+    """
+    rows = df if fit is None else df.filter(fit)
+    values = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols])).alias("_v")).select("_v.*")
+    counted = values.where("value is not null").groupBy("column", "value").agg(F.count("*").alias("n"))
+    ordered = materialize(counted.orderBy("column", "value").withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_id", 33)
+    sizes = ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
+    starts = F.broadcast(sizes.select("_part", before.alias("_before")))
+    place = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return ordered.join(starts, part == F.col("_part")).select("column", "value", "n", place.alias("place"))
+
+
+def one_hot_sparse(df: DataFrame, cols: Sequence[str], places: DataFrame, common_share: float = 1e-5) -> DataFrame:
+    """Adds ``active``: the places of the indicators that are 1 in each row, in the order of ``cols``.
+
+    For columns with too many categories for a column each. NULL and values that ``places``
+    lacks have no indicator. Values with ``common_share`` of all rows (at most its inverse
+    for each column) are broadcast, so that no frequent value meets in one task.
+    """
+    out, found = df, []
+    for i, c in enumerate(cols):
+        own = places.where(F.col("column") == c)
+        least = common_share * (own.agg(F.sum("n")).first()[0] or 0)
+        common = own.where(F.col("n") >= least).select(F.col("value").alias("_value"), F.col("place").alias(f"_common{i}"))
+        rare = own.where(F.col("n") < least).select(F.col("value").alias("_value"), F.lit(0).alias("_lot"), F.col("place").alias(f"_rare{i}"))
+        out = out.join(F.broadcast(common), F.col(c) == F.col("_value"), "left").drop("_value")
+        # Rows without a rare value are spread by hash; no row of the table is in their lots.
+        settled = F.col(f"_common{i}").isNotNull() | F.col(c).isNull()
+        out = out.withColumn("_key", F.when(settled, "").otherwise(F.col(c)))
+        out = out.withColumn("_own_lot", F.when(settled, 1 + F.pmod(F.xxhash64(*df.columns), F.lit(10_000))).otherwise(0))
+        out = out.join(rare, (F.col("_key") == F.col("_value")) & (F.col("_own_lot") == F.col("_lot")), "left").drop("_value", "_lot", "_key", "_own_lot")
+        found.append(F.coalesce(f"_common{i}", f"_rare{i}"))
+    return out.select(*df.columns, F.array_compact(F.array(*found)).alias("active"))
+
+
 def select_features(df: DataFrame, mode: str = "M", features: Sequence[str] = LOAD_FEATURES,
                     target: str = LOAD_TARGET) -> DataFrame:
     """date, feature channels, then target; mode S keeps the target only."""

@@ -126,6 +126,11 @@ def forecast_autoreg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.forecast_autoreg(_load(spark, tables_dir))
 
 
+def forecast_seasonal_autoreg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of the oil temperature from its differences to the same hour of the day before."""
+    return fc.forecast_autoreg(_load(spark, tables_dir), seq_len=36, season=24)
+
+
 def forecast_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.forecast_trees(_load(spark, tables_dir), "gbt")
 

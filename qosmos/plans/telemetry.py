@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qosmos.operators import aggregate as agg
-from qosmos.operators import clean, decide, series
+from qosmos.operators import clean, decide, series, windows
 from qosmos.sources.sinks import delivered
 from qosmos.sources.tables import output_dir, read_table
 
@@ -23,6 +23,15 @@ def qos_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.qos_summary(_telemetry(spark, tables_dir))
 
 
+def pipeline_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sparse indicators of cluster and pipeline for each pipeline row, numbered by the first 80 % of the covered time."""
+    rows = _telemetry(spark, tables_dir).where("pipeline_id is not null").select("timestamp", "cluster", "pipeline_id")
+    first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+    fit = F.unix_micros("timestamp") < F.unix_micros(F.lit(first)) + 0.8 * (F.unix_micros(F.lit(last)) - F.unix_micros(F.lit(first)))
+    cols = ["cluster", "pipeline_id"]
+    return windows.one_hot_sparse(rows, cols, windows.category_places(rows, cols, fit))
+
+
 def dedup_ordered(spark: SparkSession, tables_dir: str, keep: str = "last") -> DataFrame:
     return clean.dedup_ordered(_telemetry(spark, tables_dir), keep=keep)
 
@@ -403,3 +412,13 @@ SELECT * FROM f{keep}
 
 INTERPOLATE_FORWARD_SQL = _interpolation_sql(backfill=False)
 INTERPOLATE_FILL_SQL = _interpolation_sql(backfill=True)
+
+PIPELINE_INDICATORS_SQL = """
+WITH d AS (SELECT timestamp, cluster, pipeline_id FROM telemetry WHERE pipeline_id IS NOT NULL),
+cut AS (SELECT epoch_us(min(timestamp)) + 0.8 * (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) AS t FROM d),
+fit AS (SELECT d.* FROM d, cut WHERE epoch_us(timestamp) < t),
+v AS (SELECT 'cluster' AS c, cluster AS v FROM fit WHERE cluster IS NOT NULL UNION SELECT 'pipeline_id', pipeline_id FROM fit),
+p AS (SELECT c, v, row_number() OVER (ORDER BY c, v) - 1 AS place FROM v)
+SELECT timestamp, cluster, pipeline_id, list_filter([a.place, b.place], lambda x: x IS NOT NULL) AS active
+FROM d LEFT JOIN p a ON a.c = 'cluster' AND a.v = cluster LEFT JOIN p b ON b.c = 'pipeline_id' AND b.v = pipeline_id
+"""

@@ -40,6 +40,20 @@ def read_export_lines(spark: SparkSession, folder: str, suffix: str = ".csv") ->
     return lines.select("file_path", "modified", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
 
 
+def read_latest_export(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
+    """Typed rows of the newest export file at any depth of ``folder``.
+
+    Names and times of all files are listed first; only the newest file is opened. Raises
+    FileNotFoundError if there is none.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}").load(folder)
+    newest = files.agg(F.max(F.struct("modificationTime", "path"))["path"]).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no {suffix} file in {folder}")
+    lines = read_export_lines(spark, newest)
+    return parse_export_lines(lines, header_validation(lines, suffix))
+
+
 def _strip_cr(c):
     return F.regexp_replace(c, "\r$", "")
 

@@ -21,6 +21,16 @@ def naive(spark):
     return lambda horizon: forecast_naive(series, pred_len=horizon).select("series_id", "start", "step", F.col("yhat").alias("last"))
 
 
+def test_seasonal_forecasts_beat_the_last_value(spark):
+    series = read_table(spark, data_dir(), "load_series")
+    last = forecast_naive(series, seq_len=36).select("series_id", "start", "step", F.col("yhat").alias("last"))
+    error = lambda c: F.avg((F.col(c) - F.col("y")) * (F.col(c) - F.col("y")))
+    both = load.forecast_seasonal_autoreg(spark, data_dir()).join(last, ["series_id", "start", "step"])
+    scores = both.groupBy("series_id").agg(error("yhat").alias("own"), error("last").alias("naive"), F.count_distinct("start").alias("windows")).where("windows >= 40").collect()
+    assert scores
+    assert all(r["own"] < r["naive"] for r in scores), scores
+
+
 @pytest.mark.parametrize("name", sorted(LEARNED))
 def test_learned_forecasts_beat_the_last_value(spark, naive, name):
     found = LEARNED[name](spark, data_dir()).select("series_id", "start", "step", "y", "yhat").persist()

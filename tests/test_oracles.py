@@ -25,6 +25,7 @@ CASES = {
     "reactive_migration": (T.reactive_migration, T.REACTIVE_MIGRATION_SQL),
     "worst_cluster": (T.worst_cluster, T.WORST_CLUSTER_SQL),
     "sla_breach": (T.sla_breach, T.SLA_BREACH_SQL),
+    "pipeline_indicators": (T.pipeline_indicators, T.PIPELINE_INDICATORS_SQL),
     "dedup_ordered": (T.dedup_ordered, T.DEDUP_ORDERED_SQL),
     "frame_rate": (T.frame_rate, T.FRAME_RATE_SQL),
     "split_chrono": (T.split_chrono, T.SPLIT_CHRONO_SQL),
