@@ -1,7 +1,8 @@
 """Operators on raw metric samples ``(ts, name, labels map, value)``.
 
-A series is one (name, label map); maps are not groupable, so the series key is the
-label entries sorted by key. Alignment to the evaluation grid is an as-of join written
+A series is one (name, label map). Alignment and rates carry a 128-bit hash of it instead,
+so a sample takes a few numbers in shuffles and sorts; names and labels, which take many
+times that, come back from a table with one row for each series. Alignment to the evaluation grid is an as-of join written
 as validity intervals: each sample is valid from its time until the next sample of its
 series or the look-back limit, whichever comes first, and is exploded onto the (at most
 look-back / step) grid instants inside that interval. Rates pair each sample with its
@@ -25,7 +26,9 @@ STEP_S = 30
 LOOKBACK_S = 300
 RATE_RANGE_S = 60
 
-SERIES = ["name", "_lk"]
+SERIES = ["_s1", "_s2"]
+#: Samples of one series within an hour are few, so longer blocks than those of telemetry keep block summaries small.
+SERIES_BLOCK_S = 3600
 
 # Node memory in use = total minus each of the other four operands.
 MEM_TOTAL = "node_memory_MemTotal_bytes"
@@ -70,10 +73,21 @@ def with_series_key(samples: DataFrame) -> DataFrame:
     return samples.withColumn("_lk", F.array_sort(F.map_entries("labels")))
 
 
+def with_series_hash(samples: DataFrame) -> DataFrame:
+    """Adds the sorted label entries ``_lk`` and the two halves of the series' hash."""
+    return with_series_key(samples).withColumns({c: F.xxhash64(F.lit(c), "name", "_lk") for c in SERIES})
+
+
 def clean_samples(samples: DataFrame) -> DataFrame:
-    """NaN samples dropped, one sample per series and time (repeats carry one value)."""
-    d = with_series_key(samples.filter(~F.isnan("value")))
-    return d.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"), F.first("labels").alias("labels"))
+    """``(_s1, _s2, ts, value)``: NaN samples dropped, one sample per series and time (repeats carry one value)."""
+    d = with_series_hash(samples.filter(~F.isnan("value")))
+    return d.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
+
+
+def with_labels(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """Adds ``name`` and ``labels`` of each row's series, which ``samples`` holds."""
+    series = with_series_hash(samples).select(*SERIES, "name", "_lk").distinct()
+    return rows.join(series, SERIES).withColumn("labels", F.map_from_entries("_lk"))
 
 
 def _us(c: Column) -> Column:
@@ -98,13 +112,14 @@ def metric_align(samples: DataFrame, start: dt.datetime = GRID_START, end: dt.da
     """Each series' latest sample within the look-back at every grid instant it covers."""
     s0, s1, step, lb = _grid_us(start), _grid_us(end), step_s * 1_000_000, lookback_s * 1_000_000
     # Keep the samples that can reach the grid: valid at some instant in [start, end].
-    d = clean_samples(samples.filter(_between(s0 - lb, s1)))
-    d = seq.scan(d, SERIES, [F.col("ts").asc()], seq.time_block("ts"), lead=["ts"])
+    near = samples.filter(_between(s0 - lb, s1))
+    d = seq.scan(clean_samples(near), SERIES, [F.col("ts").asc()], seq.time_block("ts", SERIES_BLOCK_S), lead=["ts"])
     t_us = _us(F.col("ts"))
     until = F.when(F.col("_next_exists"), F.least(_us(F.col("_next_ts")), t_us + F.lit(lb))).otherwise(t_us + F.lit(lb))
     k_lo = F.greatest(_ceil_div(t_us - F.lit(s0), step), F.lit(0))
     k_hi = F.least(_ceil_div(until - F.lit(s0), step) - 1, F.lit((s1 - s0) // step))
-    d = d.filter(k_lo <= k_hi).withColumn("_k", F.explode(F.sequence(k_lo, k_hi)))
+    d = d.filter(k_lo <= k_hi).select(*SERIES, "value", k_lo.alias("_lo"), k_hi.alias("_hi"))
+    d = with_labels(d, near).withColumn("_k", F.explode(F.sequence("_lo", "_hi")))
     return d.select(
         F.timestamp_micros(F.lit(s0) + F.col("_k") * F.lit(step)).alias("ts"),
         "name",
@@ -123,8 +138,8 @@ def metric_rate(samples: DataFrame, start: dt.datetime = GRID_START, end: dt.dat
     """
     s0, s1, step, rg = _grid_us(start), _grid_us(end), step_s * 1_000_000, range_s * 1_000_000
     d = samples.filter(F.col("name").endswith("_total")) if counters_only else samples
-    d = clean_samples(d.filter(_between(s0 - rg, s1)))
-    d = seq.scan(d, SERIES, [F.col("ts").asc()], seq.time_block("ts"), lag=["ts", "value"])
+    near = d.filter(_between(s0 - rg, s1))
+    d = seq.scan(clean_samples(near), SERIES, [F.col("ts").asc()], seq.time_block("ts", SERIES_BLOCK_S), lag=["ts", "value"])
     t_us = _us(F.col("ts"))
     delta = F.when(F.col("_prev_exists"),
                    F.when(F.col("value") >= F.col("_prev_value"), F.col("value") - F.col("_prev_value"))
@@ -136,7 +151,6 @@ def metric_rate(samples: DataFrame, start: dt.datetime = GRID_START, end: dt.dat
     t_grid = F.lit(s0) + F.col("_k") * F.lit(step)
     pair_in = F.col("_prev_exists") & (_us(F.col("_prev_ts")) > t_grid - F.lit(rg))
     g = d.groupBy(*SERIES, "_k").agg(
-        F.first("labels").alias("labels"),
         F.count(F.lit(1)).alias("_n"),
         F.min("ts").alias("_first"),
         F.max("ts").alias("_last"),
@@ -144,8 +158,8 @@ def metric_rate(samples: DataFrame, start: dt.datetime = GRID_START, end: dt.dat
     )
     span = (_us(F.col("_last")) - _us(F.col("_first"))).cast("double") / F.lit(1_000_000.0)
     rate = F.when(F.col("_n") >= 2, F.col("_inc") / span)
-    return g.select(
-        F.timestamp_micros(F.lit(s0) + F.col("_k") * F.lit(step)).alias("ts"), "name", "labels", rate.alias("rate")
+    return with_labels(g.select(*SERIES, "_k", rate.alias("rate")), near).select(
+        F.timestamp_micros(F.lit(s0) + F.col("_k") * F.lit(step)).alias("ts"), "name", "labels", "rate"
     )
 
 
