@@ -115,27 +115,20 @@ def first_telemetry_per_key(rows: DataFrame) -> DataFrame:
     return g.select(TS, CLUSTER, *[F.col("_v")[c].alias(c) for c in NODE_SERVER])
 
 
-def inference_rows(telemetry: DataFrame) -> DataFrame:
-    """Pipeline rows with node/server values joined, gap-filled by position, per cluster."""
-    d = nans_to_nulls(telemetry).filter(F.col(CLUSTER).isNotNull())
-    pipes = d.filter(F.col(PIPELINE_ID).isNotNull()).drop(*NODE_SERVER)
-    nodes = first_telemetry_per_key(d)
-    j = pipes.join(nodes, [TS, CLUSTER], "left")
-    j = seq.scan(j, [CLUSTER], [F.col(TS).asc(), F.col(PIPELINE_ID).asc()], time_block(), fill=NODE_SERVER)
-    j = j.withColumns({c: seq.interpolated(c, backfill=True) for c in NODE_SERVER})
-    return seq.drop_scan_columns(j)
-
-
 def inference_series(telemetry: DataFrame) -> DataFrame:
-    """One row per (timestamp, cluster): means over its gap-filled pipeline rows, and their number; stored."""
-    rows = inference_rows(telemetry)
-    return materialize(rows.groupBy(TS, CLUSTER).agg(
-        F.avg(FPS).alias(FPS),
-        F.avg("pipelines_status_avg_pipeline_latency").alias("pipelines_status_avg_pipeline_latency"),
-        *[F.avg(c).alias(c) for c in NODE_SERVER],
-        F.count(F.lit(1)).alias("number_pipelines"),
-        F.avg(LATENCY).alias(LATENCY),
-    ).select(*INFERENCE_COLUMNS))
+    """One row per (timestamp, cluster): means over its pipeline rows, and their number; stored.
+
+    Node/server gaps are filled by the position of pipeline rows. All rows of a timestamp and
+    cluster have the same node/server values or the same gap, so they are combined first and
+    filled together.
+    """
+    d = nans_to_nulls(telemetry).filter(F.col(CLUSTER).isNotNull())
+    means = d.filter(F.col(PIPELINE_ID).isNotNull()).groupBy(TS, CLUSTER).agg(
+        *[F.avg(c).alias(c) for c in (FPS, "pipelines_status_avg_pipeline_latency", LATENCY)], F.count(F.lit(1)).alias("number_pipelines"))
+    j = means.join(first_telemetry_per_key(d), [TS, CLUSTER], "left")
+    j = seq.scan(j, [CLUSTER], [F.col(TS).asc()], time_block(), fill=NODE_SERVER, weight="number_pipelines")
+    j = j.withColumns({c: seq.interpolated(c, backfill=True, weight="number_pipelines") for c in NODE_SERVER})
+    return materialize(j.select(*INFERENCE_COLUMNS))
 
 
 def latency_training_set(telemetry: DataFrame, test_size: float = 0.2, val_size: float = 0.1) -> DataFrame:
