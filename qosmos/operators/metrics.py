@@ -85,9 +85,10 @@ def clean_samples(samples: DataFrame) -> DataFrame:
 
 
 def with_labels(rows: DataFrame, samples: DataFrame) -> DataFrame:
-    """Adds ``name`` and ``labels`` of each row's series, which ``samples`` holds."""
-    series = with_series_hash(samples).select(*SERIES, "name", "_lk").distinct()
-    return rows.join(series, SERIES).withColumn("labels", F.map_from_entries("_lk"))
+    """Adds ``name`` and ``labels`` of each row's series, in an order of keys that ``samples`` has."""
+    spellings = with_series_hash(samples).select(*SERIES, "name", F.map_entries("labels").alias("_entries")).distinct()
+    series = spellings.groupBy(*SERIES, "name").agg(F.min("_entries").alias("_entries"))
+    return rows.join(series, SERIES).withColumn("labels", F.map_from_entries("_entries"))
 
 
 def _us(c: Column) -> Column:

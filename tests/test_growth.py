@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from qosmos.operators import metrics
 
@@ -14,3 +15,10 @@ def test_samples_are_sorted_without_their_labels(spark, job):
     plan = job(samples)._jdf.queryExecution().optimizedPlan().toString()
     windows = re.findall(r"Window \[.*", plan)
     assert windows and not any("labels" in w or "_lk" in w for w in windows)
+
+
+@pytest.mark.parametrize("job", [metrics.metric_align, metrics.metric_rate])
+def test_labels_keep_their_order(spark, job):
+    samples = spark.sql("SELECT timestamp'2026-03-02 01:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) AS ts, 'a_total' AS name, map('z', '1', 'a', '2') AS labels, 1D AS value FROM range(5, 7)")
+    got = job(samples).select(F.map_keys("labels").alias("keys")).collect()
+    assert got and all(r["keys"] == ["z", "a"] for r in got)
