@@ -86,7 +86,9 @@ def clean_samples(samples: DataFrame) -> DataFrame:
 
 def with_labels(rows: DataFrame, samples: DataFrame) -> DataFrame:
     """Adds ``name`` and ``labels`` of each row's series, in an order of keys that ``samples`` has."""
-    spellings = with_series_hash(samples).select(*SERIES, "name", F.map_entries("labels").alias("_entries")).distinct()
+    # The least of some arrays needs a sort. The count keeps Spark from merging both groupings, which would sort all samples.
+    spellings = (with_series_hash(samples).groupBy(*SERIES, "name", F.map_entries("labels").alias("_entries"))
+                 .agg(F.count(F.lit(1)).alias("_samples")).filter("_samples > 0"))
     series = spellings.groupBy(*SERIES, "name").agg(F.min("_entries").alias("_entries"))
     return rows.join(series, SERIES).withColumn("labels", F.map_from_entries("_entries"))
 

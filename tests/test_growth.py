@@ -22,3 +22,10 @@ def test_labels_keep_their_order(spark, job):
     samples = spark.sql("SELECT timestamp'2026-03-02 01:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) AS ts, 'a_total' AS name, map('z', '1', 'a', '2') AS labels, 1D AS value FROM range(5, 7)")
     got = job(samples).select(F.map_keys("labels").alias("keys")).collect()
     assert got and all(r["keys"] == ["z", "a"] for r in got)
+
+
+@pytest.mark.parametrize("job", [metrics.metric_align, metrics.metric_rate])
+def test_labels_are_grouped_before_anything_is_sorted(spark, job):
+    samples = spark.createDataFrame([(dt.datetime(2026, 3, 2, 1), "a_total", {"cluster": "c"}, 1.0)], "ts timestamp, name string, labels map<string,string>, value double")
+    plan = job(samples)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[[^\n]*min\(_entries[\s\S]*Filter [^\n]*_samples[\s\S]*Aggregate \[", plan)
