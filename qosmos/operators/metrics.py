@@ -80,7 +80,9 @@ def with_series_hash(samples: DataFrame) -> DataFrame:
 
 def clean_samples(samples: DataFrame) -> DataFrame:
     """``(_s1, _s2, ts, value)``: NaN samples dropped, one sample per series and time (repeats carry one value)."""
-    d = with_series_hash(samples.filter(~F.isnan("value")))
+    d = with_series_hash(samples.filter(~F.isnan("value"))).select(*SERIES, "ts", "value")
+    # A task that scans the table would hold all its samples while grouping; dealt out anew, they come in parts of bounded size.
+    d = d.hint("rebalance", "ts", "value")
     return d.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
 
 
